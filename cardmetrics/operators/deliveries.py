@@ -75,7 +75,7 @@ def latest_versions(good: DataFrame, value_columns, key: str = "external_ref") -
         F.col("_hi.t").alias("received_at"),
         F.col("_hi.d").alias("delivery_id"),
         F.col("_hi.row").alias("winner"),
-        ~F.col("_hi.row").eqNullSafe(F.col("_lo.row")).alias("conflicted"),
+        (~F.col("_hi.row").eqNullSafe(F.col("_lo.row"))).alias("conflicted"),
     )
 
 

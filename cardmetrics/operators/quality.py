@@ -97,4 +97,4 @@ def validate_staged_acceptance(staged: DataFrame) -> DataFrame:
         "null_amount_usd": F.col("amount_usd").isNull(),
     }
     reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in VALIDATION_REASONS]), lambda x: x.isNotNull())
-    return flagged.drop("_repeated").withColumn("reasons", reasons)
+    return flagged.withColumn("reasons", reasons).drop("_repeated")
