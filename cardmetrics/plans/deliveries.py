@@ -24,14 +24,14 @@ def merge_acceptance_updates(spark: SparkSession, data_dir: str, target: str | N
     """Upsert validated acceptance deliveries into the report, latest version per key."""
     r = Reports(spark, data_dir)
     parts = D.merge_acceptance_updates(r.acceptance_raw, r.updates("acceptance_updates"))
-    return _write_merge(spark, parts, target or storage.workspace(spark, "merge_acceptance_updates"))
+    return _write_merge(spark, parts, target or storage.workspace(spark, "merge_acceptance_updates", data_dir))
 
 
 def merge_chargeback_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert validated chargeback notices into the chargeback report, latest notice per key."""
     r = Reports(spark, data_dir)
     parts = D.merge_chargeback_updates(r.chargeback_raw, r.updates("chargeback_updates"))
-    return _write_merge(spark, parts, target or storage.workspace(spark, "merge_chargeback_updates"))
+    return _write_merge(spark, parts, target or storage.workspace(spark, "merge_chargeback_updates", data_dir))
 
 
 def acceptance_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -93,7 +93,7 @@ def validate_acceptance_report(spark: SparkSession, data_dir: str, target: str |
     folder); the flagged rows are computed once and written twice from a
     checkpoint, so the two tables always partition the same input.
     """
-    target = target or storage.workspace(spark, "validate_acceptance_report")
+    target = target or storage.workspace(spark, "validate_acceptance_report", data_dir)
     flagged = storage.cut_lineage(quality.validate_staged_acceptance(Reports(spark, data_dir).staged_acceptance))
     storage.publish(flagged.where(F.size("reasons") == 0).drop("reasons"), f"{target}/clean")
     storage.publish(flagged.where(F.size("reasons") > 0), f"{target}/quarantine")

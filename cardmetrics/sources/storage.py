@@ -8,9 +8,11 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,13 +28,17 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="cardmetrics-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
-def workspace(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder for one job's tables."""
-    return "/".join([shared_dir(spark), "cardmetrics", *parts])
+def workspace(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A folder under the shared folder for one job's tables, one per input folder ``source``."""
+    parts = [shared_dir(spark), "cardmetrics", job]
+    if source is not None:
+        parts.append(hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12])
+    return "/".join(parts)
 
 
 def publish(df: DataFrame, path: str, partition_by=None) -> None:
@@ -47,12 +53,11 @@ def publish(df: DataFrame, path: str, partition_by=None) -> None:
     writer.save(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").format("parquet").save(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a published table; with ``schema`` the columns come back typed and in that order."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
