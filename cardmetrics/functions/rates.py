@@ -18,17 +18,20 @@ CONVERTED_CURRENCIES = ("EUR", "GBP", "CAD", "MXN")
 RATE_TYPE = "decimal(18,3)"
 AMOUNT_TYPE = "decimal(18,2)"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A rates value must look like one JSON object, nothing before or after it.
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# A rates value must open and close one JSON object, with nothing before or after it.
+_OBJECT_START = r"^\s*\{"
+_OBJECT_END = r"\}\s*$"
 
 
 def parse_rates(rates_text: Column) -> Column:
     """``map<string,string>`` of the object's members; NULL when absent or not a JSON object.
 
-    Numbers and quoted numbers both come back as text; JSON null gives a NULL value.
+    Numbers and quoted numbers both come back as text; JSON null gives a NULL
+    value. The object is parsed once; the two anchored patterns only look at
+    its ends, so text trailing a valid object is rejected cheaply.
     """
     parsed = F.from_json(rates_text, "map<string,string>", _JSON_OPTIONS)
-    return F.when(rates_text.rlike(_OBJECT_TEXT), parsed)
+    return F.when(rates_text.rlike(_OBJECT_START) & rates_text.rlike(_OBJECT_END), parsed)
 
 
 def rate_value(rates_map: Column, key: Column | str) -> Column:

@@ -61,10 +61,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is returned unchanged. A small one
+    stored as a single Parquet row group would otherwise be parsed by one task
+    while the other cores idle; it is redistributed round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one report stored as Parquet under ``data_dir`` and verify its columns."""
+    """Read one report stored as Parquet under ``data_dir``, verify its columns, and spread a small one."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return check_columns(df, SCHEMAS[name], name)
+    return spread_small_input(check_columns(df, SCHEMAS[name], name))
 
 
 def read_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
