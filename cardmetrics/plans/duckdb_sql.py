@@ -6,7 +6,7 @@ over tables named ``acceptance_report``, ``chargeback_report``,
 ``acceptance_updates`` and ``chargeback_updates``.
 """
 
-_STAGED = r"""
+_STAGED_TEMPLATE = r"""
 staged_acceptance AS (
     SELECT
         external_ref,
@@ -23,7 +23,7 @@ staged_acceptance AS (
         TRY_CAST(json_extract_string(rates, '$.GBP') AS DECIMAL(18,3)) AS gbp_rate,
         TRY_CAST(json_extract_string(rates, '$.CAD') AS DECIMAL(18,3)) AS cad_rate,
         TRY_CAST(json_extract_string(rates, '$.MXN') AS DECIMAL(18,3)) AS mxn_rate
-    FROM acceptance_report
+    FROM {acceptance}
 ),
 stage_acceptance AS (
     SELECT external_ref, is_active, source, ref, transaction_timestamp, state, cvv_provided, amount,
@@ -46,7 +46,7 @@ stage_acceptance AS (
 stage_chargebacks AS (
     SELECT external_ref, coalesce(status = 'TRUE', false) AS is_active, source,
         coalesce(chargeback = 'TRUE', false) AS is_chargeback
-    FROM chargeback_report
+    FROM {chargebacks}
 ),
 joined AS (
     SELECT a.*, c.is_chargeback AS raw_is_chargeback,
@@ -126,8 +126,15 @@ payment_summary AS (
 """
 
 
+def _staged(acceptance: str = "acceptance_report", chargebacks: str = "chargeback_report") -> str:
+    return _STAGED_TEMPLATE.replace("{acceptance}", acceptance).replace("{chargebacks}", chargebacks).strip()
+
+
+_STAGED = _staged()
+
+
 def _with(body: str) -> str:
-    return "WITH " + _STAGED.strip() + "\n" + body.strip()
+    return "WITH " + _STAGED + "\n" + body.strip()
 
 
 STAGE_ACCEPTANCE = _with("SELECT * FROM stage_acceptance")
@@ -286,3 +293,293 @@ SELECT external_ref, currency, amount, own_rate, amount_usd,
     CASE WHEN currency = 'USD' THEN CAST(amount AS DOUBLE)
          ELSE CAST(amount AS DOUBLE) / NULLIF(CAST(own_rate AS DOUBLE), 0) END AS amount_usd_own
 FROM own""")
+
+CONVERSION_DISCREPANCY = _with("""
+, own AS (
+    SELECT currency, CAST(amount AS DOUBLE) AS amt, amount_usd,
+        TRY_CAST(json_extract_string(exchange_rates, '$."' || currency || '"') AS DECIMAL(18,3)) AS own_rate
+    FROM stage_acceptance),
+conv AS (
+    SELECT currency, amount_usd,
+        CASE WHEN currency = 'USD' THEN amt ELSE amt / NULLIF(CAST(own_rate AS DOUBLE), 0) END AS amount_usd_own
+    FROM own)
+SELECT currency, count(*) AS rows,
+    count(*) FILTER (WHERE (amount_usd IS NULL) <> (amount_usd_own IS NULL) OR (amount_usd IS NOT NULL
+        AND amount_usd_own IS NOT NULL AND abs(amount_usd - amount_usd_own) > 1e-9 * greatest(abs(amount_usd),
+        abs(amount_usd_own)))) AS rows_differ,
+    sum(amount_usd) AS default_usd_total, sum(amount_usd_own) AS own_usd_total
+FROM conv GROUP BY currency""")
+
+CHECK_UNIQUE = _with("""
+SELECT 'stage_acceptance' AS model, 'external_ref' AS column_name, external_ref AS value, count(*) AS occurrences
+FROM stage_acceptance WHERE external_ref IS NOT NULL GROUP BY external_ref HAVING count(*) > 1
+UNION ALL
+SELECT 'stage_chargebacks', 'external_ref', external_ref, count(*)
+FROM stage_chargebacks WHERE external_ref IS NOT NULL GROUP BY external_ref HAVING count(*) > 1
+UNION ALL
+SELECT 'payment_transactions', 'external_ref', external_ref, count(*)
+FROM payment_transactions WHERE external_ref IS NOT NULL GROUP BY external_ref HAVING count(*) > 1
+UNION ALL
+SELECT 'daily_metrics', 'transaction_date', strftime(transaction_date, '%Y-%m-%d'), count(*)
+FROM daily_metrics WHERE transaction_date IS NOT NULL GROUP BY transaction_date HAVING count(*) > 1""")
+
+CHECK_NOT_NULL = _with("""
+SELECT 'stage_acceptance' AS model, 'external_ref' AS column_name, count(*) FILTER (WHERE external_ref IS NULL) AS null_rows FROM stage_acceptance
+UNION ALL SELECT 'stage_acceptance', 'transaction_timestamp', count(*) FILTER (WHERE transaction_timestamp IS NULL) FROM stage_acceptance
+UNION ALL SELECT 'stage_acceptance', 'amount_usd', count(*) FILTER (WHERE amount_usd IS NULL) FROM stage_acceptance
+UNION ALL SELECT 'stage_chargebacks', 'external_ref', count(*) FILTER (WHERE external_ref IS NULL) FROM stage_chargebacks
+UNION ALL SELECT 'payment_transactions', 'external_ref', count(*) FILTER (WHERE external_ref IS NULL) FROM payment_transactions
+UNION ALL SELECT 'payment_summary', 'transaction_date', count(*) FILTER (WHERE transaction_date IS NULL) FROM payment_summary
+UNION ALL SELECT 'country_metrics', 'country', count(*) FILTER (WHERE country IS NULL) FROM country_metrics
+UNION ALL SELECT 'daily_metrics', 'transaction_date', count(*) FILTER (WHERE transaction_date IS NULL) FROM daily_metrics""")
+
+CHECK_ACCEPTED_VALUES = _with("""
+SELECT state, count(*) AS occurrences FROM stage_acceptance
+WHERE state IS NOT NULL AND state NOT IN ('ACCEPTED', 'DECLINED') GROUP BY state""")
+
+CHECK_ACCEPTED_RANGE = _with("""
+SELECT 'payment_summary' AS model, transaction_date, country, currency, acceptance_rate_pct FROM payment_summary
+WHERE acceptance_rate_pct < 0 OR acceptance_rate_pct > 100
+UNION ALL
+SELECT 'country_metrics', CAST(NULL AS DATE), country, currency, acceptance_rate_pct FROM country_metrics
+WHERE acceptance_rate_pct < 0 OR acceptance_rate_pct > 100""")
+
+RUN_DATA_TESTS = _with("""
+, results AS (
+    SELECT 'stage_acceptance' AS model, 'external_ref' AS column_name, 'unique' AS "check",
+        (SELECT count(*) FROM (SELECT external_ref FROM stage_acceptance WHERE external_ref IS NOT NULL
+         GROUP BY external_ref HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'stage_chargebacks', 'external_ref', 'unique',
+        (SELECT count(*) FROM (SELECT external_ref FROM stage_chargebacks WHERE external_ref IS NOT NULL
+         GROUP BY external_ref HAVING count(*) > 1))
+    UNION ALL SELECT 'payment_transactions', 'external_ref', 'unique',
+        (SELECT count(*) FROM (SELECT external_ref FROM payment_transactions WHERE external_ref IS NOT NULL
+         GROUP BY external_ref HAVING count(*) > 1))
+    UNION ALL SELECT 'daily_metrics', 'transaction_date', 'unique',
+        (SELECT count(*) FROM (SELECT transaction_date FROM daily_metrics WHERE transaction_date IS NOT NULL
+         GROUP BY transaction_date HAVING count(*) > 1))
+    UNION ALL SELECT 'stage_acceptance', 'external_ref', 'not_null', (SELECT count(*) FROM stage_acceptance WHERE external_ref IS NULL)
+    UNION ALL SELECT 'stage_acceptance', 'transaction_timestamp', 'not_null', (SELECT count(*) FROM stage_acceptance WHERE transaction_timestamp IS NULL)
+    UNION ALL SELECT 'stage_acceptance', 'amount_usd', 'not_null', (SELECT count(*) FROM stage_acceptance WHERE amount_usd IS NULL)
+    UNION ALL SELECT 'stage_chargebacks', 'external_ref', 'not_null', (SELECT count(*) FROM stage_chargebacks WHERE external_ref IS NULL)
+    UNION ALL SELECT 'payment_transactions', 'external_ref', 'not_null', (SELECT count(*) FROM payment_transactions WHERE external_ref IS NULL)
+    UNION ALL SELECT 'payment_summary', 'transaction_date', 'not_null', (SELECT count(*) FROM payment_summary WHERE transaction_date IS NULL)
+    UNION ALL SELECT 'country_metrics', 'country', 'not_null', (SELECT count(*) FROM country_metrics WHERE country IS NULL)
+    UNION ALL SELECT 'daily_metrics', 'transaction_date', 'not_null', (SELECT count(*) FROM daily_metrics WHERE transaction_date IS NULL)
+    UNION ALL SELECT 'stage_acceptance', 'state', 'accepted_values',
+        (SELECT count(DISTINCT state) FROM stage_acceptance WHERE state IS NOT NULL AND state NOT IN ('ACCEPTED', 'DECLINED'))
+    UNION ALL SELECT 'payment_summary', 'acceptance_rate_pct', 'accepted_range',
+        (SELECT count(*) FROM payment_summary WHERE acceptance_rate_pct < 0 OR acceptance_rate_pct > 100)
+    UNION ALL SELECT 'country_metrics', 'acceptance_rate_pct', 'accepted_range',
+        (SELECT count(*) FROM country_metrics WHERE acceptance_rate_pct < 0 OR acceptance_rate_pct > 100))
+SELECT model, column_name, "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM results""")
+
+VALIDATE_ACCEPTANCE_REPORT = _with("""
+, keyed AS (SELECT *, count(*) OVER (PARTITION BY external_ref) AS key_rows FROM stage_acceptance),
+flagged AS (
+    SELECT external_ref, ref, transaction_date, list_filter([
+        CASE WHEN external_ref IS NULL THEN 'null_key' END,
+        CASE WHEN external_ref IS NOT NULL AND key_rows > 1 THEN 'repeated_key' END,
+        CASE WHEN transaction_timestamp IS NULL THEN 'null_timestamp' END,
+        CASE WHEN state IS NOT NULL AND state NOT IN ('ACCEPTED', 'DECLINED') THEN 'bad_state' END,
+        CASE WHEN amount_usd IS NULL THEN 'null_amount_usd' END], lambda x: x IS NOT NULL) AS reasons
+    FROM keyed)
+SELECT * FROM flagged WHERE len(reasons) > 0""")
+
+_NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+INVALID_RATES = r"""
+WITH rows AS (
+    SELECT external_ref, currency, rates,
+        CASE WHEN currency IN ('EUR', 'GBP', 'CAD', 'MXN') THEN currency ELSE 'USD' END AS needed,
+        CASE WHEN json_valid(rates) THEN json_type(rates) END AS kind
+    FROM acceptance_report WHERE currency IS DISTINCT FROM 'USD'),
+looked AS (
+    SELECT *, CASE WHEN kind = 'OBJECT' THEN json_extract(rates, '$."' || needed || '"') END AS v FROM rows),
+classified AS (
+    SELECT external_ref, currency, rates,
+        CASE WHEN rates IS NULL THEN 'null_rates'
+             WHEN kind IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+             WHEN v IS NULL OR CAST(v AS VARCHAR) = 'null' THEN 'missing_rate'
+             WHEN NOT (regexp_full_match(CAST(v AS VARCHAR), '{num}')
+                       OR (json_type(v) = 'VARCHAR' AND regexp_full_match(v ->> '$', '{num}'))) THEN 'non_numeric'
+             WHEN TRY_CAST((CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' ELSE CAST(v AS VARCHAR) END)
+                           AS DECIMAL(18,3)) = 0 THEN 'zero_rate'
+        END AS problem
+    FROM looked)
+SELECT * FROM classified WHERE problem IS NOT NULL""".replace("{num}", _NUMBER)
+
+CHARGEBACK_COVERAGE = """
+WITH a AS (SELECT external_ref, count(*) AS n FROM acceptance_report GROUP BY external_ref),
+c AS (SELECT external_ref, count(*) AS n FROM chargeback_report GROUP BY external_ref),
+k AS (SELECT coalesce(a.external_ref, c.external_ref) AS external_ref, a.n AS acc_n, c.n AS cb_n
+      FROM a FULL OUTER JOIN c ON a.external_ref = c.external_ref)
+SELECT
+    (SELECT count(*) FROM acceptance_report) AS acceptance_rows,
+    (SELECT count(*) FROM chargeback_report) AS chargeback_rows,
+    (SELECT count(*) FROM acceptance_report WHERE external_ref IS NULL) AS acceptance_null_keys,
+    (SELECT count(*) FROM chargeback_report WHERE external_ref IS NULL) AS chargeback_null_keys,
+    count(*) FILTER (WHERE acc_n IS NOT NULL) AS acceptance_keys,
+    count(*) FILTER (WHERE cb_n IS NOT NULL) AS chargeback_keys,
+    count(*) FILTER (WHERE acc_n > 1) AS acceptance_repeated_keys,
+    count(*) FILTER (WHERE cb_n > 1) AS chargeback_repeated_keys,
+    count(*) FILTER (WHERE acc_n IS NOT NULL AND cb_n IS NOT NULL) AS matched_keys,
+    count(*) FILTER (WHERE acc_n IS NOT NULL AND cb_n IS NULL) AS acceptance_only_keys,
+    count(*) FILTER (WHERE acc_n IS NULL AND cb_n IS NOT NULL) AS chargeback_only_keys
+FROM k WHERE external_ref IS NOT NULL"""
+
+ORPHAN_CHARGEBACKS = """
+SELECT external_ref, status, source, chargeback, coalesce(chargeback = 'TRUE', false) AS is_chargeback
+FROM chargeback_report c WHERE external_ref IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM acceptance_report a WHERE a.external_ref = c.external_ref)"""
+
+PROFILE_REPORT = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_count,
+    count(DISTINCT {c}) AS distinct_count, min({c}) AS min_value, max({c}) AS max_value,
+    CAST(max(length({c})) AS BIGINT) AS max_length FROM acceptance_report"""
+    for c in ("external_ref", "status", "source", "ref", "date_time", "state", "cvv_provided", "amount", "country",
+              "currency", "rates"))
+
+DEDUPE_ACCEPTANCE_REPORT = """
+WITH d AS (
+    SELECT external_ref, status, source, ref, date_time, state, cvv_provided, amount, country, currency, rates,
+        count(*) AS copies
+    FROM acceptance_report
+    GROUP BY external_ref, status, source, ref, date_time, state, cvv_provided, amount, country, currency, rates)
+SELECT *, external_ref IS NOT NULL AND count(*) OVER (PARTITION BY external_ref) > 1 AS conflicting FROM d"""
+
+_TIMESTAMP_TEXT = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+                   r"(Z|[+-][0-9]{2}:?[0-9]{2})?")
+
+
+def _rates_ok(col: str) -> str:
+    return (f"""CASE WHEN json_valid({col}) AND json_type({col}) = 'OBJECT' THEN coalesce(list_bool_and(list_transform(
+        json_extract({col}, '$.*'), lambda v: CAST(v AS VARCHAR) = 'null'
+            OR regexp_full_match(CAST(v AS VARCHAR), '{_NUMBER}')
+            OR (json_type(v) = 'VARCHAR' AND regexp_full_match(v ->> '$', '{_NUMBER}')))), true) ELSE false END""")
+
+
+ACCEPTANCE_CHECKED = f"""
+acc_checked AS (
+    SELECT *, CASE
+        WHEN external_ref IS NULL THEN 'null_key'
+        WHEN NOT coalesce(regexp_full_match(date_time, '{_TIMESTAMP_TEXT}') AND TRY_CAST(regexp_replace(date_time,
+            '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_timestamp'
+        WHEN NOT coalesce(regexp_full_match(amount, '-?[0-9]+(\\.[0-9]+)?'), false) THEN 'bad_amount'
+        WHEN rates IS NOT NULL AND NOT ({_rates_ok('rates')}) THEN 'bad_rates'
+        WHEN NOT coalesce(state IN ('ACCEPTED', 'DECLINED'), false) THEN 'bad_state'
+    END AS problem
+    FROM acceptance_updates__source
+)"""
+
+_ACC_COLS = "external_ref, status, source, ref, date_time, state, cvv_provided, amount, country, currency, rates"
+_CB_COLS = "external_ref, status, source, chargeback"
+
+
+def _acceptance_merge(updates_filter: str = "TRUE") -> str:
+    return f"""
+acceptance_updates__source AS (SELECT * FROM acceptance_updates WHERE {updates_filter}),
+{ACCEPTANCE_CHECKED.strip()},
+acc_top AS (SELECT *, max(received_at) OVER (PARTITION BY external_ref) AS top_at
+            FROM acc_checked WHERE problem IS NULL),
+acc_latest AS (SELECT {_ACC_COLS}, max(received_at) AS received_at, max(delivery_id) AS delivery_id
+               FROM acc_top WHERE received_at = top_at GROUP BY ALL),
+acc_winners AS (SELECT * FROM acc_latest WHERE external_ref IN (
+                SELECT external_ref FROM acc_latest GROUP BY external_ref HAVING count(*) = 1)),
+merged_acceptance AS (
+    SELECT {_ACC_COLS} FROM acceptance_report
+    WHERE external_ref IS NULL OR external_ref NOT IN (SELECT external_ref FROM acc_winners)
+    UNION ALL SELECT {_ACC_COLS} FROM acc_winners)"""
+
+
+_CHARGEBACK_MERGE = f"""
+cb_checked AS (
+    SELECT *, CASE WHEN external_ref IS NULL THEN 'null_key'
+                   WHEN NOT coalesce(chargeback IN ('TRUE', 'FALSE'), false) THEN 'bad_chargeback' END AS problem
+    FROM chargeback_updates),
+cb_top AS (SELECT *, max(received_at) OVER (PARTITION BY external_ref) AS top_at
+           FROM cb_checked WHERE problem IS NULL),
+cb_latest AS (SELECT DISTINCT {_CB_COLS} FROM cb_top WHERE received_at = top_at),
+cb_winners AS (SELECT * FROM cb_latest WHERE external_ref IN (
+               SELECT external_ref FROM cb_latest GROUP BY external_ref HAVING count(*) = 1)),
+merged_chargebacks AS (
+    SELECT {_CB_COLS} FROM chargeback_report
+    WHERE external_ref IS NULL OR external_ref NOT IN (SELECT external_ref FROM cb_winners)
+    UNION ALL SELECT {_CB_COLS} FROM cb_winners)"""
+
+MERGE_ACCEPTANCE_UPDATES = "WITH " + _acceptance_merge().strip() + f"\nSELECT {_ACC_COLS} FROM merged_acceptance"
+MERGE_CHARGEBACK_UPDATES = "WITH " + _CHARGEBACK_MERGE.strip() + f"\nSELECT {_CB_COLS} FROM merged_chargebacks"
+ACCEPTANCE_AS_OF = ("WITH " + _acceptance_merge("received_at <= TIMESTAMP '2019-03-31 23:59:59'").strip()
+                    + f"\nSELECT {_ACC_COLS} FROM merged_acceptance")
+
+RESTATED_TRANSACTIONS = "WITH " + _acceptance_merge().strip() + """
+, base_states AS (
+    SELECT external_ref, coalesce(list_sort(list_distinct(list(state) FILTER (WHERE state IS NOT NULL))),
+        CAST([] AS VARCHAR[])) AS base_states
+    FROM acceptance_report WHERE external_ref IN (SELECT external_ref FROM acc_winners) GROUP BY external_ref)
+SELECT b.external_ref, b.base_states, w.state AS new_state, w.received_at, w.delivery_id
+FROM base_states b JOIN acc_winners w ON b.external_ref = w.external_ref
+WHERE NOT list_contains(b.base_states, w.state)"""
+
+DELIVERY_SUMMARY = "WITH acceptance_updates__source AS (SELECT * FROM acceptance_updates),\n" + \
+    ACCEPTANCE_CHECKED.strip() + """
+, known AS (SELECT DISTINCT external_ref FROM acceptance_report WHERE external_ref IS NOT NULL)
+SELECT delivery_id, max(received_at) AS received_at, count(*) AS rows,
+    count(*) FILTER (WHERE problem IS NOT NULL) AS bad_rows,
+    count(*) FILTER (WHERE problem IS NULL AND k.external_ref IS NULL) AS new_rows,
+    count(*) FILTER (WHERE problem IS NULL AND k.external_ref IS NOT NULL) AS restatement_rows,
+    CAST(max(CASE WHEN problem IS NULL THEN date_diff('day',
+        CAST(TRY_CAST(regexp_replace(date_time, '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP) AS DATE),
+        CAST(received_at AS DATE)) END) AS INTEGER) AS max_lag_days
+FROM acc_checked u LEFT JOIN known k ON u.external_ref = k.external_ref
+GROUP BY delivery_id"""
+
+CHARGEBACK_REVERSALS = """
+WITH good AS (SELECT * FROM chargeback_updates WHERE external_ref IS NOT NULL AND chargeback IN ('TRUE', 'FALSE')),
+latest AS (SELECT external_ref, CASE WHEN count(DISTINCT chargeback) = 1 THEN min(chargeback) END AS final_chargeback
+           FROM (SELECT *, max(received_at) OVER (PARTITION BY external_ref) AS top_at FROM good)
+           WHERE received_at = top_at GROUP BY external_ref)
+SELECT g.external_ref, count(*) AS notices, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+    any_value(l.final_chargeback) AS final_chargeback
+FROM good g JOIN latest l ON g.external_ref = l.external_ref
+GROUP BY g.external_ref
+HAVING count(*) FILTER (WHERE chargeback = 'TRUE') > 0 AND count(*) FILTER (WHERE chargeback = 'FALSE') > 0"""
+
+STREAM_CHARGEBACK_STATUS = """
+WITH good AS (SELECT * FROM chargeback_updates WHERE external_ref IS NOT NULL AND chargeback IN ('TRUE', 'FALSE')),
+latest AS (SELECT external_ref, max(received_at) AS received_at,
+               CASE WHEN count(DISTINCT chargeback) = 1 THEN min(chargeback) END AS chargeback
+           FROM (SELECT *, max(received_at) OVER (PARTITION BY external_ref) AS top_at FROM good)
+           WHERE received_at = top_at GROUP BY external_ref)
+SELECT external_ref, received_at, chargeback, coalesce(chargeback = 'TRUE', false) AS is_chargeback FROM latest"""
+
+STREAM_INGEST_ACCEPTANCE_UPDATES = "WITH acceptance_updates__source AS (SELECT * FROM acceptance_updates),\n" + \
+    ACCEPTANCE_CHECKED.strip() + f"\nSELECT {_ACC_COLS}, delivery_id, received_at FROM acc_checked WHERE problem IS NULL"
+
+STREAM_DAILY_COUNTS = _with("""
+SELECT transaction_date, count(*) AS total_transactions,
+    count(*) FILTER (WHERE state = 'ACCEPTED') AS accepted_transactions,
+    count(*) FILTER (WHERE state = 'DECLINED') AS declined_transactions
+FROM stage_acceptance GROUP BY transaction_date""")
+
+STREAM_DECLINED_ALERTS = _with("""
+SELECT country, currency, count(*) FILTER (WHERE state = 'DECLINED') AS declined_transactions,
+    coalesce(sum(amount_usd) FILTER (WHERE state = 'DECLINED'), 0.0) AS declined_amount_usd,
+    coalesce(sum(amount_usd) FILTER (WHERE state = 'DECLINED'), 0.0) > 25000000 AS over_threshold
+FROM stage_acceptance GROUP BY country, currency""")
+
+LOAD_RAW_REPORTS = """
+SELECT 'acceptance_report' AS report, count(*) AS rows_loaded, CAST(11 AS BIGINT) AS columns_loaded FROM acceptance_report
+UNION ALL SELECT 'chargeback_report', count(*), CAST(4 AS BIGINT) FROM chargeback_report"""
+
+BUILD_ALL_MODELS = _with("""
+SELECT 'stage_acceptance' AS model, count(*) AS rows FROM acceptance_report
+UNION ALL SELECT 'stage_chargebacks', count(*) FROM chargeback_report
+UNION ALL SELECT 'payment_transactions', count(*) FROM payment_transactions
+UNION ALL SELECT 'daily_metrics', count(*) FROM daily_metrics
+UNION ALL SELECT 'country_metrics', count(*) FROM country_metrics
+UNION ALL SELECT 'payment_summary', count(*) FROM payment_summary""")
+
+INCREMENTAL_REFRESH = ("WITH " + _acceptance_merge().strip() + ",\n" + _CHARGEBACK_MERGE.strip() + ",\n"
+                       + _staged("merged_acceptance", "merged_chargebacks")
+                       + "\nSELECT * FROM daily_metrics")

@@ -32,10 +32,12 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return [_norm(x) for x in v.tolist()]
+    if hasattr(v, "item"):
         return v.item()
-    if hasattr(v, "tolist"):
-        return list(v.tolist())
     return v
 
 

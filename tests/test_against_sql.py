@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardmetrics.plans import analyst, duckdb_sql, models
+from cardmetrics.plans import analyst, deliveries, duckdb_sql, models, publish, quality, streams
 from tests.frames import assert_same, duck, to_pandas
 
 CASES = {
@@ -38,6 +38,32 @@ CASES = {
     "chargebacks_on_unaccepted": (analyst.chargebacks_on_unaccepted, duckdb_sql.CHARGEBACKS_ON_UNACCEPTED),
     "net_exceeds_gross": (analyst.net_exceeds_gross, duckdb_sql.NET_EXCEEDS_GROSS),
     "unmatched_transactions": (analyst.unmatched_transactions, duckdb_sql.UNMATCHED_TRANSACTIONS),
+    "conversion_discrepancy": (models.conversion_discrepancy, duckdb_sql.CONVERSION_DISCREPANCY),
+    "check_unique": (quality.check_unique, duckdb_sql.CHECK_UNIQUE),
+    "check_not_null": (quality.check_not_null, duckdb_sql.CHECK_NOT_NULL),
+    "check_accepted_values": (quality.check_accepted_values, duckdb_sql.CHECK_ACCEPTED_VALUES),
+    "check_accepted_range": (quality.check_accepted_range, duckdb_sql.CHECK_ACCEPTED_RANGE),
+    "run_data_tests": (quality.run_data_tests, duckdb_sql.RUN_DATA_TESTS),
+    "validate_acceptance_report": (quality.validate_acceptance_report, duckdb_sql.VALIDATE_ACCEPTANCE_REPORT),
+    "invalid_rates": (quality.invalid_rates, duckdb_sql.INVALID_RATES),
+    "chargeback_coverage": (quality.chargeback_coverage, duckdb_sql.CHARGEBACK_COVERAGE),
+    "orphan_chargebacks": (quality.orphan_chargebacks, duckdb_sql.ORPHAN_CHARGEBACKS),
+    "profile_report": (quality.profile_report, duckdb_sql.PROFILE_REPORT),
+    "dedupe_acceptance_report": (quality.dedupe_acceptance_report, duckdb_sql.DEDUPE_ACCEPTANCE_REPORT),
+    "merge_acceptance_updates": (deliveries.merge_acceptance_updates, duckdb_sql.MERGE_ACCEPTANCE_UPDATES),
+    "merge_chargeback_updates": (deliveries.merge_chargeback_updates, duckdb_sql.MERGE_CHARGEBACK_UPDATES),
+    "acceptance_as_of": (deliveries.acceptance_as_of, duckdb_sql.ACCEPTANCE_AS_OF),
+    "restated_transactions": (deliveries.restated_transactions, duckdb_sql.RESTATED_TRANSACTIONS),
+    "delivery_summary": (deliveries.delivery_summary, duckdb_sql.DELIVERY_SUMMARY),
+    "chargeback_reversals": (deliveries.chargeback_reversals, duckdb_sql.CHARGEBACK_REVERSALS),
+    "load_raw_reports": (publish.load_raw_reports, duckdb_sql.LOAD_RAW_REPORTS),
+    "build_all_models": (publish.build_all_models, duckdb_sql.BUILD_ALL_MODELS),
+    "incremental_refresh": (publish.incremental_refresh, duckdb_sql.INCREMENTAL_REFRESH),
+    "stream_ingest_acceptance_updates": (streams.stream_ingest_acceptance_updates,
+                                         duckdb_sql.STREAM_INGEST_ACCEPTANCE_UPDATES),
+    "stream_daily_counts": (streams.stream_daily_counts, duckdb_sql.STREAM_DAILY_COUNTS),
+    "stream_chargeback_status": (streams.stream_chargeback_status, duckdb_sql.STREAM_CHARGEBACK_STATUS),
+    "stream_declined_alerts": (streams.stream_declined_alerts, duckdb_sql.STREAM_DECLINED_ALERTS),
 }
 
 
