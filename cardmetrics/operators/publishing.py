@@ -67,10 +67,10 @@ def refresh_dated_marts(spark: SparkSession, new_partials: DataFrame, dates: Dat
                         schemas: dict[str, T.StructType]) -> list:
     """Rewrite only ``dates`` of the daily and summary marts from ``new_partials``; rebuild the country mart.
 
-    Dates that end up with no transactions are returned; their stored
-    partitions must be dropped by the owner of the mart.
+    ``dates`` should be materialized (it is counted and joined). Dates that end
+    up with no transactions are returned; their stored partitions must be
+    dropped by the owner of the mart.
     """
-    dates = storage.cut_lineage(dates)
     n_dates = dates.count()
     frames = mart_frames(new_partials)
     storage.publish(frames["country_metrics"], f"{target}/country_metrics")

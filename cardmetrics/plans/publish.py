@@ -48,7 +48,8 @@ def build_models(spark: SparkSession, acceptance: DataFrame, chargebacks: DataFr
     staged_a.createOrReplaceTempView("stage_acceptance")
     staged_c.createOrReplaceTempView("stage_chargebacks")
     payment_transactions(staged_a, staged_c).createOrReplaceTempView("payment_transactions")
-    partials = storage.cut_lineage(marts.summary_partials(weighted_transactions(staged_a, staged_c)))
+    partials = storage.materialize(marts.summary_partials(weighted_transactions(staged_a, staged_c)),
+                                   f"{target}/_partials")
     schemas = publishing.publish_marts(partials, target)
     stored = publishing.read_marts(spark, target, schemas)
     counts = [
@@ -68,7 +69,8 @@ def build_all_models(spark: SparkSession, data_dir: str, target: str | None = No
     """Full build over the reports in ``data_dir``: views, three published marts, rows per model."""
     r = Reports(spark, data_dir)
     target = target or storage.workspace(spark, "marts", data_dir)
-    return storage.cut_lineage(build_models(spark, r.acceptance_raw, r.chargeback_raw, target))
+    return storage.materialize(build_models(spark, r.acceptance_raw, r.chargeback_raw, target),
+                               f"{target}/_model_rows")
 
 
 def _drop_partitions(spark: SparkSession, table: str, dates) -> None:
@@ -92,7 +94,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None =
     r = Reports(spark, data_dir)
     target = target or storage.workspace(spark, "incremental_refresh", data_dir)
     marts_dir = f"{target}/marts"
-    base_partials = storage.cut_lineage(marts.summary_partials(r.weighted))
+    base_partials = storage.materialize(marts.summary_partials(r.weighted), f"{target}/partials/base")
     schemas = publishing.publish_marts(base_partials, marts_dir)
 
     acc = D.merge_acceptance_updates(r.acceptance_raw, r.updates("acceptance_updates"))
@@ -106,9 +108,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None =
     changed = (storage.read_table(spark, f"{target}/changed/acceptance_report")
                .unionByName(storage.read_table(spark, f"{target}/changed/chargeback_report")).distinct())
 
-    dates = publishing.affected_dates(changed, r.acceptance_raw, merged_acc)
-    new_partials = storage.cut_lineage(marts.summary_partials(
-        weighted_transactions(stage_acceptance(merged_acc), stage_chargebacks(merged_cb))))
+    dates = storage.materialize(publishing.affected_dates(changed, r.acceptance_raw, merged_acc),
+                                f"{target}/affected_dates")
+    new_partials = storage.materialize(marts.summary_partials(
+        weighted_transactions(stage_acceptance(merged_acc), stage_chargebacks(merged_cb))), f"{target}/partials/new")
     emptied = publishing.refresh_dated_marts(spark, new_partials, dates, marts_dir, schemas)
     for name in publishing.DATED_MARTS:
         _drop_partitions(spark, f"{marts_dir}/{name}", emptied)

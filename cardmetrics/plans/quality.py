@@ -90,11 +90,12 @@ def validate_acceptance_report(spark: SparkSession, data_dir: str, target: str |
     """Split staged acceptance rows into a clean table and a quarantine with reasons; return the quarantine.
 
     Both tables are written under ``target`` (default: the session's shared
-    folder); the flagged rows are computed once and written twice from a
-    checkpoint, so the two tables always partition the same input.
+    folder); the flagged rows are computed once into a table and both outputs
+    are split from it, so the two tables always partition the same input.
     """
     target = target or storage.workspace(spark, "validate_acceptance_report", data_dir)
-    flagged = storage.cut_lineage(quality.validate_staged_acceptance(Reports(spark, data_dir).staged_acceptance))
+    flagged = storage.materialize(quality.validate_staged_acceptance(Reports(spark, data_dir).staged_acceptance),
+                                  f"{target}/_flagged")
     storage.publish(flagged.where(F.size("reasons") == 0).drop("reasons"), f"{target}/clean")
     storage.publish(flagged.where(F.size("reasons") > 0), f"{target}/quarantine")
     quarantined = storage.read_table(spark, f"{target}/quarantine")

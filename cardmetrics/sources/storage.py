@@ -47,6 +47,9 @@ def publish(df: DataFrame, path: str, partition_by=None) -> None:
     With ``partition_by`` only the partitions present in ``df`` are replaced
     (dynamic partition overwrite); the rest of the table stays as stored.
     """
+    if partition_by:
+        # Cluster rows by partition value first so each partition is written as one file by one task.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -60,7 +63,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return it with a short plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` (in a shared folder) and return it read back.
+
+    The result has a plan of one scan, so later steps neither recompute ``df``
+    nor lose it with an executor; a rerun replaces the same table.
+    """
+    publish(df, path)
+    return read_table(df.sparkSession, path, df.schema)
