@@ -227,26 +227,30 @@ def metrics_rollup(weighted: DataFrame) -> DataFrame:
     )
 
 
-# Buckets a country's rows are spread over before ranking, so a hot country is ranked by many tasks.
+# Buckets a country's rows are spread over before ranking when Spark cannot limit groups early.
 _RANK_BUCKETS = 64
 
 
 def top_transactions_per_country(transactions: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` largest accepted USD amounts in each country, ranked 1..n.
 
-    Ranking runs twice: first within (country, random bucket), keeping each
-    bucket's top ``n``, then within the country over those few survivors. The
-    result is the same as one ranking per country, but no task has to sort a
-    whole hot country.
+    For ``n`` up to Spark's window group limit threshold the plan keeps at most
+    ``n`` rows per country in every task before the shuffle (a partial
+    ``WindowGroupLimit``), so a hot country costs ``n`` rows per task. Beyond
+    it, rows are ranked first within (country, random bucket) and the few
+    survivors re-ranked per country, so no task sorts a whole hot country.
     """
     order = [F.col("amount_usd").desc(), F.col("external_ref").asc_nulls_last(),
              F.col("transaction_date").asc_nulls_last(), F.col("currency").asc_nulls_last()]
     rows = transactions.where(F.col("is_accepted") & F.col("amount_usd").isNotNull()).select(
-        "country", "external_ref", "transaction_date", "currency", "amount_usd",
-        F.floor(F.rand(17) * _RANK_BUCKETS).cast("int").alias("_bucket"))
-    local = rows.withColumn("_r", F.row_number().over(Window.partitionBy("country", "_bucket").orderBy(*order)))
-    survivors = local.where(F.col("_r") <= n)
-    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
+        "country", "external_ref", "transaction_date", "currency", "amount_usd")
+    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if n > threshold:
+        bucketed = rows.withColumn("_bucket", F.floor(F.rand(17) * _RANK_BUCKETS).cast("int"))
+        local = bucketed.withColumn(
+            "_r", F.row_number().over(Window.partitionBy("country", "_bucket").orderBy(*order)))
+        rows = local.where(F.col("_r") <= n).drop("_bucket", "_r")
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
     return ranked.where(F.col("rank") <= n).select(
         "country", F.col("rank").cast("int").alias("rank"), "external_ref", "transaction_date", "currency",
         "amount_usd")

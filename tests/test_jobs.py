@@ -129,3 +129,16 @@ def test_models_score_every_row_and_beat_chance_on_held_out_rows(spark, sf001, j
     assert 0.0 <= stats.lo <= stats.hi <= 1.0
     assert stats.test > 0
     assert stats.auc >= 0.45
+
+
+def test_top_transactions_bucketed_path_matches_direct_ranking(spark, sf001):
+    from cardmetrics.operators import reports as Q
+    from cardmetrics.plans.inputs import Reports
+    tx = Reports(spark, sf001).transactions
+    direct = to_pandas(Q.top_transactions_per_country(tx, 5))
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    try:
+        bucketed = to_pandas(Q.top_transactions_per_country(tx, 5))
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert_same(bucketed, direct)
