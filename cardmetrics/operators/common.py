@@ -45,3 +45,19 @@ def repeat_rows(df: DataFrame, times: Column, index: str) -> DataFrame:
     out = out.withColumn("_i3", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.lit(c).cast("bigint"), rest2))))
     out = out.withColumn(index, F.col("_i1") * (c * c) + F.col("_i2") * c + F.col("_i3"))
     return out.drop("_n", "_i1", "_i2", "_i3")
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` is true, with the condition's inputs computed once.
+
+    A plain ``where`` on a column derived from the parsed rates is pushed by the
+    optimizer below the projection that parses them, inlining the parse into the
+    predicate, so the JSON is parsed again for every conjunct and before the
+    rows are spread over the cluster. Selecting the row through an ``explode``
+    of a one-element array, emptied when the condition fails, keeps the filter
+    above that projection.
+    """
+    packed = df.select(F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
+                       F.coalesce(condition, F.lit(False)).alias("_keep"))
+    kept = packed.select(F.explode(F.filter(F.array(F.col("_row")), lambda _: F.col("_keep"))).alias("_row"))
+    return kept.select("_row.*")

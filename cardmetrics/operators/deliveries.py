@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardmetrics.functions.flags import VALID_STATES
 from cardmetrics.functions.rates import rates_is_object_of_numbers
 from cardmetrics.functions.timestamps import is_calendar_timestamp, written_date
-from cardmetrics.operators.common import join_apart_from_nulls
+from cardmetrics.operators.common import join_apart_from_nulls, keep_rows
 from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS, CHARGEBACK_COLUMNS
 
 # Plain decimal text: optional minus, digits, optional point followed by digits.
@@ -88,7 +88,7 @@ def merge_latest(base: DataFrame, updates_checked: DataFrame, columns) -> dict[s
     """
     cols = list(columns)
     values = [c for c in cols if c != "external_ref"]
-    good = updates_checked.where(F.col("problem").isNull())
+    good = keep_rows(updates_checked, F.col("problem").isNull())
     latest = latest_versions(good, values)
     winners = latest.where(~F.col("conflicted")).select(
         "external_ref", "received_at", "delivery_id", *[F.col(f"winner.{c}").alias(c) for c in values])
@@ -98,7 +98,7 @@ def merge_latest(base: DataFrame, updates_checked: DataFrame, columns) -> dict[s
         "merged": merged,
         "winners": winners,
         "conflicts": latest.where(F.col("conflicted")).select("external_ref", "received_at"),
-        "quarantine": updates_checked.where(F.col("problem").isNotNull()),
+        "quarantine": keep_rows(updates_checked, F.col("problem").isNotNull()),
     }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmetrics.functions import rates as R
 from cardmetrics.functions.flags import exact_flag
-from cardmetrics.operators.common import join_apart_from_nulls
+from cardmetrics.operators.common import join_apart_from_nulls, keep_rows
 from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS
 
 
@@ -89,5 +89,5 @@ def invalid_rates(raw: DataFrame) -> DataFrame:
                .when(value.isNull(), F.lit("missing_rate"))
                .when(~R.is_numeric_text(value), F.lit("non_numeric"))
                .when(value.try_cast(R.RATE_TYPE) == F.lit(0), F.lit("zero_rate")))
-    return rows.select("external_ref", "currency", "rates", problem.alias("problem")).where(
-        F.col("problem").isNotNull())
+    found = rows.select("external_ref", "currency", "rates", problem.alias("problem"))
+    return keep_rows(found, F.col("problem").isNotNull())

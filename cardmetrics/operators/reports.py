@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardmetrics.functions.flags import ACCEPTED, DECLINED
 from cardmetrics.functions.measures import pct
 from cardmetrics.functions.rates import RATE_CURRENCIES
-from cardmetrics.operators.common import repeat_rows
+from cardmetrics.operators.common import keep_rows, repeat_rows
 from cardmetrics.operators.marts import transaction_partials
 
 NOTE_ACCEPTED = "Accepted - Missing Chargeback Data"
@@ -242,8 +242,9 @@ def top_transactions_per_country(transactions: DataFrame, n: int = 3) -> DataFra
     """
     order = [F.col("amount_usd").desc(), F.col("external_ref").asc_nulls_last(),
              F.col("transaction_date").asc_nulls_last(), F.col("currency").asc_nulls_last()]
-    rows = transactions.where(F.col("is_accepted") & F.col("amount_usd").isNotNull()).select(
-        "country", "external_ref", "transaction_date", "currency", "amount_usd")
+    rows = keep_rows(transactions.select("country", "external_ref", "transaction_date", "currency", "amount_usd",
+                                         "is_accepted"),
+                     F.col("is_accepted") & F.col("amount_usd").isNotNull()).drop("is_accepted")
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if n > threshold:
         bucketed = rows.withColumn("_bucket", F.floor(F.rand(17) * _RANK_BUCKETS).cast("int"))
@@ -307,7 +308,8 @@ def monthly_country_metrics(weighted: DataFrame) -> DataFrame:
 
 def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of accepted USD amounts per pair (rank error 1/accuracy)."""
-    rows = transactions.where(F.col("is_accepted") & F.col("amount_usd").isNotNull())
+    rows = keep_rows(transactions.select("country", "currency", "amount_usd", "is_accepted"),
+                     F.col("is_accepted") & F.col("amount_usd").isNotNull())
     q = F.percentile_approx("amount_usd", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("country", "currency").agg(
         F.count(F.lit(1)).alias("accepted_rows"), q.alias("_q"),
@@ -334,6 +336,7 @@ def chargebacks_on_unaccepted(weighted: DataFrame) -> DataFrame:
 def net_exceeds_gross(transactions: DataFrame) -> DataFrame:
     """Transaction rows whose net revenue exceeds gross (accepted, charged back, negative amount)."""
     net, gross = F.col("net_revenue_usd"), F.col("gross_revenue_usd")
-    return transactions.where(net.isNotNull() & gross.isNotNull() & (net > gross)).select(
+    cols = transactions.select(
         "external_ref", "state", "is_chargeback", "amount_usd", "gross_revenue_usd", "net_revenue_usd")
+    return keep_rows(cols, net.isNotNull() & gross.isNotNull() & (net > gross))
 

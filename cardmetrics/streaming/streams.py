@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmetrics.functions.flags import ACCEPTED, DECLINED, is_state
+from cardmetrics.operators.common import keep_rows
 from cardmetrics.operators.deliveries import with_problem
 from cardmetrics.operators.staging import stage_acceptance
 from cardmetrics.sources import storage
@@ -43,8 +44,8 @@ def ingest_acceptance_deliveries(stream: DataFrame, target: str) -> None:
     repeats rows.
     """
     checked = with_problem(stream, "acceptance")
-    good = checked.where(F.col("problem").isNull()).drop("problem")
-    bad = checked.where(F.col("problem").isNotNull())
+    good = keep_rows(checked, F.col("problem").isNull()).drop("problem")
+    bad = keep_rows(checked, F.col("problem").isNotNull())
     queries = [
         frame.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{target}/_checkpoints/{name}")
