@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmetrics.functions.flags import VALID_STATES
-from cardmetrics.operators import quality, reconcile
+from cardmetrics.operators import marts, quality, reconcile
 from cardmetrics.plans.inputs import Reports
 from cardmetrics.sources import storage
 
@@ -17,26 +17,57 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_unique(r.overlap, r.daily)
 
 
-def _not_null_parts(r: Reports) -> list[DataFrame]:
-    return [
-        quality.null_counts(r.staged_acceptance, "stage_acceptance",
-                            ["external_ref", "transaction_timestamp", "amount_usd"]),
-        quality.null_counts(r.staged_chargebacks, "stage_chargebacks", ["external_ref"]),
-        # A NULL key never matches a chargeback row, so such a row appears exactly once in the view.
-        quality.null_counts(r.acceptance_raw.select("external_ref"), "payment_transactions", ["external_ref"]),
-        quality.null_counts(r.summary, "payment_summary", ["transaction_date"]),
-        quality.null_counts(r.country, "country_metrics", ["country"]),
-        quality.null_counts(r.daily, "daily_metrics", ["transaction_date"]),
+def _stored_marts(spark: SparkSession, r: Reports, job: str) -> dict[str, DataFrame]:
+    """The three marts derived from one materialized (date, country, currency) table, for jobs checking several."""
+    target = storage.workspace(spark, job, r.data_dir)
+    partials = storage.materialize(marts.summary_partials(r.weighted), f"{target}/_partials")
+    return {"daily_metrics": marts.daily_metrics_from(partials),
+            "country_metrics": marts.country_metrics_from(partials),
+            "payment_summary": marts.payment_summary_from(partials)}
+
+
+def _acceptance_stats(r: Reports, values=VALID_STATES) -> DataFrame:
+    """One pass over the staged acceptance rows: the NULL counts and the number of unaccepted states."""
+    state = F.col("state")
+    return r.staged_acceptance.agg(
+        F.count_if(F.col("external_ref").isNull()).alias("external_ref"),
+        F.count_if(F.col("transaction_timestamp").isNull()).alias("transaction_timestamp"),
+        F.count_if(F.col("amount_usd").isNull()).alias("amount_usd"),
+        F.count_distinct(F.when(state.isNotNull() & ~state.isin(list(values)), state)).alias("bad_states"),
+    )
+
+
+def _not_null_rows(r: Reports, stats: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    # A NULL key never matches a chargeback row, so each such acceptance row appears exactly once
+    # in the transaction view: its NULL-key count equals the staged report's.
+    acc = stats.select(
+        F.col("external_ref").alias("stage_acceptance|external_ref"),
+        F.col("transaction_timestamp").alias("stage_acceptance|transaction_timestamp"),
+        F.col("amount_usd").alias("stage_acceptance|amount_usd"),
+        F.col("external_ref").alias("payment_transactions|external_ref"),
+    )
+    parts = [
+        acc.unpivot([], acc.columns, "_check", "null_rows"),
+        r.chargeback_raw.agg(F.count_if(F.col("external_ref").isNull()).alias("null_rows")).select(
+            F.lit("stage_chargebacks|external_ref").alias("_check"), "null_rows"),
+        stored["payment_summary"].agg(F.count_if(F.col("transaction_date").isNull()).alias("null_rows")).select(
+            F.lit("payment_summary|transaction_date").alias("_check"), "null_rows"),
+        stored["country_metrics"].agg(F.count_if(F.col("country").isNull()).alias("null_rows")).select(
+            F.lit("country_metrics|country").alias("_check"), "null_rows"),
+        stored["daily_metrics"].agg(F.count_if(F.col("transaction_date").isNull()).alias("null_rows")).select(
+            F.lit("daily_metrics|transaction_date").alias("_check"), "null_rows"),
     ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(F.split("_check", r"\|")[0].alias("model"), F.split("_check", r"\|")[1].alias("column_name"),
+                      F.col("null_rows").cast("bigint").alias("null_rows"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every declared not-null column (zero counts included)."""
-    parts = _not_null_parts(Reports(spark, data_dir))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    r = Reports(spark, data_dir)
+    return _not_null_rows(r, _acceptance_stats(r), _stored_marts(spark, r, "check_not_null"))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str, values=VALID_STATES) -> DataFrame:
@@ -51,8 +82,15 @@ def check_accepted_range(spark: SparkSession, data_dir: str, low: float = 0, hig
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All fifteen declared checks with their failure counts; one failing check never stops the others."""
+    """All fifteen declared checks with their failure counts; one failing check never stops the others.
+
+    Each report is read once for its statistics, the key checks share one
+    join of per-key counts, and the mart checks run on marts derived from one
+    materialized (date, country, currency) table.
+    """
     r = Reports(spark, data_dir)
+    stats = _acceptance_stats(r)
+    stored = _stored_marts(spark, r, "run_data_tests")
     ov = r.overlap.where(F.col("external_ref").isNotNull())
     tx_n = F.col("acc_n") * F.coalesce(F.col("cb_n"), F.lit(1))
     unique = ov.agg(
@@ -61,23 +99,19 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("acc_n").isNotNull() & (tx_n > 1)).alias("payment_transactions"),
     ).unpivot([], ["stage_acceptance", "stage_chargebacks", "payment_transactions"], "model", "failures").select(
         "model", F.lit("external_ref").alias("column_name"), F.lit("unique").alias("check"), "failures")
-    daily_unique = r.daily.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").count().agg(
-        F.count_if(F.col("count") > 1).alias("failures")).select(
+    daily_unique = stored["daily_metrics"].where(F.col("transaction_date").isNotNull()).groupBy(
+        "transaction_date").count().agg(F.count_if(F.col("count") > 1).alias("failures")).select(
         F.lit("daily_metrics").alias("model"), F.lit("transaction_date").alias("column_name"),
         F.lit("unique").alias("check"), "failures")
-    not_null = None
-    for part in _not_null_parts(r):
-        part = part.select("model", "column_name", F.lit("not_null").alias("check"),
-                           F.col("null_rows").alias("failures"))
-        not_null = part if not_null is None else not_null.unionByName(part)
-    values = quality.check_accepted_values(r.staged_acceptance).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("stage_acceptance").alias("model"), F.lit("state").alias("column_name"),
-        F.lit("accepted_values").alias("check"), "failures")
+    not_null = _not_null_rows(r, stats, stored).select(
+        "model", "column_name", F.lit("not_null").alias("check"), F.col("null_rows").alias("failures"))
+    values = stats.select(F.lit("stage_acceptance").alias("model"), F.lit("state").alias("column_name"),
+                          F.lit("accepted_values").alias("check"), F.col("bad_states").alias("failures"))
     ranges = [
-        mart.agg(F.count_if(quality.out_of_range("acceptance_rate_pct", 0, 100)).alias("failures")).select(
+        stored[model].agg(F.count_if(quality.out_of_range("acceptance_rate_pct", 0, 100)).alias("failures")).select(
             F.lit(model).alias("model"), F.lit("acceptance_rate_pct").alias("column_name"),
             F.lit("accepted_range").alias("check"), "failures")
-        for model, mart in (("payment_summary", r.summary), ("country_metrics", r.country))
+        for model in ("payment_summary", "country_metrics")
     ]
     out = unique.unionByName(daily_unique).unionByName(not_null).unionByName(values)
     for part in ranges:
