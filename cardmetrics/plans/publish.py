@@ -28,10 +28,19 @@ def load_raw(spark: SparkSession, frames: dict[str, DataFrame], target: str) ->
     return out
 
 
-def load_raw_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load both reports with their all-text schemas into raw tables; one row per report with rows loaded."""
+def load_raw_reports(spark: SparkSession, data_dir: str, target: str | None = None,
+                     source_format: str = "parquet") -> DataFrame:
+    """Load both reports with their all-text schemas into raw tables; one row per report with rows loaded.
+
+    ``source_format`` is ``parquet`` (``<name>.parquet``) or ``csv`` (headed
+    exports in ``<name>.csv``, header checked against the documented columns).
+    """
     target = target or storage.workspace(spark, "raw", data_dir)
-    frames = {name: reports.read_report(spark, data_dir, name) for name in RAW_REPORTS}
+    if source_format == "csv":
+        frames = {name: reports.read_csv_report(spark, f"{data_dir.rstrip('/')}/{name}.csv", reports.SCHEMAS[name])
+                  for name in RAW_REPORTS}
+    else:
+        frames = {name: reports.read_report(spark, data_dir, name) for name in RAW_REPORTS}
     return load_raw(spark, frames, target)
 
 

@@ -75,9 +75,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one report stored as Parquet under ``data_dir``, verify its columns, and spread a small one."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_input(check_columns(df, SCHEMAS[name], name))
+    """Read one report stored as Parquet under ``data_dir`` and verify its columns.
+
+    Reports carrying rates (parsed per row) are spread when small; the
+    chargeback tables are only grouped by key, which a single split handles.
+    """
+    df = check_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
+    return spread_small_input(df) if "rates" in df.columns else df
 
 
 def read_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +100,12 @@ def read_chargeback_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, data_dir, "chargeback_updates")
 
 
+# Read-side marker for NULL text: only an empty unquoted field is NULL, a quoted "" stays an empty text.
+_NO_NULL_TEXT = "\u0000"
+
+
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export with a header, all columns as text.
+    """Read a CSV export with a header, all columns as text; an empty unquoted field is NULL.
 
     ``enforceSchema=false`` makes Spark compare the file header with the
     declared names and fail on a mismatch; ``escape='"'`` keeps JSON fields with
@@ -109,12 +117,19 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _NO_NULL_TEXT)
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write a report as a headed CSV that :func:`read_csv_report` reads back unchanged."""
+    """Write a report as a headed CSV that :func:`read_csv_report` reads back unchanged.
+
+    Blanks are written as they are, an empty text as a quoted "" and NULL as an
+    empty field, so the two stay distinct.
+    """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("emptyValue", '""').csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
