@@ -340,3 +340,49 @@ def net_exceeds_gross(transactions: DataFrame) -> DataFrame:
         "external_ref", "state", "is_chargeback", "amount_usd", "gross_revenue_usd", "net_revenue_usd")
     return keep_rows(cols, net.isNotNull() & gross.isNotNull() & (net > gross))
 
+
+
+def processor_comparison(weighted: DataFrame) -> DataFrame:
+    """Per processor (``source``) and currency: volume, net revenue, and pooled acceptance and chargeback rates."""
+    parts = transaction_partials(weighted, ["source", "currency"])
+    return parts.select(
+        "source", "currency", F.col("total").alias("total_transactions"),
+        F.col("accepted").alias("accepted_transactions"), F.col("chargebacks").alias("chargeback_transactions"),
+        F.col("net").alias("net_revenue_usd"),
+        pct(F.col("accepted"), F.col("total")).alias("acceptance_rate_pct"),
+        pct(F.col("chargebacks"), F.col("accepted")).alias("chargeback_rate_pct"),
+    )
+
+
+def weekly_country_metrics(weighted: DataFrame) -> DataFrame:
+    """Weekly (Monday-start) volume, net revenue and pooled rates per country and currency."""
+    week = F.trunc(F.col("transaction_date"), "week").alias("week_start")
+    parts = transaction_partials(weighted.withColumn("week_start", week), ["week_start", "country", "currency"])
+    return parts.select(
+        "week_start", "country", "currency", F.col("total").alias("total_transactions"),
+        F.col("accepted").alias("accepted_transactions"), F.col("chargebacks").alias("chargeback_transactions"),
+        F.col("net").alias("net_revenue_usd"),
+        pct(F.col("accepted"), F.col("total")).alias("acceptance_rate_pct"),
+        pct(F.col("chargebacks"), F.col("accepted")).alias("chargeback_rate_pct"),
+    )
+
+
+def chargeback_latency(staged: DataFrame, good_notices: DataFrame) -> DataFrame:
+    """Per country: transactions with a TRUE chargeback notice and the days from payment to the first such notice.
+
+    Notices are reduced to one row per key (the first TRUE notice) before the
+    join, so the acceptance rows are joined with a key set no larger than the
+    notices themselves.
+    """
+    first_true = good_notices.where(F.col("chargeback") == F.lit("TRUE")).groupBy("external_ref").agg(
+        F.min("received_at").alias("first_notice_at"))
+    dated = staged.where(F.col("external_ref").isNotNull() & F.col("transaction_date").isNotNull()).select(
+        "external_ref", "country", "transaction_date")
+    joined = dated.join(first_true, "external_ref")
+    days = F.date_diff(F.to_date(F.col("first_notice_at")), F.col("transaction_date"))
+    return joined.groupBy("country").agg(
+        F.count(F.lit(1)).alias("charged_back_transactions"),
+        F.avg(days).alias("avg_days_to_notice"),
+        F.min(days).cast("int").alias("min_days_to_notice"),
+        F.max(days).cast("int").alias("max_days_to_notice"),
+    )

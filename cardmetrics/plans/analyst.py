@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmetrics.operators import reports as Q
+from cardmetrics.operators.deliveries import with_problem
 from cardmetrics.plans.inputs import Reports
 
 
@@ -119,3 +121,20 @@ def net_exceeds_gross(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reports(spark, data_dir).unmatched.select(
         "external_ref", "transaction_date", "country", "currency", "state", "amount_usd")
+
+
+def processor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptance, chargebacks and net revenue per processor and currency."""
+    return Q.processor_comparison(Reports(spark, data_dir).weighted)
+
+
+def weekly_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly volume, net revenue and rates per country and currency."""
+    return Q.weekly_country_metrics(Reports(spark, data_dir).weighted)
+
+
+def chargeback_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from payment to its first chargeback notice, per country."""
+    r = Reports(spark, data_dir)
+    notices = with_problem(r.updates("chargeback_updates"), "chargeback").where(F.col("problem").isNull())
+    return Q.chargeback_latency(r.staged_acceptance, notices)

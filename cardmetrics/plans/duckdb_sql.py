@@ -583,3 +583,30 @@ UNION ALL SELECT 'payment_summary', count(*) FROM payment_summary""")
 INCREMENTAL_REFRESH = ("WITH " + _acceptance_merge().strip() + ",\n" + _CHARGEBACK_MERGE.strip() + ",\n"
                        + _staged("merged_acceptance", "merged_chargebacks")
                        + "\nSELECT * FROM daily_metrics")
+
+PROCESSOR_COMPARISON = _with("""
+SELECT source, currency, count(*) AS total_transactions, count(*) FILTER (WHERE is_accepted) AS accepted_transactions,
+    count(*) FILTER (WHERE is_chargeback) AS chargeback_transactions, sum(net_revenue_usd) AS net_revenue_usd,
+    count(*) FILTER (WHERE is_accepted) / count(*) * 100 AS acceptance_rate_pct,
+    count(*) FILTER (WHERE is_chargeback) / NULLIF(count(*) FILTER (WHERE is_accepted), 0) * 100 AS chargeback_rate_pct
+FROM payment_transactions GROUP BY source, currency""")
+
+WEEKLY_COUNTRY_METRICS = _with("""
+SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, country, currency,
+    count(*) AS total_transactions, count(*) FILTER (WHERE is_accepted) AS accepted_transactions,
+    count(*) FILTER (WHERE is_chargeback) AS chargeback_transactions, sum(net_revenue_usd) AS net_revenue_usd,
+    count(*) FILTER (WHERE is_accepted) / count(*) * 100 AS acceptance_rate_pct,
+    count(*) FILTER (WHERE is_chargeback) / NULLIF(count(*) FILTER (WHERE is_accepted), 0) * 100 AS chargeback_rate_pct
+FROM payment_transactions GROUP BY 1, 2, 3""")
+
+CHARGEBACK_LATENCY = _with("""
+, first_true AS (
+    SELECT external_ref, min(received_at) AS first_notice_at FROM chargeback_updates
+    WHERE external_ref IS NOT NULL AND chargeback = 'TRUE' GROUP BY external_ref),
+lat AS (
+    SELECT a.country, date_diff('day', a.transaction_date, CAST(f.first_notice_at AS DATE)) AS days
+    FROM stage_acceptance a JOIN first_true f ON a.external_ref = f.external_ref
+    WHERE a.transaction_date IS NOT NULL)
+SELECT country, count(*) AS charged_back_transactions, avg(days) AS avg_days_to_notice,
+    CAST(min(days) AS INTEGER) AS min_days_to_notice, CAST(max(days) AS INTEGER) AS max_days_to_notice
+FROM lat GROUP BY country""")

@@ -64,6 +64,9 @@ CASES = {
     "stream_daily_counts": (streams.stream_daily_counts, duckdb_sql.STREAM_DAILY_COUNTS),
     "stream_chargeback_status": (streams.stream_chargeback_status, duckdb_sql.STREAM_CHARGEBACK_STATUS),
     "stream_declined_alerts": (streams.stream_declined_alerts, duckdb_sql.STREAM_DECLINED_ALERTS),
+    "processor_comparison": (analyst.processor_comparison, duckdb_sql.PROCESSOR_COMPARISON),
+    "weekly_country_metrics": (analyst.weekly_country_metrics, duckdb_sql.WEEKLY_COUNTRY_METRICS),
+    "chargeback_latency": (analyst.chargeback_latency, duckdb_sql.CHARGEBACK_LATENCY),
 }
 
 
