@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmetrics.sources import storage
+
 CATEGORICAL = ("country", "currency")
 NUMERIC = ("cvv", "log_amount", "amount_missing", "hour", "weekday")
 # One row in this many goes to the held-out set.
@@ -50,9 +52,17 @@ def _pipeline(label: str, reg: float) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit_and_score(rows: DataFrame, label: str, score_name: str, reg: float = 0.01) -> tuple[DataFrame, float]:
-    """Fit on the training split, score every row, and return the scores with the held-out ROC AUC."""
+def fit_and_score(rows: DataFrame, label: str, score_name: str, reg: float = 0.01,
+                  workdir: str | None = None) -> tuple[DataFrame, float]:
+    """Fit on the training split, score every row, and return the scores with the held-out ROC AUC.
+
+    With ``workdir`` (a shared folder) the prepared rows are written there once,
+    so indexing, the optimizer's passes, evaluation and scoring all read that
+    table instead of recomputing staging and joins from the raw reports.
+    """
     prepared = features(rows).withColumn(label, F.col(label).cast("double"))
+    if workdir is not None:
+        prepared = storage.materialize(prepared, f"{workdir}/prepared")
     model = _pipeline(label, reg).fit(prepared.where(F.col("split") == "train"))
     scored = model.transform(prepared).withColumn(score_name, vector_to_array(F.col("probability"))[1])
     held_out = scored.where(F.col("split") == "test")
@@ -61,18 +71,18 @@ def fit_and_score(rows: DataFrame, label: str, score_name: str, reg: float = 0.0
     return scored, auc
 
 
-def decline_propensity(staged: DataFrame) -> tuple[DataFrame, float]:
+def decline_propensity(staged: DataFrame, workdir: str | None = None) -> tuple[DataFrame, float]:
     """Probability that an attempt is accepted, learned from attempts whose state is ACCEPTED or DECLINED."""
     decided = staged.where(F.col("state").isin("ACCEPTED", "DECLINED")).withColumn(
         "accepted", F.col("state") == F.lit("ACCEPTED"))
-    scored, auc = fit_and_score(decided, "accepted", "acceptance_probability")
+    scored, auc = fit_and_score(decided, "accepted", "acceptance_probability", workdir=workdir)
     return scored.select("external_ref", "transaction_date", "country", "currency", "cvv_provided", "amount_usd",
                          "state", "split", "acceptance_probability"), auc
 
 
-def chargeback_risk(transactions: DataFrame) -> tuple[DataFrame, float]:
+def chargeback_risk(transactions: DataFrame, workdir: str | None = None) -> tuple[DataFrame, float]:
     """Chance that an accepted payment is charged back, learned from accepted rows with chargeback data."""
     accepted = transactions.where(F.col("is_accepted") & ~F.col("is_missing_chargeback_data"))
-    scored, auc = fit_and_score(accepted, "is_chargeback", "chargeback_risk")
+    scored, auc = fit_and_score(accepted, "is_chargeback", "chargeback_risk", workdir=workdir)
     return scored.select("external_ref", "transaction_date", "country", "currency", "cvv_provided", "amount_usd",
                          "is_chargeback", "split", "chargeback_risk"), auc

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from cardmetrics.operators import learning
 from cardmetrics.plans.inputs import Reports
+from cardmetrics.sources import storage
 
 
 def decline_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decided attempt with its learned acceptance probability and the model's held-out ROC AUC."""
-    scored, auc = learning.decline_propensity(Reports(spark, data_dir).staged_acceptance)
+    workdir = storage.workspace(spark, "decline_propensity_model", data_dir)
+    scored, auc = learning.decline_propensity(Reports(spark, data_dir).staged_acceptance, workdir)
     return scored.withColumn("holdout_auc", F.lit(auc))
 
 
 def chargeback_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted transaction with its learned chargeback risk and the model's held-out ROC AUC."""
-    scored, auc = learning.chargeback_risk(Reports(spark, data_dir).transactions)
+    workdir = storage.workspace(spark, "chargeback_risk_model", data_dir)
+    scored, auc = learning.chargeback_risk(Reports(spark, data_dir).transactions, workdir)
     return scored.withColumn("holdout_auc", F.lit(auc))

@@ -48,8 +48,9 @@ def publish(df: DataFrame, path: str, partition_by=None) -> None:
     (dynamic partition overwrite); the rest of the table stays as stored.
     """
     if partition_by:
-        # Cluster rows by partition value first so each partition is written as one file by one task.
-        df = df.repartition(*partition_by)
+        # Cluster rows by partition value so each partition is one file written by one task, and use
+        # an explicit task count so small tables still write their partitions in parallel.
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
