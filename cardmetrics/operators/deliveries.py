@@ -9,6 +9,8 @@ keeps a key with millions of notices to one row per task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,13 @@ def merge_latest(base: DataFrame, updates_checked: DataFrame, columns) -> dict[s
     }
 
 
+def _wall_clock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from text or a naive ``datetime``, never shifted by a time zone."""
+    if isinstance(value, _dt.datetime):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def merge_acceptance_updates(base: DataFrame, updates: DataFrame, as_of=None) -> dict[str, DataFrame]:
     """Validate acceptance deliveries and upsert the latest version of each transaction into the report.
 
@@ -109,7 +118,7 @@ def merge_acceptance_updates(base: DataFrame, updates: DataFrame, as_of=None) ->
     reconstructs the report as it stood then.
     """
     if as_of is not None:
-        updates = updates.where(F.col("received_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        updates = updates.where(F.col("received_at") <= _wall_clock_literal(as_of))
     return merge_latest(base, with_problem(updates, "acceptance"), ACCEPTANCE_COLUMNS)
 
 
