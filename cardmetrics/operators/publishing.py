@@ -75,7 +75,8 @@ def refresh_dated_marts(spark: SparkSession, new_partials: DataFrame, dates: Dat
     frames = mart_frames(new_partials)
     storage.publish(frames["country_metrics"], f"{target}/country_metrics")
     for name in DATED_MARTS:
-        storage.publish(restrict_to_dates(frames[name], dates, n_dates), f"{target}/{name}", ["transaction_date"])
+        storage.publish(restrict_to_dates(frames[name], dates, n_dates), f"{target}/{name}", ["transaction_date"],
+                        only_present_partitions=True)
     present = new_partials.select(F.col("transaction_date").alias("_p")).distinct()
     emptied = dates.join(present, dates["transaction_date"].eqNullSafe(present["_p"]), "left_anti")
     return [row["transaction_date"] for row in emptied.collect()]

@@ -41,11 +41,12 @@ def workspace(spark: SparkSession, job: str, source: str | None = None) -> str:
     return "/".join(parts)
 
 
-def publish(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``.
+def publish(df: DataFrame, path: str, partition_by=None, only_present_partitions: bool = False) -> None:
+    """Replace the Parquet table at ``path`` with ``df``, optionally partitioned by ``partition_by``.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite); the rest of the table stays as stored.
+    With ``only_present_partitions`` just the partitions present in ``df`` are
+    replaced (dynamic partition overwrite) and the rest of the table stays as
+    stored; otherwise the whole table is replaced.
     """
     if partition_by:
         # Cluster rows by partition value so each partition is one file written by one task, and use
@@ -53,7 +54,8 @@ def publish(df: DataFrame, path: str, partition_by=None) -> None:
         df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        mode = "dynamic" if only_present_partitions else "static"
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", mode)
     writer.save(path)
 
 

@@ -119,7 +119,7 @@ def run_status_changelog(changes: DataFrame, target: str) -> None:
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         storage.publish(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                        f"{target}/changes", ["batch_id"])
+                        f"{target}/changes", ["batch_id"], only_present_partitions=True)
 
     q = (changes.writeStream.outputMode("update")
          .option("checkpointLocation", f"{target}/_checkpoints/changes")

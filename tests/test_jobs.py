@@ -142,3 +142,16 @@ def test_top_transactions_bucketed_path_matches_direct_ranking(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     assert_same(bucketed, direct)
+
+
+def test_full_build_replaces_dates_left_by_an_earlier_build(spark, tiny):
+    from cardmetrics.plans.inputs import Reports
+    target = tempfile.mkdtemp(prefix="marts-")
+    r = Reports(spark, tiny)
+    publish.build_models(spark, r.acceptance_raw, r.chargeback_raw, target)
+    fewer = r.acceptance_raw.where(F.col("date_time") < F.lit("2019-02"))
+    publish.build_models(spark, fewer, r.chargeback_raw, target)
+    dates = spark.read.parquet(f"{target}/daily_metrics").select("transaction_date").distinct().count()
+    expected = Reports(spark, tiny, acceptance=fewer, chargebacks=r.chargeback_raw).daily.count()
+    assert dates == expected
+    shutil.rmtree(target)
