@@ -63,20 +63,32 @@ def restrict_to_dates(df: DataFrame, dates: DataFrame, count: int) -> DataFrame:
     return df.join(d, df["transaction_date"].eqNullSafe(d["_d"]), "left_semi")
 
 
-def refresh_dated_marts(spark: SparkSession, new_partials: DataFrame, dates: DataFrame, target: str,
-                        schemas: dict[str, T.StructType]) -> list:
-    """Rewrite only ``dates`` of the daily and summary marts from ``new_partials``; rebuild the country mart.
+def combine_partials(stored: DataFrame, recomputed: DataFrame, dates: DataFrame, count: int) -> DataFrame:
+    """Stored (date, country, currency) partials with the affected ``dates`` swapped for ``recomputed`` ones."""
+    d = dates.withColumnRenamed("transaction_date", "_d")
+    if count <= BROADCAST_DATES_LIMIT:
+        d = F.broadcast(d)
+    kept = stored.join(d, stored["transaction_date"].eqNullSafe(d["_d"]), "left_anti")
+    return kept.unionByName(recomputed)
+
+
+def refresh_dated_marts(spark: SparkSession, stored_partials: DataFrame, recomputed: DataFrame, dates: DataFrame,
+                        target: str) -> list:
+    """Rewrite only ``dates`` of the daily and summary marts; rebuild the country mart from all partials.
 
-    ``dates`` should be materialized (it is counted and joined). Dates that end
-    up with no transactions are returned; their stored partitions must be
-    dropped by the owner of the mart.
+    ``recomputed`` holds the partials of the affected ``dates`` (from the
+    merged reports) and ``stored_partials`` those of the last build; both
+    should be materialized. The country mart is rebuilt whole from the stored
+    partials of other dates plus the recomputed ones, so no unaffected row is
+    read again. Dates that end up with no transactions are returned; their
+    stored partitions must be dropped by the owner of the mart.
     """
     n_dates = dates.count()
-    frames = mart_frames(new_partials)
-    storage.publish(frames["country_metrics"], f"{target}/country_metrics")
+    combined = combine_partials(stored_partials, recomputed, dates, n_dates)
+    storage.publish(mart_frames(combined)["country_metrics"], f"{target}/country_metrics")
+    frames = mart_frames(recomputed)
     for name in DATED_MARTS:
-        storage.publish(restrict_to_dates(frames[name], dates, n_dates), f"{target}/{name}", ["transaction_date"],
-                        only_present_partitions=True)
-    present = new_partials.select(F.col("transaction_date").alias("_p")).distinct()
+        storage.publish(frames[name], f"{target}/{name}", ["transaction_date"], only_present_partitions=True)
+    present = recomputed.select(F.col("transaction_date").alias("_p")).distinct()
     emptied = dates.join(present, dates["transaction_date"].eqNullSafe(present["_p"]), "left_anti")
     return [row["transaction_date"] for row in emptied.collect()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmetrics.functions.timestamps import written_date
 from cardmetrics.operators import deliveries as D
 from cardmetrics.operators import marts, publishing
 from cardmetrics.operators.staging import stage_acceptance, stage_chargebacks
@@ -119,9 +120,14 @@ def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None =
 
     dates = storage.materialize(publishing.affected_dates(changed, r.acceptance_raw, merged_acc),
                                 f"{target}/affected_dates")
-    new_partials = storage.materialize(marts.summary_partials(
-        weighted_transactions(stage_acceptance(merged_acc), stage_chargebacks(merged_cb))), f"{target}/partials/new")
-    emptied = publishing.refresh_dated_marts(spark, new_partials, dates, marts_dir, schemas)
+    # Only transactions on affected dates are staged and joined again (the date is read from the raw
+    # text before any rates are parsed); all other dates keep their stored partials.
+    dated = merged_acc.withColumn("transaction_date", written_date(F.col("date_time")))
+    affected_rows = publishing.restrict_to_dates(dated, dates, dates.count()).drop("transaction_date")
+    recomputed = storage.materialize(marts.summary_partials(
+        weighted_transactions(stage_acceptance(affected_rows), stage_chargebacks(merged_cb))),
+        f"{target}/partials/recomputed")
+    emptied = publishing.refresh_dated_marts(spark, base_partials, recomputed, dates, marts_dir)
     for name in publishing.DATED_MARTS:
         _drop_partitions(spark, f"{marts_dir}/{name}", emptied)
     return storage.read_table(spark, f"{marts_dir}/daily_metrics", schemas["daily_metrics"])
