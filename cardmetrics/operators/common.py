@@ -61,3 +61,20 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
                        F.coalesce(condition, F.lit(False)).alias("_keep"))
     kept = packed.select(F.explode(F.filter(F.array(F.col("_row")), lambda _: F.col("_keep"))).alias("_row"))
     return kept.select("_row.*")
+
+
+# At most this many keys are broadcast to every executor (a few tens of MB of key text).
+BROADCAST_KEYS_LIMIT = 1_000_000
+
+
+def filter_by_keys(df: DataFrame, keys: DataFrame, key: str, how: str, key_count: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (``left_semi``) or is not (``left_anti``) among ``keys``.
+
+    ``keys`` holds distinct non-NULL keys. When their number ``key_count`` is
+    known and at most ``BROADCAST_KEYS_LIMIT``, they are broadcast and ``df`` is
+    filtered where it lies, without a shuffle; otherwise both sides are
+    shuffled by key. NULL keys of ``df`` never match.
+    """
+    if key_count is not None and key_count <= BROADCAST_KEYS_LIMIT:
+        return df.join(F.broadcast(keys.select(key)), on=key, how=how)
+    return join_apart_from_nulls(df, keys.select(key), key, how)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardmetrics.functions.flags import VALID_STATES
 from cardmetrics.functions.rates import rates_is_object_of_numbers
 from cardmetrics.functions.timestamps import is_calendar_timestamp, written_date
-from cardmetrics.operators.common import join_apart_from_nulls, keep_rows
+from cardmetrics.operators.common import filter_by_keys, join_apart_from_nulls, keep_rows
 from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS, CHARGEBACK_COLUMNS
 
 # Plain decimal text: optional minus, digits, optional point followed by digits.
@@ -81,6 +81,18 @@ def latest_versions(good: DataFrame, value_columns, key: str = "external_ref") -
     )
 
 
+def apply_winners(base: DataFrame, winners: DataFrame, columns, winner_count: int | None = None) -> DataFrame:
+    """Base rows of keys without a usable winner (NULL keys and repeats kept), plus one row per winner.
+
+    Pass ``winner_count`` for materialized winners to let a small set of keys be
+    broadcast instead of shuffling the whole base.
+    """
+    cols = list(columns)
+    kept = filter_by_keys(base.select(*cols), winners.select("external_ref"), "external_ref", "left_anti",
+                          winner_count)
+    return kept.unionByName(winners.select(*cols))
+
+
 def merge_latest(base: DataFrame, updates_checked: DataFrame, columns) -> dict[str, DataFrame]:
     """Upsert the latest good version of each key into ``base``.
 
@@ -94,10 +106,8 @@ def merge_latest(base: DataFrame, updates_checked: DataFrame, columns) -> dict[s
     latest = latest_versions(good, values)
     winners = latest.where(~F.col("conflicted")).select(
         "external_ref", "received_at", "delivery_id", *[F.col(f"winner.{c}").alias(c) for c in values])
-    kept = join_apart_from_nulls(base.select(*cols), winners.select("external_ref"), "external_ref", "left_anti")
-    merged = kept.unionByName(winners.select(*cols))
     return {
-        "merged": merged,
+        "merged": apply_winners(base, winners, cols),
         "winners": winners,
         "conflicts": latest.where(F.col("conflicted")).select("external_ref", "received_at"),
         "quarantine": keep_rows(updates_checked, F.col("problem").isNotNull()),
@@ -127,20 +137,26 @@ def merge_chargeback_updates(base: DataFrame, notices: DataFrame) -> dict[str, D
     return merge_latest(base, with_problem(notices, "chargeback"), CHARGEBACK_COLUMNS)
 
 
-def restated_transactions(base: DataFrame, winners: DataFrame) -> DataFrame:
+def restated_transactions(base: DataFrame, winners: DataFrame, winner_count: int | None = None) -> DataFrame:
     """Report keys whose usable winning state is not among the states their base rows carried."""
-    touched = base.select("external_ref", "state").join(winners.select("external_ref"), "external_ref", "left_semi")
+    touched = filter_by_keys(base.select("external_ref", "state"), winners.select("external_ref"), "external_ref",
+                             "left_semi", winner_count)
     states = touched.groupBy("external_ref").agg(F.array_sort(F.collect_set("state")).alias("base_states"))
     joined = states.join(winners.select("external_ref", "state", "received_at", "delivery_id"), "external_ref")
     return joined.where(~F.array_contains(F.col("base_states"), F.col("state"))).select(
         "external_ref", "base_states", F.col("state").alias("new_state"), "received_at", "delivery_id")
 
 
-def delivery_summary(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per acceptance delivery: rows, bad rows, new transactions, restatements and the largest lag in days."""
+def delivery_summary(base: DataFrame, updates: DataFrame, mentioned_count: int | None = None) -> DataFrame:
+    """Per acceptance delivery: rows, bad rows, new transactions, restatements and the largest lag in days.
+
+    ``mentioned_count``, the number of distinct keys in ``updates`` when known,
+    lets a small key set be broadcast to pick the base keys it mentions.
+    """
     checked = with_problem(updates, "acceptance")
-    known = base.select("external_ref").where(F.col("external_ref").isNotNull()).distinct().withColumn(
-        "_known", F.lit(True))
+    mentioned = updates.select("external_ref").where(F.col("external_ref").isNotNull()).distinct()
+    known = (filter_by_keys(base.select("external_ref"), mentioned, "external_ref", "left_semi", mentioned_count)
+             .distinct().withColumn("_known", F.lit(True)))
     flagged = join_apart_from_nulls(checked, known, "external_ref", "left")
     good = F.col("problem").isNull()
     known_key = F.coalesce(F.col("_known"), F.lit(False))

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmetrics.operators import deliveries as D
 from cardmetrics.plans.inputs import Reports
 from cardmetrics.sources import storage
+from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS, CHARGEBACK_COLUMNS
 
 # Default point in time for reconstructing the report: the end of the first quarter.
 DEFAULT_AS_OF = "2019-03-31 23:59:59"
 
 
-def _write_merge(spark: SparkSession, parts: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write a merge's quarantine, conflicts and merged table under ``target``; return the merged table."""
+def write_merge(spark: SparkSession, base: DataFrame, parts: dict[str, DataFrame], columns, target: str) -> DataFrame:
+    """Write a merge's quarantine, conflicts, winners and merged table under ``target``; return the merged table.
+
+    The winners are written first and counted, so a delivery touching few keys
+    is broadcast against the base instead of shuffling the whole base report.
+    """
     storage.publish(parts["quarantine"], f"{target}/quarantine")
     storage.publish(parts["conflicts"], f"{target}/conflicts")
-    storage.publish(parts["merged"], f"{target}/merged")
+    winners = storage.materialize(parts["winners"], f"{target}/winners")
+    merged = D.apply_winners(base, winners, columns, winners.count())
+    storage.publish(merged, f"{target}/merged")
     return storage.read_table(spark, f"{target}/merged")
 
 
@@ -24,14 +32,16 @@ def merge_acceptance_updates(spark: SparkSession, data_dir: str, target: str | N
     """Upsert validated acceptance deliveries into the report, latest version per key."""
     r = Reports(spark, data_dir)
     parts = D.merge_acceptance_updates(r.acceptance_raw, r.updates("acceptance_updates"))
-    return _write_merge(spark, parts, target or storage.workspace(spark, "merge_acceptance_updates", data_dir))
+    return write_merge(spark, r.acceptance_raw, parts, ACCEPTANCE_COLUMNS,
+                       target or storage.workspace(spark, "merge_acceptance_updates", data_dir))
 
 
 def merge_chargeback_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert validated chargeback notices into the chargeback report, latest notice per key."""
     r = Reports(spark, data_dir)
     parts = D.merge_chargeback_updates(r.chargeback_raw, r.updates("chargeback_updates"))
-    return _write_merge(spark, parts, target or storage.workspace(spark, "merge_chargeback_updates", data_dir))
+    return write_merge(spark, r.chargeback_raw, parts, CHARGEBACK_COLUMNS,
+                       target or storage.workspace(spark, "merge_chargeback_updates", data_dir))
 
 
 def acceptance_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -44,13 +54,17 @@ def restated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose accepted or declined state a later delivery changed."""
     r = Reports(spark, data_dir)
     parts = D.merge_acceptance_updates(r.acceptance_raw, r.updates("acceptance_updates"))
-    return D.restated_transactions(r.acceptance_raw, parts["winners"])
+    winners = storage.materialize(parts["winners"], f"{storage.workspace(spark, 'restated_transactions', data_dir)}"
+                                                    "/winners")
+    return D.restated_transactions(r.acceptance_raw, winners, winners.count())
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per acceptance delivery: rows, bad rows, new transactions, restatements and lateness."""
     r = Reports(spark, data_dir)
-    return D.delivery_summary(r.acceptance_raw, r.updates("acceptance_updates"))
+    updates = r.updates("acceptance_updates")
+    mentioned = updates.select("external_ref").where(F.col("external_ref").isNotNull()).distinct().count()
+    return D.delivery_summary(r.acceptance_raw, updates, mentioned)
 
 
 def chargeback_reversals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cardmetrics.operators import deliveries as D
 from cardmetrics.operators import marts, publishing
 from cardmetrics.operators.staging import stage_acceptance, stage_chargebacks
 from cardmetrics.operators.transactions import payment_transactions, weighted_transactions
+from cardmetrics.plans.deliveries import write_merge
 from cardmetrics.plans.inputs import Reports
 from cardmetrics.sources import reports, storage
 
@@ -109,14 +110,14 @@ def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None =
 
     acc = D.merge_acceptance_updates(r.acceptance_raw, r.updates("acceptance_updates"))
     cb = D.merge_chargeback_updates(r.chargeback_raw, r.updates("chargeback_updates"))
-    for name, parts in (("acceptance_report", acc), ("chargeback_report", cb)):
-        storage.publish(parts["merged"], f"{target}/merged/{name}")
-        storage.publish(parts["quarantine"], f"{target}/quarantine/{name}")
-        storage.publish(parts["winners"].select("external_ref"), f"{target}/changed/{name}")
-    merged_acc = storage.read_table(spark, f"{target}/merged/acceptance_report", reports.ACCEPTANCE_SCHEMA)
-    merged_cb = storage.read_table(spark, f"{target}/merged/chargeback_report", reports.CHARGEBACK_SCHEMA)
-    changed = (storage.read_table(spark, f"{target}/changed/acceptance_report")
-               .unionByName(storage.read_table(spark, f"{target}/changed/chargeback_report")).distinct())
+    for name, base, parts, cols in (("acceptance_report", r.acceptance_raw, acc, reports.ACCEPTANCE_COLUMNS),
+                                    ("chargeback_report", r.chargeback_raw, cb, reports.CHARGEBACK_COLUMNS)):
+        write_merge(spark, base, parts, cols, f"{target}/deliveries/{name}")
+    merged_acc = storage.read_table(spark, f"{target}/deliveries/acceptance_report/merged", reports.ACCEPTANCE_SCHEMA)
+    merged_cb = storage.read_table(spark, f"{target}/deliveries/chargeback_report/merged", reports.CHARGEBACK_SCHEMA)
+    changed = (storage.read_table(spark, f"{target}/deliveries/acceptance_report/winners").select("external_ref")
+               .unionByName(storage.read_table(spark, f"{target}/deliveries/chargeback_report/winners")
+                            .select("external_ref")).distinct())
 
     dates = storage.materialize(publishing.affected_dates(changed, r.acceptance_raw, merged_acc),
                                 f"{target}/affected_dates")

@@ -101,8 +101,8 @@ def test_load_rejects_a_changed_header(spark, tiny):
 def test_incremental_summary_equals_full_rebuild(spark, odd):
     target = tempfile.mkdtemp(prefix="refresh-")
     refreshed_daily = publish.incremental_refresh(spark, odd, target)
-    merged_acc = spark.read.parquet(f"{target}/merged/acceptance_report")
-    merged_cb = spark.read.parquet(f"{target}/merged/chargeback_report")
+    merged_acc = spark.read.parquet(f"{target}/deliveries/acceptance_report/merged")
+    merged_cb = spark.read.parquet(f"{target}/deliveries/chargeback_report/merged")
     from cardmetrics.plans.inputs import Reports
     fresh = Reports(spark, odd, acceptance=merged_acc, chargebacks=merged_cb)
     stored_summary = spark.read.parquet(f"{target}/marts/payment_summary")
