@@ -93,9 +93,11 @@ def _common_measures(gross_name: str, net_name: str, cb_name: str) -> list[Colum
 
 def daily_metrics_from(partials: DataFrame) -> DataFrame:
     """Daily mart from partials at a grain that includes date, country and currency."""
+    # Exact distinct counts as set sizes: the partials hold at most a few hundred pairs per day, so the
+    # sets stay small, and this needs one aggregation instead of the expand-and-regroup of two distincts.
     daily = rollup_partials(partials, ["transaction_date"], extra=(
-        F.count_distinct("country").alias("unique_countries"),
-        F.count_distinct("currency").alias("unique_currencies"),
+        F.size(F.collect_set("country")).alias("unique_countries"),
+        F.size(F.collect_set("currency")).alias("unique_currencies"),
     ))
     return daily.select(
         "transaction_date",

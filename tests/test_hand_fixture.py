@@ -120,3 +120,17 @@ def test_empty_reports_give_empty_marts_with_schemas(spark):
     r = Reports(spark, "unused", acceptance=acc, chargebacks=cb)
     assert r.daily.count() == 0 and r.country.count() == 0 and r.summary.count() == 0
     assert len(r.daily.columns) == 15 and len(r.country.columns) == 21 and len(r.summary.columns) == 14
+
+
+def test_hot_key_on_both_sides_is_counted_without_generating_rows(spark):
+    # Made-up rows: one key repeated 3,000 times in acceptance and 2,000 times in chargebacks.
+    acc_rows = [("hot", "TRUE", "P", "r", "2019-03-01T10:00:00Z", "ACCEPTED", "TRUE", "2.00", "US", "USD",
+                 fixture.R)] * 3000
+    cb_rows = [("hot", "TRUE", "P", "TRUE")] * 1000 + [("hot", "TRUE", "P", "FALSE")] * 1000
+    acc, cb = fixture.frames(spark, acc_rows, cb_rows)
+    r = Reports(spark, "unused", acceptance=acc, chargebacks=cb)
+    day = r.daily.collect()[0]
+    assert day.total_transactions == 6_000_000 and day.chargeback_transactions == 3_000_000
+    assert day.daily_net_revenue_usd == pytest.approx(6_000_000.0)
+    assert day.daily_chargeback_amount_usd == pytest.approx(6_000_000.0)
+    assert day.chargeback_rate_pct == pytest.approx(50.0)
