@@ -24,6 +24,15 @@ class Reports:
         self._acceptance = acceptance
         self._chargebacks = chargebacks
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, acceptance_table: str = "acceptance_report",
+                    chargeback_table: str = "chargeback_report") -> "Reports":
+        """Reports read from named catalog tables or views (checked against the documented columns)."""
+        return cls(spark, "", acceptance=reports.check_columns(
+                       spark.table(acceptance_table), reports.ACCEPTANCE_SCHEMA, acceptance_table),
+                   chargebacks=reports.check_columns(
+                       spark.table(chargeback_table), reports.CHARGEBACK_SCHEMA, chargeback_table))
+
     @cached_property
     def acceptance_raw(self) -> DataFrame:
         if self._acceptance is not None:

@@ -83,3 +83,13 @@ def test_load_raw_reports_from_csv_exports_equals_parquet(spark, tiny):
     assert counts == sorted(publish.load_raw_reports(spark, tiny, tempfile.mkdtemp(prefix="raw-")).collect())
     stored = spark.read.parquet(f"{target}/acceptance_report")
     assert stored.exceptAll(reports.read_acceptance(spark, tiny)).count() == 0
+
+
+def test_reports_from_catalog_views(spark, tiny):
+    from cardmetrics.plans import models as job_models
+    from cardmetrics.plans.inputs import Reports
+    reports.read_acceptance(spark, tiny).createOrReplaceTempView("acceptance_report")
+    reports.read_chargebacks(spark, tiny).createOrReplaceTempView("chargeback_report")
+    from_views = Reports.from_tables(spark).daily
+    direct = job_models.daily_metrics(spark, tiny)
+    assert sorted(map(str, from_views.collect())) == sorted(map(str, direct.collect()))
