@@ -78,3 +78,18 @@ def filter_by_keys(df: DataFrame, keys: DataFrame, key: str, how: str, key_count
     if key_count is not None and key_count <= BROADCAST_KEYS_LIMIT:
         return df.join(F.broadcast(keys.select(key)), on=key, how=how)
     return join_apart_from_nulls(df, keys.select(key), key, how)
+
+
+def flag_keys(df: DataFrame, keys: DataFrame, key: str, flag: str, key_count: int | None = None) -> DataFrame:
+    """``df`` with a never-NULL boolean ``flag``: whether its ``key`` is among ``keys`` (distinct, non-NULL).
+
+    A counted key set of at most ``BROADCAST_KEYS_LIMIT`` is broadcast, so the
+    rows of ``df`` are flagged where they lie; otherwise both sides are
+    shuffled by key, NULL keys routed around the shuffle.
+    """
+    marked = keys.select(key).withColumn("_flag", F.lit(True))
+    if key_count is not None and key_count <= BROADCAST_KEYS_LIMIT:
+        joined = df.join(F.broadcast(marked), on=key, how="left")
+    else:
+        joined = join_apart_from_nulls(df, marked, key, "left")
+    return joined.withColumn(flag, F.coalesce(F.col("_flag"), F.lit(False))).drop("_flag")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmetrics.functions.flags import VALID_STATES
-from cardmetrics.operators.common import join_apart_from_nulls
+from cardmetrics.operators.common import flag_keys
 
 
 def key_counts(df: DataFrame, key: str = "external_ref", name: str = "n") -> DataFrame:
@@ -84,14 +84,25 @@ def check_accepted_range(summary: DataFrame, country: DataFrame, low: float = 0,
 VALIDATION_REASONS = ("null_key", "repeated_key", "null_timestamp", "bad_state", "null_amount_usd")
 
 
-def validate_staged_acceptance(staged: DataFrame) -> DataFrame:
-    """Staged acceptance rows with ``reasons``, the declared rules each row breaks (empty when clean)."""
-    repeated = (key_counts(staged.where(F.col("external_ref").isNotNull()).select("external_ref"))
-                .where(F.col("n") > 1).select("external_ref", F.lit(True).alias("_repeated")))
-    flagged = join_apart_from_nulls(staged, repeated, "external_ref", "left")
+def repeated_keys(staged: DataFrame) -> DataFrame:
+    """Distinct non-NULL keys carried by more than one row."""
+    return (key_counts(staged.where(F.col("external_ref").isNotNull()).select("external_ref"))
+            .where(F.col("n") > 1).select("external_ref"))
+
+
+def validate_staged_acceptance(staged: DataFrame, repeated: DataFrame | None = None,
+                               repeated_count: int | None = None) -> DataFrame:
+    """Staged acceptance rows with ``reasons``, the declared rules each row breaks (empty when clean).
+
+    ``repeated`` (keys on more than one row) may be passed in materialized, with
+    its size, so that a small set is broadcast instead of shuffling every row.
+    """
+    if repeated is None:
+        repeated = repeated_keys(staged)
+    flagged = flag_keys(staged, repeated, "external_ref", "_repeated", repeated_count)
     checks = {
         "null_key": F.col("external_ref").isNull(),
-        "repeated_key": F.coalesce(F.col("_repeated"), F.lit(False)),
+        "repeated_key": F.col("_repeated"),
         "null_timestamp": F.col("transaction_timestamp").isNull(),
         "bad_state": F.col("state").isNotNull() & ~F.col("state").isin(list(VALID_STATES)),
         "null_amount_usd": F.col("amount_usd").isNull(),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmetrics.functions import rates as R
 from cardmetrics.functions.flags import exact_flag
-from cardmetrics.operators.common import join_apart_from_nulls, keep_rows
+from cardmetrics.operators.common import flag_keys, keep_rows
 from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS
 
 
@@ -60,15 +60,27 @@ def profile(df: DataFrame, columns=None) -> DataFrame:
     )
 
 
-def dedupe_acceptance_report(raw: DataFrame) -> DataFrame:
-    """Distinct acceptance rows with their number of copies, flagging keys that keep conflicting versions."""
+def dedupe_acceptance_report(raw: DataFrame, conflicting_keys: DataFrame | None = None,
+                             conflicting_count: int | None = None) -> DataFrame:
+    """Distinct acceptance rows with their number of copies, flagging keys that keep conflicting versions.
+
+    The conflicting keys come from the distinct rows themselves, so by default
+    the distinct rows are joined back with them by key in the same plan;
+    callers holding a materialized key set can pass it with its size to have a
+    small set broadcast instead.
+    """
     cols = list(ACCEPTANCE_COLUMNS)
     distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    versions = (distinct_rows.where(F.col("external_ref").isNotNull()).groupBy("external_ref")
-                .agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1)
-                .select("external_ref", F.lit(True).alias("_conflicting")))
-    flagged = join_apart_from_nulls(distinct_rows, versions, "external_ref", "left")
-    return flagged.select(*cols, "copies", F.coalesce(F.col("_conflicting"), F.lit(False)).alias("conflicting"))
+    if conflicting_keys is None:
+        conflicting_keys = conflicted_keys(distinct_rows)
+    flagged = flag_keys(distinct_rows, conflicting_keys, "external_ref", "conflicting", conflicting_count)
+    return flagged.select(*cols, "copies", "conflicting")
+
+
+def conflicted_keys(distinct_rows: DataFrame) -> DataFrame:
+    """Non-NULL keys that carry more than one distinct version of a row."""
+    return (distinct_rows.where(F.col("external_ref").isNotNull()).groupBy("external_ref")
+            .agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1).select("external_ref"))
 
 
 def invalid_rates(raw: DataFrame) -> DataFrame:

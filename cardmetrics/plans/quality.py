@@ -128,7 +128,9 @@ def validate_acceptance_report(spark: SparkSession, data_dir: str, target: str |
     are split from it, so the two tables always partition the same input.
     """
     target = target or storage.workspace(spark, "validate_acceptance_report", data_dir)
-    flagged = storage.materialize(quality.validate_staged_acceptance(Reports(spark, data_dir).staged_acceptance),
+    staged = Reports(spark, data_dir).staged_acceptance
+    repeated = storage.materialize(quality.repeated_keys(staged), f"{target}/_repeated_keys")
+    flagged = storage.materialize(quality.validate_staged_acceptance(staged, repeated, repeated.count()),
                                   f"{target}/_flagged")
     storage.publish(flagged.where(F.size("reasons") == 0).drop("reasons"), f"{target}/clean")
     storage.publish(flagged.where(F.size("reasons") > 0), f"{target}/quarantine")
