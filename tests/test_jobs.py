@@ -155,3 +155,18 @@ def test_full_build_replaces_dates_left_by_an_earlier_build(spark, tiny):
     expected = Reports(spark, tiny, acceptance=fewer, chargebacks=r.chargeback_raw).daily.count()
     assert dates == expected
     shutil.rmtree(target)
+
+
+def test_key_filters_agree_on_broadcast_and_shuffle_paths(spark):
+    from cardmetrics.operators.common import filter_by_keys, flag_keys
+    # Made-up rows with NULL keys, repeats and keys absent from the key set.
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5), (None, 6)], "k string, v int")
+    keys = spark.createDataFrame([("a",), ("c",), ("z",)], "k string")
+    for how in ("left_semi", "left_anti"):
+        small = sorted(map(str, filter_by_keys(rows, keys, "k", how, key_count=3).collect()))
+        large = sorted(map(str, filter_by_keys(rows, keys, "k", how, key_count=None).collect()))
+        assert small == large
+    flagged_small = sorted(map(str, flag_keys(rows, keys, "k", "hit", key_count=3).collect()))
+    flagged_large = sorted(map(str, flag_keys(rows, keys, "k", "hit").collect()))
+    assert flagged_small == flagged_large
+    assert sorted(r.v for r in flag_keys(rows, keys, "k", "hit").collect() if r.hit) == [1, 2, 5]
