@@ -26,99 +26,123 @@ def missing_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries_by_revenue(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` country and currency pairs with the highest net revenue, with their rates."""
     return Q.top_countries_by_revenue(Reports(spark, data_dir).country, n)
 
 
 def recent_daily_trend(spark: SparkSession, data_dir: str, days: int = 30, as_of="2019-06-30") -> DataFrame:
+    """Daily volume, net revenue and acceptance rate from ``as_of - days`` on, newest first."""
     return Q.recent_daily_trend(Reports(spark, data_dir).daily, days, as_of)
 
 
 def top_chargeback_countries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Among pairs with a chargeback, the ``n`` with the highest chargeback rate."""
     return Q.top_chargeback_countries(Reports(spark, data_dir).country, n)
 
 
 def summary_between(spark: SparkSession, data_dir: str, start="2019-01-01", end="2019-01-31") -> DataFrame:
+    """Summary mart rows with a transaction date between ``start`` and ``end`` inclusive."""
     return Q.summary_between(Reports(spark, data_dir).summary, start, end)
 
 
 def currency_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency: countries using it, volumes, net revenue and mean pair rates."""
     return Q.currency_performance(Reports(spark, data_dir).country)
 
 
 def weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly totals with the unweighted mean of the days' acceptance rates, newest week first."""
     return Q.weekly_metrics(Reports(spark, data_dir).daily)
 
 
 def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals with the unweighted mean of the days' acceptance rates, newest month first."""
     return Q.monthly_metrics(Reports(spark, data_dir).daily)
 
 
 def accepted_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` most recent accepted transactions, largest first within a day, labelled Yes/No."""
     return Q.accepted_transactions(Reports(spark, data_dir).transactions, n)
 
 
 def cvv_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptance with and without a card security code, per country."""
     return Q.cvv_impact(Reports(spark, data_dir).weighted)
 
 
 def acceptance_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date range, number of days, and mean, lowest and highest daily acceptance rate."""
     return Q.acceptance_rate_summary(Reports(spark, data_dir).daily)
 
 
 def day_of_week_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptance and decline rates per day of the week (0 = Sunday), pooled over all rows."""
     return Q.day_of_week_acceptance(Reports(spark, data_dir).weighted)
 
 
 def rolling_acceptance_rate(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
+    """Trailing ``window_days`` totals and acceptance rate (ratio of sums) for each day."""
     return Q.rolling_acceptance_rate(Reports(spark, data_dir).daily, window_days)
 
 
 def mart_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the daily mart beside the summary mart rolled up by date, with a match flag."""
     r = Reports(spark, data_dir)
     return Q.mart_rollup_consistency(r.daily, r.summary)
 
 
 def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, net revenue and acceptance rate per pair, per country and in total, in one result."""
     return Q.metrics_rollup(Reports(spark, data_dir).weighted)
 
 
 def top_transactions_per_country(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` largest accepted USD amounts in each country, ranked."""
     return Q.top_transactions_per_country(Reports(spark, data_dir).transactions, n)
 
 
 def currency_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each charged currency within each country's transactions."""
     return Q.currency_mix_by_country(Reports(spark, data_dir).staged_acceptance)
 
 
 def missing_chargeback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions lacking chargeback data per country and state."""
     return Q.missing_chargeback_summary(Reports(spark, data_dir).weighted)
 
 
 def daily_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and extracted currency, how many rows carry the rate and its spread."""
     return Q.daily_rate_stats(Reports(spark, data_dir).staged_acceptance)
 
 
 def monthly_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume, net revenue and pooled rates per country and currency."""
     return Q.monthly_country_metrics(Reports(spark, data_dir).weighted)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of accepted USD amounts per pair."""
     return Q.approx_amount_quantiles(Reports(spark, data_dir).transactions)
 
 
 def approx_daily_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, exact rows and an estimate of distinct transaction keys."""
     return Q.approx_daily_distinct_keys(Reports(spark, data_dir).staged_acceptance)
 
 
 def chargebacks_on_unaccepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction rows charged back although not accepted."""
     return Q.chargebacks_on_unaccepted(Reports(spark, data_dir).weighted)
 
 
 def net_exceeds_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction rows whose net revenue exceeds gross revenue."""
     return Q.net_exceeds_gross(Reports(spark, data_dir).transactions)
 
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transactions without any chargeback record, never multiplied."""
     return Reports(spark, data_dir).unmatched.select(
         "external_ref", "transaction_date", "country", "currency", "state", "amount_usd")
 
