@@ -11,7 +11,7 @@ from cardmetrics.streaming import streams as S
 # Version of the streams' state and sink layout. It is part of every stream's folder, so a
 # change to a stream's stateful logic starts from fresh progress instead of resuming
 # from state written by an incompatible earlier version.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def _target(spark: SparkSession, job: str, data_dir: str) -> str:

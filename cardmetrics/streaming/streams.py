@@ -37,24 +37,27 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def ingest_acceptance_deliveries(stream: DataFrame, target: str) -> None:
-    """Validate each delivery row; append good rows to ``target/ingested`` and bad ones with a reason to ``target/quarantine``.
+    """Validate each delivery row; good rows go to ``target/ingested``, bad ones with a reason to ``target/quarantine``.
 
-    Two file-sink queries over the same source, each with its own checkpoint:
-    a file sink records every committed batch, so a restart neither loses nor
-    repeats rows.
+    One query reads the source once. Each micro-batch is validated once and
+    both outputs are written into that batch's own partition (``batch_id``),
+    replacing it, so a batch replayed after a stop rewrites the same rows
+    instead of adding them again, and the two tables always advance together.
     """
     checked = with_problem(stream, "acceptance")
-    good = keep_rows(checked, F.col("problem").isNull()).drop("problem")
-    bad = keep_rows(checked, F.col("problem").isNotNull())
-    queries = [
-        frame.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{target}/_checkpoints/{name}")
-        .trigger(availableNow=True).queryName(f"ingest_{name}_{abs(hash(target))}")
-        .start(f"{target}/{name}")
-        for name, frame in (("ingested", good), ("quarantine", bad))
-    ]
-    for q in queries:
-        run_until_caught_up(q)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        good = keep_rows(tagged, F.col("problem").isNull()).drop("problem")
+        bad = keep_rows(tagged, F.col("problem").isNotNull())
+        storage.publish(good, f"{target}/ingested", ["batch_id"], only_present_partitions=True)
+        storage.publish(bad, f"{target}/quarantine", ["batch_id"], only_present_partitions=True)
+        tagged.unpersist()
+
+    q = (checked.writeStream.option("checkpointLocation", f"{target}/_checkpoints/ingest")
+         .foreachBatch(write).trigger(availableNow=True)
+         .queryName(f"ingest_{abs(hash(target))}").start())
+    run_until_caught_up(q)
 
 
 def _overwrite_each_batch(path: str):

@@ -69,6 +69,7 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, sf001):
     streams.S.ingest_acceptance_deliveries(streams.S.read_stream(spark, source + "/*", reports.ACCEPTANCE_UPDATES_SCHEMA),
                                            target)
     ingested = spark.read.parquet(f"{target}/ingested").select(*reports.ACCEPTANCE_UPDATES_SCHEMA.fieldNames())
+    assert spark.read.parquet(f"{target}/ingested").select("batch_id").distinct().count() == 2
     quarantined = spark.read.parquet(f"{target}/quarantine")
     full = streams.stream_ingest_acceptance_updates(spark, sf001)
     assert ingested.count() + quarantined.count() == updates.count()
