@@ -93,3 +93,10 @@ def test_reports_from_catalog_views(spark, tiny):
     from_views = Reports.from_tables(spark).daily
     direct = job_models.daily_metrics(spark, tiny)
     assert sorted(map(str, from_views.collect())) == sorted(map(str, direct.collect()))
+
+
+def test_marts_weight_chargeback_repeats_instead_of_generating_rows(spark, tiny):
+    for job in (models.daily_metrics, models.country_metrics, models.payment_summary):
+        plan = plan_text(job(spark, tiny))
+        assert "Generate" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
