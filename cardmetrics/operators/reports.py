@@ -289,7 +289,8 @@ def daily_rate_stats(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_with_rate"),
         F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"),
-        F.avg("rate").cast("double").alias("avg_rate"),
+        # Exact decimal sum divided in double precision; a decimal average would round to 7 places.
+        (F.sum("rate").cast("double") / F.count("rate")).alias("avg_rate"),
     )
 
 
