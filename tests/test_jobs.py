@@ -171,3 +171,29 @@ def test_key_filters_agree_on_broadcast_and_shuffle_paths(spark):
     flagged_large = sorted(map(str, flag_keys(rows, keys, "k", "hit").collect()))
     assert flagged_small == flagged_large
     assert sorted(r.v for r in flag_keys(rows, keys, "k", "hit").collect() if r.hit) == [1, 2, 5]
+
+
+def test_refresh_rewrites_only_affected_date_partitions(spark, tiny):
+    from cardmetrics.operators import marts, publishing
+    from cardmetrics.plans.inputs import Reports
+    target = tempfile.mkdtemp(prefix="refresh-")
+    r = Reports(spark, tiny)
+    stored = r.partials.cache()
+    publishing.publish_marts(stored, target)
+
+    def files(name):
+        root = os.path.join(target, name)
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("transaction_date=")}
+
+    before = {name: files(name) for name in publishing.DATED_MARTS}
+    dates = spark.createDataFrame([("2019-01-05",), ("2019-03-10",)], "d string").selectExpr(
+        "cast(d as date) as transaction_date")
+    recomputed = marts.summary_partials(r.weighted).join(dates, "transaction_date", "left_semi")
+    publishing.refresh_dated_marts(spark, stored, recomputed, dates, target)
+    for name in publishing.DATED_MARTS:
+        after = files(name)
+        assert set(after) == set(before[name])
+        changed = {d for d in after if after[d] != before[name][d]}
+        assert changed == {"transaction_date=2019-01-05", "transaction_date=2019-03-10"}
+    stored.unpersist()
+    shutil.rmtree(target)
