@@ -100,3 +100,13 @@ def test_marts_weight_chargeback_repeats_instead_of_generating_rows(spark, tiny)
         plan = plan_text(job(spark, tiny))
         assert "Generate" not in plan
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_marts_from_csv_exports_equal_marts_from_parquet(spark, tiny):
+    from cardmetrics.plans.inputs import Reports
+    from tests.frames import assert_same, to_pandas
+    exports = tempfile.mkdtemp(prefix="exports-")
+    for name in ("acceptance_report", "chargeback_report"):
+        reports.write_csv_report(reports.read_report(spark, tiny, name), f"{exports}/{name}.csv")
+    from_csv = Reports.from_csv(spark, f"{exports}/acceptance_report.csv", f"{exports}/chargeback_report.csv")
+    assert_same(to_pandas(from_csv.country), to_pandas(Reports(spark, tiny).country))
