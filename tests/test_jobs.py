@@ -14,9 +14,11 @@ from cardmetrics.sources import reports
 from tests.frames import assert_same, duck, to_pandas
 
 
-def test_approx_quantiles_within_rank_error(spark, sf001):
-    got = {(r.country, r.currency): r for r in analyst.approx_amount_quantiles(spark, sf001).collect()}
-    tx = models.payment_transactions(spark, sf001).where(F.col("is_accepted") & F.col("amount_usd").isNotNull())
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_quantiles_within_rank_error(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = {(r.country, r.currency): r for r in analyst.approx_amount_quantiles(spark, data_dir).collect()}
+    tx = models.payment_transactions(spark, data_dir).where(F.col("is_accepted") & F.col("amount_usd").isNotNull())
     groups = {}
     for r in tx.select("country", "currency", "amount_usd").collect():
         groups.setdefault((r.country, r.currency), []).append(r.amount_usd)
@@ -33,12 +35,14 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             assert min(abs(p - target) for p in positions) <= max(1, 0.01 * n), (key, name)
 
 
-def test_approx_distinct_keys_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_distinct_keys_within_five_percent(spark, request, which):
+    data_dir = request.getfixturevalue(which)
     exact = duck("""SELECT CAST(TRY_CAST(regexp_replace(date_time, '(Z|[+-][0-9]{2}:?[0-9]{2})$', '') AS TIMESTAMP)
                     AS DATE) AS d, count(*) AS n, count(DISTINCT external_ref) AS k
-                    FROM acceptance_report GROUP BY 1 HAVING d IS NOT NULL""", sf001)
+                    FROM acceptance_report GROUP BY 1 HAVING d IS NOT NULL""", data_dir)
     want = {r.d.date(): (r.n, r.k) for r in exact.itertuples()}
-    got = analyst.approx_daily_distinct_keys(spark, sf001).collect()
+    got = analyst.approx_daily_distinct_keys(spark, data_dir).collect()
     assert len(got) == len(want)
     for r in got:
         n, k = want[r.transaction_date]
