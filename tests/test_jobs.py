@@ -125,10 +125,11 @@ def test_repeat_rows_crosses_chunks(spark):
     assert counts == {1: (5000, 1, 5000, 5000), 2: (1, 1, 1, 1), 3: (4096, 1, 4096, 4096)}
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("job,score", [(learning.decline_propensity_model, "acceptance_probability"),
                                        (learning.chargeback_risk_model, "chargeback_risk")])
-def test_models_score_every_row_and_beat_chance_on_held_out_rows(spark, sf001, job, score):
-    scored = job(spark, sf001)
+def test_models_score_every_row_and_beat_chance_on_held_out_rows(spark, request, which, job, score):
+    scored = job(spark, request.getfixturevalue(which))
     stats = scored.agg(F.min(score).alias("lo"), F.max(score).alias("hi"), F.first("holdout_auc").alias("auc"),
                        F.count_if(F.col("split") == "test").alias("test")).first()
     assert 0.0 <= stats.lo <= stats.hi <= 1.0
