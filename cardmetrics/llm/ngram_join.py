@@ -14,10 +14,9 @@ Of its signatures each set may ignore as many as it has beyond H + 1, and
 ignores those that most sets have. Passages that many documents share thus drop
 out without loss. Sets that still meet are compared in full.
 
-Within a group of sets that share a signature, not all pairs are compared: the
-first set is compared with all others, and what it links to needs no further
-comparison among itself. Groups that still hold unconnected sets go on with the
-next sets, twice as many each time.
+Sets that share a signature are not all compared with each other: what a set
+links to needs no further comparison among itself. Only where sets stay
+unconnected are more of them compared with the rest, four times as many each time.
 
 Shingles are told apart by 64-bit hashes and sets by 128-bit hashes.
 """
@@ -223,14 +222,14 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meetings(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``signature`` and ``set_id`` of the sets that meet others there."""
+    """``signature``, ``set_id`` and ``n_shingles`` of the sets that meet others there."""
     shared = (_signatures(docs, percent).repartition("signature").sortWithinPartitions("signature", "owner", "spare")
               .mapInArrow(_shared, "signature long, owner long, spare long, owners long"))
     by_use = Window.partitionBy("owner", "spare").orderBy(F.desc("owners"), "signature")
     kept = (shared.withColumn("use", F.row_number().over(by_use)).where("use > shiftright(spare, 1)")
             .select("signature", "owner").distinct())
-    owners = members.where("set_id is not null").select("set_id", "owner").distinct()
-    return stored(kept.join(owners, "owner").select("signature", "set_id"), "ngram_join")
+    owners = members.where("set_id is not null").select("set_id", "owner", "n_shingles").distinct()
+    return stored(kept.join(owners, "owner").select("signature", "set_id", "n_shingles"), "ngram_join")
 
 
 def _contents(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -259,9 +258,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common))
 
 
+def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``labels`` after joining the components ``from`` and ``to`` of all ``pairs`` that are similar."""
+    links = stored(_similar(pairs, sets, percent).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct(), "ngram_join")
+    if links.isEmpty():
+        return labels
+    joined = connected_components(links, "ngram_join").select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return stored(labels.join(joined, "component", "left")
+                  .select("set_id", F.coalesce("into", "component").alias("component")), "ngram_join")
+
+
 def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``component`` of all ``sets``, joined by links between sets that meet."""
+    """``set_id`` and ``component`` of all ``sets``, joined by links between sets that meet.
+
+    First every set is compared with the smallest one that it can reach over a
+    signature, which joins most groups. Signatures whose sets are then still
+    apart are settled by comparing their first sets with all others, those of
+    small components first.
+    """
     labels = sets.select("set_id", F.col("set_id").alias("component"))
+    first = meetings.groupBy("signature").agg(F.min("set_id").alias("a"))
+    nearest = meetings.join(first, "signature").groupBy(F.col("set_id").alias("b")).agg(F.min("a").alias("a")).where("a != b")
+    labels = _merge(labels, nearest.withColumns({"from": F.col("a"), "to": F.col("b")}), sets, percent)
     compared = 1
     same = Window.partitionBy("signature")
     while True:
@@ -270,20 +288,17 @@ def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             meetings.join(labels.join(sizes, "component"), "set_id")
             .withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same),
                           "place": F.row_number().over(same.orderBy("size", "set_id"))})
-            .where("low < high").select("signature", "set_id", "component", "place"), "ngram_join")
+            .where("low < high").select("signature", "set_id", "n_shingles", "component", "place"), "ngram_join")
         if meetings.isEmpty():
             return labels
         first = meetings.where(F.col("place") <= compared).select(
-            "signature", F.col("set_id").alias("first_id"), F.col("component").alias("first_component"), F.col("place").alias("before"))
-        pairs = (meetings.join(first, "signature").where("place > before and component != first_component")
-                 .select(F.col("first_id").alias("a"), F.col("set_id").alias("b"),
-                         F.col("first_component").alias("from"), F.col("component").alias("to")).distinct())
-        links = stored(_similar(pairs, sets, percent).select(F.col("from").alias("a"), F.col("to").alias("b")), "ngram_join")
-        if not links.isEmpty():
-            joined = connected_components(links, "ngram_join").select(F.col("node").alias("component"), F.col("component").alias("into"))
-            labels = stored(labels.join(joined, "component", "left")
-                            .select("set_id", F.coalesce("into", "component").alias("component")), "ngram_join")
-        meetings = meetings.where(F.col("place") > compared).select("signature", "set_id")
+            "signature", F.col("set_id").alias("a"), F.col("n_shingles").alias("of_first"), F.col("component").alias("from"),
+            F.col("place").alias("before"))
+        alike = 100 * F.least("n_shingles", "of_first") >= percent * F.greatest("n_shingles", "of_first")
+        pairs = (meetings.join(first, "signature").where(alike & F.expr("place > before and component != from"))
+                 .select("a", F.col("set_id").alias("b"), "from", F.col("component").alias("to")).distinct())
+        labels = _merge(labels, pairs, sets, percent)
+        meetings = meetings.where(F.col("place") > compared).select("signature", "set_id", "n_shingles")
         compared *= 4
 
 
