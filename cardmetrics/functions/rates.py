@@ -34,6 +34,18 @@ def parse_rates(rates_text: Column) -> Column:
     return F.when(rates_text.rlike(_OBJECT_START) & rates_text.rlike(_OBJECT_END), parsed)
 
 
+def parse_one_object(rates_text: Column) -> Column:
+    """Like :func:`parse_rates`, but NULL unless the text is exactly one JSON object.
+
+    As the only element of an array the text must be one JSON value, and as a
+    member of an object it must be complete in itself; each test rejects texts
+    that the other lets pass.
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), rates_text, F.lit("]"))) == 1
+    member = F.from_json(F.concat(F.lit('{"r":'), rates_text, F.lit("}")), "map<string,map<string,string>>", _JSON_OPTIONS)
+    return F.when(one_value, F.try_element_at(member, F.lit("r")))
+
+
 def rate_value(rates_map: Column, key: Column | str) -> Column:
     """The rate under ``key`` rounded half away from zero to three places; NULL if absent or not numeric."""
     key_col = F.lit(key) if isinstance(key, str) else key
@@ -80,6 +92,6 @@ def is_numeric_text(value: Column) -> Column:
 
 def rates_is_object_of_numbers(rates_text: Column) -> Column:
     """Never NULL: rates is a JSON object whose values are numbers, quoted numbers or nulls."""
-    parsed = parse_rates(rates_text)
+    parsed = parse_one_object(rates_text)
     values_ok = F.forall(F.map_values(parsed), lambda v: v.isNull() | is_numeric_text(v))
     return F.coalesce(parsed.isNotNull() & values_ok, F.lit(False))

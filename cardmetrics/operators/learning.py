@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmetrics.sources import storage
@@ -42,47 +42,47 @@ def features(df: DataFrame) -> DataFrame:
     })
 
 
-def _pipeline(label: str, reg: float) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"{c}_key", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=30, regParam=reg,
-                               elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+def _pipeline(reg: float) -> Pipeline:
+    keys, indexes, vectors = ([f"{c}_{part}" for c in CATEGORICAL] for part in ("key", "idx", "vec"))
+    return Pipeline(stages=[
+        StringIndexer(inputCols=keys, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
+        VectorAssembler(inputCols=vectors + list(NUMERIC), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=reg,
+                           elasticNetParam=0.0, standardization=True)])
 
 
-def fit_and_score(rows: DataFrame, label: str, score_name: str, reg: float = 0.01,
+def fit_and_score(rows: DataFrame, label: Column, keep: tuple[str, ...], score_name: str, reg: float = 0.01,
                   workdir: str | None = None) -> tuple[DataFrame, float]:
-    """Fit on the training split, score every row, and return the scores with the held-out ROC AUC.
+    """Fit on the labelled training rows, score every row, and return the scores with the held-out ROC AUC.
 
-    With ``workdir`` (a shared folder) the prepared rows are written there once,
-    so indexing, the optimizer's passes, evaluation and scoring all read that
-    table instead of recomputing staging and joins from the raw reports.
+    ``label`` is NULL where the outcome is not known. The result has the columns
+    ``keep``, the split and the score. With ``workdir`` (a shared folder) the
+    prepared columns are written there once, so indexing, the optimizer's
+    passes, evaluation and scoring read that table instead of the raw reports.
     """
-    prepared = features(rows).withColumn(label, F.col(label).cast("double"))
+    inputs = [f"{c}_key" for c in CATEGORICAL] + list(NUMERIC)
+    prepared = features(rows).withColumn("label", label.cast("double")).select(*keep, *inputs, "split", "label")
     if workdir is not None:
         prepared = storage.materialize(prepared, f"{workdir}/prepared")
-    model = _pipeline(label, reg).fit(prepared.where(F.col("split") == "train"))
+    known = prepared.where(F.col("label").isNotNull())
+    model = _pipeline(reg).fit(known.where(F.col("split") == "train"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC").evaluate(
+        model.transform(known.where(F.col("split") == "test")))
     scored = model.transform(prepared).withColumn(score_name, vector_to_array(F.col("probability"))[1])
-    held_out = scored.where(F.col("split") == "test")
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol=label,
-                                        metricName="areaUnderROC").evaluate(held_out)
-    return scored, auc
+    return scored.select(*keep, "split", score_name), auc
+
+
+_KEPT = ("external_ref", "transaction_date", "country", "currency", "cvv_provided", "amount_usd")
 
 
 def decline_propensity(staged: DataFrame, workdir: str | None = None) -> tuple[DataFrame, float]:
-    """Probability that an attempt is accepted, learned from attempts whose state is ACCEPTED or DECLINED."""
-    decided = staged.where(F.col("state").isin("ACCEPTED", "DECLINED")).withColumn(
-        "accepted", F.col("state") == F.lit("ACCEPTED"))
-    scored, auc = fit_and_score(decided, "accepted", "acceptance_probability", workdir=workdir)
-    return scored.select("external_ref", "transaction_date", "country", "currency", "cvv_provided", "amount_usd",
-                         "state", "split", "acceptance_probability"), auc
+    """Probability that an attempt is accepted, for every attempt, learned from those that were ACCEPTED or DECLINED."""
+    accepted = F.when(F.col("state").isin("ACCEPTED", "DECLINED"), F.col("state") == F.lit("ACCEPTED"))
+    return fit_and_score(staged, accepted, (*_KEPT, "state"), "acceptance_probability", workdir=workdir)
 
 
 def chargeback_risk(transactions: DataFrame, workdir: str | None = None) -> tuple[DataFrame, float]:
-    """Chance that an accepted payment is charged back, learned from accepted rows with chargeback data."""
-    accepted = transactions.where(F.col("is_accepted") & ~F.col("is_missing_chargeback_data"))
-    scored, auc = fit_and_score(accepted, "is_chargeback", "chargeback_risk", workdir=workdir)
-    return scored.select("external_ref", "transaction_date", "country", "currency", "cvv_provided", "amount_usd",
-                         "is_chargeback", "split", "chargeback_risk"), auc
+    """Chance that a payment is charged back, for every accepted one, learned from those with chargeback data."""
+    known = F.when(~F.col("is_missing_chargeback_data"), F.col("is_chargeback"))
+    return fit_and_score(transactions.where(F.col("is_accepted")), known, (*_KEPT, "is_chargeback"), "chargeback_risk", workdir=workdir)

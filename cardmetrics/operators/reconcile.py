@@ -50,7 +50,7 @@ def profile(df: DataFrame, columns=None) -> DataFrame:
     pairs = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], columns, "column_name", "value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").cast("bigint").alias("distinct_count"),
@@ -58,6 +58,9 @@ def profile(df: DataFrame, columns=None) -> DataFrame:
         F.max("value").alias("max_value"),
         F.max(F.length("value")).cast("bigint").alias("max_length"),
     )
+    # An empty table has no pairs, but still one row per column.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").fillna(0, ["rows", "null_count", "distinct_count"])
 
 
 def dedupe_acceptance_report(raw: DataFrame, conflicting_keys: DataFrame | None = None,
@@ -94,7 +97,7 @@ def invalid_rates(raw: DataFrame) -> DataFrame:
               .when(currency.isin(list(R.CONVERTED_CURRENCIES)), currency)
               .otherwise(F.lit("USD")))
     rows = raw.where(~F.coalesce(currency == F.lit("USD"), F.lit(False))).select(
-        "external_ref", "currency", "rates", R.parse_rates(F.col("rates")).alias("_map"), needed.alias("_key"))
+        "external_ref", "currency", "rates", R.parse_one_object(F.col("rates")).alias("_map"), needed.alias("_key"))
     value = F.try_element_at(F.col("_map"), F.col("_key"))
     problem = (F.when(F.col("rates").isNull(), F.lit("null_rates"))
                .when(F.col("_map").isNull(), F.lit("malformed"))

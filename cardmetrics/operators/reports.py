@@ -387,3 +387,16 @@ def chargeback_latency(staged: DataFrame, good_notices: DataFrame) -> DataFrame:
         F.min(days).cast("int").alias("min_days_to_notice"),
         F.max(days).cast("int").alias("max_days_to_notice"),
     )
+
+
+def chargeback_exposure_by_week(staged: DataFrame, notices: DataFrame) -> DataFrame:
+    """Accepted amounts later charged back, by the week of each transaction's first TRUE notice.
+
+    Notices are reduced to one row per key before the join, so every repeated
+    transaction counts once. Weeks start on Monday.
+    """
+    first = (notices.where((F.col("chargeback") == "TRUE") & F.col("external_ref").isNotNull())
+             .groupBy("external_ref").agg(F.min("received_at").alias("noticed_at")))
+    week = F.trunc(F.col("noticed_at").cast("date"), "week").alias("week_start")
+    return (staged.where(F.col("state") == "ACCEPTED").select("external_ref", "amount_usd").join(first, "external_ref")
+            .groupBy(week).agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount_usd").alias("at_risk_usd")))

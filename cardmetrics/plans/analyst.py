@@ -162,3 +162,9 @@ def chargeback_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Reports(spark, data_dir)
     notices = with_problem(r.updates("chargeback_updates"), "chargeback").where(F.col("problem").isNull())
     return Q.chargeback_latency(r.staged_acceptance, notices)
+
+
+def chargeback_exposure_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue at risk per week: accepted payments charged back later, by the week of the first notice."""
+    r = Reports(spark, data_dir)
+    return Q.chargeback_exposure_by_week(r.staged_acceptance, r.updates("chargeback_updates"))

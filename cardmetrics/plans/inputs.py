@@ -36,8 +36,7 @@ class Reports:
     @classmethod
     def from_csv(cls, spark: SparkSession, acceptance_path: str, chargeback_path: str) -> "Reports":
         """Reports read from the processor's headed CSV exports (header checked, all columns as text)."""
-        return cls(spark, "", acceptance=reports.spread_small_input(
-                       reports.read_csv_report(spark, acceptance_path, reports.ACCEPTANCE_SCHEMA)),
+        return cls(spark, "", acceptance=reports.read_csv_report(spark, acceptance_path, reports.ACCEPTANCE_SCHEMA),
                    chargebacks=reports.read_csv_report(spark, chargeback_path, reports.CHARGEBACK_SCHEMA))
 
     @cached_property

@@ -11,7 +11,7 @@ from cardmetrics.sources import storage
 
 
 def decline_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every decided attempt with its learned acceptance probability and the model's held-out ROC AUC."""
+    """Every attempt with its learned acceptance probability and the model's held-out ROC AUC."""
     workdir = storage.workspace(spark, "decline_propensity_model", data_dir)
     scored, auc = learning.decline_propensity(Reports(spark, data_dir).staged_acceptance, workdir)
     return scored.withColumn("holdout_auc", F.lit(auc))

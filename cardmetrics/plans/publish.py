@@ -50,8 +50,10 @@ def build_models(spark: SparkSession, acceptance: DataFrame, chargebacks: DataFr
     """Stage, join and publish the three marts under ``target``; one row per model with its row count.
 
     Staging and the transaction view are registered as temporary views
-    (``stage_acceptance``, ``stage_chargebacks``, ``payment_transactions``) so
-    they can be queried with SQL; they are recomputed on read. The marts are
+    (``stage_acceptance``, ``stage_chargebacks``, ``payment_transactions``, also
+    named ``int_payment_transactions``) so they can be queried with SQL; they are
+    recomputed on read. The stored marts are named ``mart_daily_metrics``,
+    ``mart_country_metrics`` and ``mart_payment_summary``. The marts are
     built from one (date, country, currency) pre-aggregation that is
     checkpointed, so the big join runs once for all three.
     """
@@ -63,6 +65,9 @@ def build_models(spark: SparkSession, acceptance: DataFrame, chargebacks: DataFr
                                    f"{target}/_partials")
     schemas = publishing.publish_marts(partials, target)
     stored = publishing.read_marts(spark, target, schemas)
+    for name, mart in stored.items():
+        mart.createOrReplaceTempView(f"mart_{name.removeprefix('mart_')}")
+    payment_transactions(staged_a, staged_c).createOrReplaceTempView("int_payment_transactions")
     counts = [
         acceptance.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("stage_acceptance").alias("model"), "rows"),
         chargebacks.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("stage_chargebacks").alias("model"), "rows"),
@@ -84,6 +89,30 @@ def build_all_models(spark: SparkSession, data_dir: str, target: str | None = No
                                f"{target}/_model_rows")
 
 
+# Per queryable name: accepted and charged-back transactions, all of them, and net revenue.
+_TRANSACTION_TOTALS = ("count(*)", "count_if(is_accepted)", "count_if(is_chargeback)", "sum(net_revenue_usd)")
+
+
+def query_marts_by_name(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build all models, then read control totals back through the names that analysts query."""
+    target = target or storage.workspace(spark, "named_marts", data_dir)
+    r = Reports(spark, data_dir)
+    build_models(spark, r.acceptance_raw, r.chargeback_raw, target)
+    out = None
+    for name in ("int_payment_transactions", "mart_daily_metrics", "mart_country_metrics", "mart_payment_summary"):
+        if name.startswith("int_"):
+            total, accepted, charged, net = _TRANSACTION_TOTALS
+        else:
+            revenue = next(c for c in spark.table(name).columns if "net_revenue" in c)
+            total, accepted, charged, net = (f"sum({c})" for c in (
+                "total_transactions", "accepted_transactions", "chargeback_transactions", revenue))
+        row = spark.sql(f"""SELECT '{name}' AS model, count(*) AS rows, coalesce({total}, 0) AS total_transactions,
+            coalesce({accepted}, 0) AS accepted_transactions, coalesce({charged}, 0) AS chargeback_transactions,
+            {net} AS net_revenue_usd FROM {name}""")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def _drop_partitions(spark: SparkSession, table: str, dates) -> None:
     """Remove the stored partitions of ``dates`` from a dated mart this run created."""
     jvm = spark.sparkContext._jvm
@@ -98,7 +127,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None =
     """Build the marts over the reports, apply both deliveries, and rewrite only the affected dates.
 
     Affected dates are the transaction dates, before or after the merge, of
-    every key the merges replaced. The daily and summary marts get those dates
+    every key whose rows the merges changed; a delivery that repeats what is
+    stored changes nothing. The daily and summary marts get those dates
     rewritten (other dates stay as stored); the country mart is rebuilt whole.
     Returns the refreshed daily mart.
     """
@@ -115,9 +145,10 @@ def incremental_refresh(spark: SparkSession, data_dir: str, target: str | None =
         write_merge(spark, base, parts, cols, f"{target}/deliveries/{name}")
     merged_acc = storage.read_table(spark, f"{target}/deliveries/acceptance_report/merged", reports.ACCEPTANCE_SCHEMA)
     merged_cb = storage.read_table(spark, f"{target}/deliveries/chargeback_report/merged", reports.CHARGEBACK_SCHEMA)
-    changed = (storage.read_table(spark, f"{target}/deliveries/acceptance_report/winners").select("external_ref")
-               .unionByName(storage.read_table(spark, f"{target}/deliveries/chargeback_report/winners")
-                            .select("external_ref")).distinct())
+    winners = {name: storage.read_table(spark, f"{target}/deliveries/{name}/winners") for name in RAW_REPORTS}
+    changed = (D.changed_keys(r.acceptance_raw, winners["acceptance_report"], reports.ACCEPTANCE_COLUMNS)
+               .unionByName(D.changed_keys(r.chargeback_raw, winners["chargeback_report"], reports.CHARGEBACK_COLUMNS))
+               .distinct())
 
     dates = storage.materialize(publishing.affected_dates(changed, r.acceptance_raw, merged_acc),
                                 f"{target}/affected_dates")

@@ -11,11 +11,13 @@ from cardmetrics.streaming import streams as S
 # Version of the streams' state and sink layout. It is part of every stream's folder, so a
 # change to a stream's stateful logic starts from fresh progress instead of resuming
 # from state written by an incompatible earlier version.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 
-def _target(spark: SparkSession, job: str, data_dir: str) -> str:
-    return f"{storage.workspace(spark, job, data_dir)}/{STREAM_LAYOUT}"
+def _target(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
+    """The folder of a stream's progress and results, a new one after its source table was replaced."""
+    base = f"{storage.workspace(spark, job, data_dir)}/{STREAM_LAYOUT}"
+    return f"{base}/{storage.generation(spark, reports.table_path(data_dir, name), f'{base}/files')}"
 
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,14 +26,14 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_ingest_acceptance_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest acceptance deliveries as a stream: good rows appended, bad rows quarantined, restartable."""
-    target = target or _target(spark, "stream_ingest_acceptance_updates", data_dir)
+    target = target or _target(spark, "stream_ingest_acceptance_updates", data_dir, "acceptance_updates")
     S.ingest_acceptance_deliveries(_source(spark, data_dir, "acceptance_updates"), target)
     return storage.read_table(spark, f"{target}/ingested", reports.ACCEPTANCE_UPDATES_SCHEMA)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Running daily transaction, acceptance and decline counts over the streamed acceptance report."""
-    target = target or _target(spark, "stream_daily_counts", data_dir)
+    target = target or _target(spark, "stream_daily_counts", data_dir, "acceptance_report")
     S.run_complete_aggregate(S.daily_counts(_source(spark, data_dir, "acceptance_report")), target, "daily_counts")
     return storage.read_table(spark, f"{target}/daily_counts")
 
@@ -39,7 +41,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, target: str | None =
 def stream_declined_alerts(spark: SparkSession, data_dir: str, threshold: float = 25_000_000,
                            target: str | None = None) -> DataFrame:
     """Declined USD amounts per country and currency from the stream, flagged above ``threshold``."""
-    target = target or _target(spark, "stream_declined_alerts", data_dir)
+    target = target or _target(spark, "stream_declined_alerts", data_dir, "acceptance_report")
     S.run_complete_aggregate(S.declined_by_pair(_source(spark, data_dir, "acceptance_report")), target, "declined")
     table = storage.read_table(spark, f"{target}/declined")
     return table.select("country", "currency", "declined_transactions", "declined_amount_usd",
@@ -48,13 +50,13 @@ def stream_declined_alerts(spark: SparkSession, data_dir: str, threshold: float
 
 def stream_chargeback_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Latest chargeback status per transaction maintained from the stream of notices."""
-    target = target or _target(spark, "stream_chargeback_status", data_dir)
+    target = target or _target(spark, "stream_chargeback_status", data_dir, "chargeback_updates")
     S.run_status_changelog(S.latest_status_changes(_source(spark, data_dir, "chargeback_updates")), target)
     return S.current_status(storage.read_table(spark, f"{target}/changes"))
 
 
 def stream_dedupe_acceptance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One row per transaction key from the streamed acceptance report, each key emitted once."""
-    target = target or _target(spark, "stream_dedupe_acceptance", data_dir)
+    target = target or _target(spark, "stream_dedupe_acceptance", data_dir, "acceptance_report")
     S.dedupe_by_key(_source(spark, data_dir, "acceptance_report"), target)
     return storage.read_table(spark, f"{target}/deduped", reports.ACCEPTANCE_SCHEMA)

@@ -61,27 +61,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A large table is read in many splits and is returned unchanged. A small one
-    stored as a single Parquet row group would otherwise be parsed by one task
-    while the other cores idle; it is redistributed round-robin first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one report stored as Parquet under ``data_dir`` and verify its columns.
-
-    Reports carrying rates (parsed per row) are spread when small; the
-    chargeback tables are only grouped by key, which a single split handles.
-    """
-    df = check_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
-    return spread_small_input(df) if "rates" in df.columns else df
+    """Read one report stored as Parquet under ``data_dir`` and verify its columns."""
+    return check_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
 
 
 def read_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +91,9 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
     ``enforceSchema=false`` makes Spark compare the file header with the
     declared names and fail on a mismatch; ``escape='"'`` keeps JSON fields with
-    doubled quotes whole; FAILFAST rejects rows with the wrong field count.
+    doubled quotes whole; FAILFAST rejects rows with the wrong field count. Quoted
+    line breaks keep Spark from splitting a file, so a large export should come as
+    many files in one folder.
     """
     return (
         spark.read.schema(schema)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,14 +43,16 @@ def workspace(spark: SparkSession, job: str, source: str | None = None) -> str:
     return "/".join(parts)
 
 
-def publish(df: DataFrame, path: str, partition_by=None, only_present_partitions: bool = False) -> None:
+def publish(df: DataFrame, path: str, partition_by=None, only_present_partitions: bool = False,
+            one_task_each: bool = True) -> None:
     """Replace the Parquet table at ``path`` with ``df``, optionally partitioned by ``partition_by``.
 
     With ``only_present_partitions`` just the partitions present in ``df`` are
     replaced (dynamic partition overwrite) and the rest of the table stays as
-    stored; otherwise the whole table is replaced.
+    stored; otherwise the whole table is replaced. ``one_task_each=False`` lets
+    all tasks write to a partition, for one that holds most of the rows.
     """
-    if partition_by:
+    if partition_by and one_task_each:
         # Cluster rows by partition value so each partition is one file written by one task, and use
         # an explicit task count so small tables still write their partitions in parallel.
         df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
@@ -59,6 +63,25 @@ def publish(df: DataFrame, path: str, partition_by=None, only_present_partitions
     writer.save(path)
 
 
+def generation(spark: SparkSession, path: str, ledger: str) -> str:
+    """A name for the present table at ``path`` that stays while files are only added to it.
+
+    ``ledger`` is a folder that remembers the files seen before. When one of them
+    is gone or was rewritten, the table was replaced and gets a new name.
+    """
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", F.col("modificationTime").cast("string").alias("modified"), "length"))
+    now = {tuple(row) for row in files.collect()}
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
+    known = []
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        known = spark.read.parquet(ledger).collect()
+    name = known[0]["generation"] if known and {tuple(row)[1:] for row in known} <= now else uuid.uuid4().hex
+    publish(spark.createDataFrame([(name, *row) for row in sorted(now)],
+                                  "generation string, path string, modified string, length long").coalesce(1), ledger)
+    return name
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a published table; with ``schema`` the columns come back typed and in that order."""
     if schema is None:

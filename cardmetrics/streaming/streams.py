@@ -14,15 +14,19 @@ from cardmetrics.operators.staging import stage_acceptance
 from cardmetrics.sources import storage
 
 
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: str | None = None) -> DataFrame:
+    """A Parquet file stream with a declared schema.
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream with a declared schema; each micro-batch takes at most ``files_per_batch`` files.
+    A micro-batch takes all files present, or about ``bytes_per_batch`` (such as
+    ``"1t"``) of them.
 
     ``path`` may be a folder of files or a single file. A single file is given
     to the source as a glob matching only itself, because a file source treats a
     plain path as the folder to list.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if path.endswith(".parquet"):
         path = path[: -len(".parquet")] + "[.]parquet"
     return reader.parquet(path)
@@ -50,8 +54,8 @@ def ingest_acceptance_deliveries(stream: DataFrame, target: str) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         good = keep_rows(tagged, F.col("problem").isNull()).drop("problem")
         bad = keep_rows(tagged, F.col("problem").isNotNull())
-        storage.publish(good, f"{target}/ingested", ["batch_id"], only_present_partitions=True)
-        storage.publish(bad, f"{target}/quarantine", ["batch_id"], only_present_partitions=True)
+        storage.publish(good, f"{target}/ingested", ["batch_id"], only_present_partitions=True, one_task_each=False)
+        storage.publish(bad, f"{target}/quarantine", ["batch_id"], only_present_partitions=True, one_task_each=False)
         tagged.unpersist()
 
     q = (checked.writeStream.option("checkpointLocation", f"{target}/_checkpoints/ingest")
@@ -122,7 +126,7 @@ def run_status_changelog(changes: DataFrame, target: str) -> None:
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         storage.publish(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                        f"{target}/changes", ["batch_id"], only_present_partitions=True)
+                        f"{target}/changes", ["batch_id"], only_present_partitions=True, one_task_each=False)
 
     q = (changes.writeStream.outputMode("update")
          .option("checkpointLocation", f"{target}/_checkpoints/changes")

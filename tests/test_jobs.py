@@ -130,6 +130,10 @@ def test_repeat_rows_crosses_chunks(spark):
                                        (learning.chargeback_risk_model, "chargeback_risk")])
 def test_models_score_every_row_and_beat_chance_on_held_out_rows(spark, request, which, job, score):
     scored = job(spark, request.getfixturevalue(which))
+    data_dir = request.getfixturevalue(which)
+    expected = (models.payment_transactions(spark, data_dir).where("is_accepted") if score == "chargeback_risk"
+                else models.stage_acceptance(spark, data_dir))
+    assert scored.count() == expected.count()
     stats = scored.agg(F.min(score).alias("lo"), F.max(score).alias("hi"), F.first("holdout_auc").alias("auc"),
                        F.count_if(F.col("split") == "test").alias("test")).first()
     assert 0.0 <= stats.lo <= stats.hi <= 1.0
