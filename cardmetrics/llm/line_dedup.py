@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmetrics.llm.documents import WHITE_SPACE, stored
+from cardmetrics.llm.documents import stored
+from cardmetrics.llm.text_arrays import WHITE_SPACE
 
 MIN_SITES = 10
 #: Estimates within this share of the threshold are counted exactly: over six standard errors of a sketch.
@@ -22,7 +23,7 @@ MAX_REMOVED = 0.8
 
 def _hashes(text: str) -> F.Column:
     """A hash for each line without outer white space; null for lines without a word."""
-    bare = lambda line: F.regexp_replace(line, f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
+    bare = lambda line: F.btrim(line, F.lit(WHITE_SPACE.decode()))
     return F.transform(F.split(text, "\n"), lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
 
 
