@@ -8,6 +8,8 @@ count. Lines with fewer occurrences than the threshold need neither.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ MIN_SITES = 10
 DOUBT = 0.1
 #: A document of which more than this share would go is a copy of a whole document and is left to other steps.
 MAX_REMOVED = 0.8
+#: A million hashes take 8 MB in every task.
+BROADCAST_LINES = 1_000_000
 
 
 def _hashes(text: str) -> F.Column:
@@ -40,17 +44,35 @@ def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SIT
     return sites.where(~unsure).union(exact).where(F.col("sites") >= min_sites).select("line")
 
 
-def clean_documents(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def _with_shared(docs: DataFrame, shared: DataFrame, broadcast_lines: int) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with ``shared``, those of its lines that are in ``shared``, or null."""
+    own = F.array_distinct(_hashes("text"))
+    if shared.count() <= broadcast_lines:
+        known = docs.sparkSession.sparkContext.broadcast(np.sort(shared.toPandas()["line"].to_numpy(np.int64)))
+
+        def among_known(lines: pd.Series) -> pd.Series:
+            return pd.Series([x[np.isin(x, known.value)] for x in lines])
+
+        lines = F.coalesce(F.array_compact(own), F.array().cast("array<long>"))
+        found = F.pandas_udf(among_known, "array<long>")(lines)
+        return docs.select(F.struct("*").alias("row"), found.alias("shared")).withColumn(
+            "shared", F.when(F.size("shared") > 0, F.col("shared")))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    lines = docs.select(key.alias("key"), F.explode(own).alias("line"))
+    found = stored(lines.join(shared, "line").groupBy("key").agg(F.collect_set("line").alias("shared")), "line_dedup")
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(found, "key", "left")
+
+
+def clean_documents(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
+                    broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``cleaned``, its text without shared lines, and ``removed``, their number.
 
     A null text stays null. The texts of documents that hold no shared line are
-    not touched.
+    not touched. Up to ``broadcast_lines`` shared lines are sent to all tasks, so
+    that the texts stay where they are; more are joined by a shuffle.
     """
     shared = stored(shared_lines(docs, site, min_sites), "line_dedup")
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    lines = docs.select(key.alias("key"), F.explode(F.array_distinct(_hashes("text"))).alias("line"))
-    found = stored(lines.join(shared, "line").groupBy("key").agg(F.collect_set("line").alias("shared")), "line_dedup")
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).join(found, "key", "left")
+    rows = _with_shared(docs, shared, broadcast_lines)
     parts = F.arrays_zip(F.split("row.text", "\n").alias("text"), _hashes("row.text").alias("hash"))
     kept = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("shared", x["hash"]), F.lit(False)))
     rows = rows.withColumn("kept", F.when(F.col("shared").isNotNull(), kept["text"]))

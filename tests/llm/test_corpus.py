@@ -182,7 +182,9 @@ def test_cutoffs_lose_few_good_documents():
 def test_lines_of_many_sites_go(spark):
     notice = "All rights are reserved by us ."
     texts = [f"own words of page {k} go here and on\n {notice}\nlast {k}" for k in range(24)] + [notice, None, "", "one\n\ntwo"]
-    found = {x.doc_id: x for x in line_dedup.remove_boilerplate(table(spark, enumerate(texts))).collect()}
+    docs = table(spark, enumerate(texts))
+    found = {x.doc_id: x for x in line_dedup.remove_boilerplate(docs).collect()}
+    assert {x.row.doc_id: x.cleaned for x in line_dedup.clean_documents(docs, broadcast_lines=0).collect()} == {k: x.text for k, x in found.items()}
     for k, text in enumerate(texts):
         expected = text if k >= 24 else f"own words of page {k} go here and on\nlast {k}"
         assert found[k].text == expected and found[k].n_chars == (None if expected is None else len(expected))
