@@ -16,7 +16,9 @@ out without loss. Sets that still meet are compared in full.
 
 Sets that share a signature are not all compared with each other: what a set
 links to needs no further comparison among itself. Only where sets stay
-unconnected are more of them compared with the rest, four times as many each time.
+unconnected are more of them compared with the rest, more each time. Every set
+has a bitmap that holds the parity of its hashes per bit. Where two bitmaps differ
+the sets do too, so pairs with too many such bits are out before they are formed.
 
 Shingles are told apart by 64-bit hashes and sets by 128-bit hashes.
 """
@@ -39,6 +41,10 @@ from cardmetrics.llm.documents import stored
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 SMALLEST_BAND = 5
+#: Length of the parity bitmap, a power of two.
+BITMAP_BITS = 512
+#: Factor by which the number of sets compared with all others grows each time.
+MORE_COMPARED = 8
 #: Standard deviations between the expected number of non-empty segments and the least one needed.
 MARGIN = 8.0
 
@@ -119,6 +125,12 @@ def _set_id(shingles: np.ndarray) -> bytes | None:
     return np.array([shingles.sum(dtype=np.uint64), (shingles * shingles).sum(dtype=np.uint64)]).tobytes()
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each value of the hashes' low bits, whether an odd number of them has it."""
+    places = (shingles & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=BITMAP_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _owner(set_id: bytes) -> int:
     return int.from_bytes(set_id[:8], "little", signed=True)
 
@@ -233,33 +245,37 @@ def _meetings(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
 
 def _contents(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id`` and its ``shingles`` for the sets in ``wanted``, computed again from one document each."""
-    schema = pa.schema([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+    """``set_id``, ``shingles`` and ``bitmap`` of the sets in ``wanted``, computed again from one document each."""
+    schema = pa.schema([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64()))])
 
     def make(doc_id, shingles, seen):
         set_id = _set_id(shingles)
         if set_id is not None and set_id not in seen:
             seen.add(set_id)
-            yield set_id, shingles.view(np.int64)
+            yield set_id, shingles.view(np.int64), _bitmap(shingles)
 
     wanted = wanted.select("set_id").distinct()
     ids = stored(members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
                  .select("doc_id").distinct(), "ngram_join")
     texts = _texts(docs).join(ids, "doc_id", "left_semi")
-    sets = texts.mapInArrow(_per_document(make, schema), "set_id binary, shingles array<long>")
+    sets = texts.mapInArrow(_per_document(make, schema), "set_id binary, shingles array<long>, bitmap array<long>")
     return stored(sets.dropDuplicates(["set_id"]), "ngram_join")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the similarity, compared in full."""
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"of_{end}")), end)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common))
+    ends = pairs.withColumn("set_id", F.explode(F.array("a", "b")))
+    both = ends.join(sets.select("set_id", "shingles"), "set_id").groupBy(pairs.columns).agg(F.collect_list("shingles").alias("of"))
+    common, total = F.size(F.array_intersect(F.col("of")[0], F.col("of")[1])), F.size(F.col("of")[0]) + F.size(F.col("of")[1])
+    return both.where(100 * common >= percent * (total - common))
 
 
 def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``labels`` after joining the components ``from`` and ``to`` of all ``pairs`` that are similar."""
+    # Written first, so that few pairs can be sent to the sets instead of shuffling all sets.
+    pairs = stored(pairs, "ngram_join")
+    if pairs.isEmpty():
+        return labels
     links = stored(_similar(pairs, sets, percent).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct(), "ngram_join")
     if links.isEmpty():
         return labels
@@ -291,15 +307,18 @@ def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where("low < high").select("signature", "set_id", "n_shingles", "component", "place"), "ngram_join")
         if meetings.isEmpty():
             return labels
-        first = meetings.where(F.col("place") <= compared).select(
+        marked = meetings.join(sets.select("set_id", "bitmap"), "set_id")
+        first = marked.where(F.col("place") <= compared).select(
             "signature", F.col("set_id").alias("a"), F.col("n_shingles").alias("of_first"), F.col("component").alias("from"),
-            F.col("place").alias("before"))
-        alike = 100 * F.least("n_shingles", "of_first") >= percent * F.greatest("n_shingles", "of_first")
-        pairs = (meetings.join(first, "signature").where(alike & F.expr("place > before and component != from"))
+            F.col("place").alias("before"), F.col("bitmap").alias("bits"))
+        apart = sum(F.bit_count(F.col("bitmap")[k].bitwiseXOR(F.col("bits")[k])) for k in range(BITMAP_BITS // 64))
+        alike = ((100 * F.least("n_shingles", "of_first") >= percent * F.greatest("n_shingles", "of_first"))
+                 & ((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("of_first"))))
+        pairs = (marked.join(first, "signature").where(alike & F.expr("place > before and component != from"))
                  .select("a", F.col("set_id").alias("b"), "from", F.col("component").alias("to")).distinct())
         labels = _merge(labels, pairs, sets, percent)
         meetings = meetings.where(F.col("place") > compared).select("signature", "set_id", "n_shingles")
-        compared *= 4
+        compared *= MORE_COMPARED
 
 
 def similar_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
