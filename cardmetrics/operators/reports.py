@@ -123,6 +123,24 @@ def monthly_metrics(daily: DataFrame) -> DataFrame:
     return period_metrics(daily, "month")
 
 
+_SHOWN = ("external_ref", "transaction_date", "country", "currency", "state", "amount_usd")
+
+
+def accepted_rows(staged: DataFrame) -> DataFrame:
+    """The columns of accepted staged rows that the transaction reports need."""
+    return staged.where(F.col("state") == F.lit(ACCEPTED)).select(*_SHOWN)
+
+
+def latest_accepted(staged: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` staged rows from which ``accepted_transactions`` draws its ``n`` rows.
+
+    Chargeback rows can only repeat a transaction, so no other row has to be joined with them.
+    """
+    return accepted_rows(staged).orderBy(
+        F.col("transaction_date").desc_nulls_last(), F.col("amount_usd").desc_nulls_last(),
+        F.col("external_ref").asc_nulls_last()).limit(n)
+
+
 def accepted_transactions(transactions: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most recent accepted transactions, largest first within a day, with a Yes/No chargeback label."""
     return transactions.where(F.col("state") == F.lit(ACCEPTED)).select(
@@ -177,15 +195,15 @@ def rolling_acceptance_rate(daily: DataFrame, window_days: int = 7) -> DataFrame
     spread = days.select(
         F.explode(F.sequence(F.col("transaction_date"),
                              F.date_add(F.col("transaction_date"), window_days - 1))).alias("window_end"),
-        "total_transactions", "accepted_transactions", "daily_net_revenue_usd",
+        "transaction_date", "total_transactions", "accepted_transactions", "daily_net_revenue_usd",
     )
     windows = spread.groupBy("window_end").agg(
         F.sum("total_transactions").alias("window_transactions"),
         F.sum("accepted_transactions").alias("window_accepted"),
         F.sum("daily_net_revenue_usd").alias("window_net_revenue_usd"),
+        F.bool_or(F.col("window_end") == F.col("transaction_date")).alias("has_transactions"),
     )
-    present = days.select(F.col("transaction_date").alias("window_end"))
-    return windows.join(present, "window_end", "left_semi").select(
+    return windows.where("has_transactions").select(
         F.col("window_end").alias("transaction_date"), "window_transactions", "window_accepted",
         "window_net_revenue_usd",
         pct(F.col("window_accepted"), F.col("window_transactions")).alias("window_acceptance_rate_pct"),
@@ -231,8 +249,8 @@ def metrics_rollup(weighted: DataFrame) -> DataFrame:
 _RANK_BUCKETS = 64
 
 
-def top_transactions_per_country(transactions: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` largest accepted USD amounts in each country, ranked 1..n.
+def largest_per_country(rows: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` rows with the largest ``amount_usd`` in each country, with their ``rank`` 1..n.
 
     For ``n`` up to Spark's window group limit threshold the plan keeps at most
     ``n`` rows per country in every task before the shuffle (a partial
@@ -242,9 +260,6 @@ def top_transactions_per_country(transactions: DataFrame, n: int = 3) -> DataFra
     """
     order = [F.col("amount_usd").desc(), F.col("external_ref").asc_nulls_last(),
              F.col("transaction_date").asc_nulls_last(), F.col("currency").asc_nulls_last()]
-    rows = keep_rows(transactions.select("country", "external_ref", "transaction_date", "currency", "amount_usd",
-                                         "is_accepted"),
-                     F.col("is_accepted") & F.col("amount_usd").isNotNull()).drop("is_accepted")
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if n > threshold:
         bucketed = rows.withColumn("_bucket", F.floor(F.rand(17) * _RANK_BUCKETS).cast("int"))
@@ -252,7 +267,23 @@ def top_transactions_per_country(transactions: DataFrame, n: int = 3) -> DataFra
             "_r", F.row_number().over(Window.partitionBy("country", "_bucket").orderBy(*order)))
         rows = local.where(F.col("_r") <= n).drop("_bucket", "_r")
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
-    return ranked.where(F.col("rank") <= n).select(
+    return ranked.where(F.col("rank") <= n)
+
+
+def largest_accepted(staged: DataFrame, n: int = 3) -> DataFrame:
+    """The staged rows from which ``top_transactions_per_country`` draws: the ``n`` largest of each country.
+
+    Chargeback rows can only repeat a transaction, so no other row has to be joined with them.
+    """
+    return largest_per_country(keep_rows(accepted_rows(staged), F.col("amount_usd").isNotNull()), n).drop("rank")
+
+
+def top_transactions_per_country(transactions: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` largest accepted USD amounts in each country, ranked 1..n."""
+    rows = keep_rows(transactions.select("country", "external_ref", "transaction_date", "currency", "amount_usd",
+                                         "is_accepted"),
+                     F.col("is_accepted") & F.col("amount_usd").isNotNull()).drop("is_accepted")
+    return largest_per_country(rows, n).select(
         "country", F.col("rank").cast("int").alias("rank"), "external_ref", "transaction_date", "currency",
         "amount_usd")
 
@@ -334,6 +365,11 @@ def chargebacks_on_unaccepted(weighted: DataFrame) -> DataFrame:
         "external_ref", "transaction_date", "country", "currency", "state", "amount_usd")
 
 
+def negative_accepted(staged: DataFrame) -> DataFrame:
+    """Accepted staged rows with a negative amount, the only ones whose net revenue can exceed gross."""
+    return keep_rows(accepted_rows(staged), F.col("amount_usd") < 0)
+
+
 def net_exceeds_gross(transactions: DataFrame) -> DataFrame:
     """Transaction rows whose net revenue exceeds gross (accepted, charged back, negative amount)."""
     net, gross = F.col("net_revenue_usd"), F.col("gross_revenue_usd")

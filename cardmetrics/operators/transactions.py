@@ -55,7 +55,8 @@ def payment_transactions(staged_acceptance: DataFrame, staged_chargebacks: DataF
     vanish. ``raw_is_chargeback`` is NULL when there is no chargeback row;
     ``is_chargeback`` treats that as false. Gross revenue is the USD amount of
     accepted rows, net revenue that of accepted rows not charged back; other rows
-    carry 0.0.
+    carry 0.0. ``staged_acceptance`` may lack columns other than ``external_ref``,
+    ``state`` and ``amount_usd``; those are then missing in the result too.
     """
     weighted = weighted_transactions(staged_acceptance, staged_chargebacks)
     copies = repeat_rows(weighted, F.coalesce(F.col("cb_rows"), F.lit(1)), "_copy")
@@ -66,7 +67,7 @@ def payment_transactions(staged_acceptance: DataFrame, staged_chargebacks: DataF
         "is_missing_chargeback_data": F.col("cb_rows").isNull(),
     })
     return flagged.select(
-        *STAGED_ACCEPTANCE_COLUMNS,
+        *staged_acceptance.columns,
         "raw_is_chargeback", "is_chargeback", "is_missing_chargeback_data",
         "is_accepted", "is_declined",
         F.when(F.col("is_accepted") & ~F.col("is_chargeback"), F.col("amount_usd"))

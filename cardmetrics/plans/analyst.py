@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmetrics.operators import reports as Q
 from cardmetrics.operators.deliveries import with_problem
+from cardmetrics.operators.transactions import payment_transactions
 from cardmetrics.plans.inputs import Reports
 
 
@@ -62,7 +63,9 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most recent accepted transactions, largest first within a day, labelled Yes/No."""
-    return Q.accepted_transactions(Reports(spark, data_dir).transactions, n)
+    r = Reports(spark, data_dir)
+    return Q.accepted_transactions(
+        r.transactions_of(Q.latest_accepted(r.staged_acceptance, n), "accepted_transactions"), n)
 
 
 def cvv_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,9 @@ def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_transactions_per_country(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` largest accepted USD amounts in each country, ranked."""
-    return Q.top_transactions_per_country(Reports(spark, data_dir).transactions, n)
+    r = Reports(spark, data_dir)
+    return Q.top_transactions_per_country(
+        r.transactions_of(Q.largest_accepted(r.staged_acceptance, n), "top_transactions_per_country"), n)
 
 
 def currency_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,8 @@ def monthly_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of accepted USD amounts per pair."""
-    return Q.approx_amount_quantiles(Reports(spark, data_dir).transactions)
+    r = Reports(spark, data_dir)
+    return Q.approx_amount_quantiles(payment_transactions(Q.accepted_rows(r.staged_acceptance), r.staged_chargebacks))
 
 
 def approx_daily_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +144,8 @@ def chargebacks_on_unaccepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_exceeds_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction rows whose net revenue exceeds gross revenue."""
-    return Q.net_exceeds_gross(Reports(spark, data_dir).transactions)
+    r = Reports(spark, data_dir)
+    return Q.net_exceeds_gross(payment_transactions(Q.negative_accepted(r.staged_acceptance), r.staged_chargebacks))
 
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmetrics.operators import marts, quality, staging, transactions
-from cardmetrics.sources import reports
+from cardmetrics.operators.common import filter_by_keys
+from cardmetrics.sources import reports, storage
 
 
 class Reports:
@@ -67,6 +68,16 @@ class Reports:
     def transactions(self) -> DataFrame:
         return transactions.payment_transactions(self.staged_acceptance, self.staged_chargebacks)
 
+    def transactions_of(self, rows: DataFrame, job: str) -> DataFrame:
+        """The transaction view of a few staged ``rows``, which are stored first.
+
+        Only chargebacks of their keys are counted, so neither report is shuffled.
+        """
+        rows = storage.materialize(rows, f"{storage.workspace(self.spark, job, self.data_dir)}/rows")
+        keys = rows.select("external_ref").where("external_ref is not null").distinct()
+        notices = filter_by_keys(self.staged_chargebacks, keys, "external_ref", "left_semi", rows.count())
+        return transactions.payment_transactions(rows, notices)
+
     @cached_property
     def unmatched(self) -> DataFrame:
         return transactions.unmatched_transactions(self.staged_acceptance, self.chargeback_raw)
