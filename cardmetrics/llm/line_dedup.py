@@ -4,6 +4,10 @@ Every line is known by a hash. HyperLogLog sketches of the sites that have it
 merge by aggregation, so memory per line stays small however many sites there
 are; only lines whose estimate is close to the threshold get an exact distinct
 count. Lines with fewer occurrences than the threshold need neither.
+
+Where a whole document stands on that many sites, all its lines are shared, and
+removing them would leave no copy of it. Such documents are recognised by their
+similarity to each other and stay as they are, for the removal of near copies.
 """
 
 from __future__ import annotations
@@ -13,14 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmetrics.llm import ngram_join
 from cardmetrics.llm.documents import stored
 from cardmetrics.llm.text_arrays import WHITE_SPACE
 
 MIN_SITES = 10
 #: Estimates within this share of the threshold are counted exactly: over six standard errors of a sketch.
 DOUBT = 0.1
-#: A document of which more than this share would go is a copy of a whole document and is left to other steps.
-MAX_REMOVED = 0.8
+#: Documents of which more than this share would go are compared with each other, as they may be copies.
+MOSTLY_SHARED = 0.8
 #: A million hashes take 8 MB in every task.
 BROADCAST_LINES = 1_000_000
 
@@ -63,21 +68,37 @@ def _with_shared(docs: DataFrame, shared: DataFrame, broadcast_lines: int) -> Da
     return docs.select(F.struct("*").alias("row"), key.alias("key")).join(found, "key", "left")
 
 
+def _copied(suspects: DataFrame, min_sites: int) -> DataFrame:
+    """``digest`` of those texts that have similar ones, themselves included, on at least ``min_sites`` sites."""
+    texts = suspects.groupBy("digest").agg(F.min("text").alias("text"))
+    groups = ngram_join.similar_groups(texts.withColumnRenamed("digest", "doc_id")).select(F.col("doc_id").alias("digest"), "component_id")
+    groups = stored(groups, "line_dedup")
+    sites = suspects.select("digest", "site").distinct().join(groups, "digest").groupBy("component_id").agg(F.count_distinct("site").alias("sites"))
+    return groups.join(sites.where(F.col("sites") >= min_sites), "component_id", "left_semi").select("digest")
+
+
 def clean_documents(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
                     broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``cleaned``, its text without shared lines, and ``removed``, their number.
 
     A null text stays null. The texts of documents that hold no shared line are
-    not touched. Up to ``broadcast_lines`` shared lines are sent to all tasks, so
-    that the texts stay where they are; more are joined by a shuffle.
+    not touched, nor are those that ``min_sites`` sites have as a whole, alike
+    or nearly so. Up to ``broadcast_lines`` shared lines are sent to all tasks,
+    so that the texts stay where they are; more are joined by a shuffle.
     """
     shared = stored(shared_lines(docs, site, min_sites), "line_dedup")
     rows = _with_shared(docs, shared, broadcast_lines)
     parts = F.arrays_zip(F.split("row.text", "\n").alias("text"), _hashes("row.text").alias("hash"))
     kept = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("shared", x["hash"]), F.lit(False)))
-    rows = rows.withColumn("kept", F.when(F.col("shared").isNotNull(), kept["text"]))
+    rows = rows.withColumn("kept", F.when(F.col("shared").isNotNull(), kept["text"])).withColumn("digest", F.xxhash64("row.text"))
     text = F.array_join("kept", "\n")
-    cut = F.col("kept").isNotNull() & (F.length(text) >= (1 - MAX_REMOVED) * F.length("row.text"))
+    mostly_shared = F.col("kept").isNotNull() & (F.length(text) < (1 - MOSTLY_SHARED) * F.length("row.text"))
+    suspects = stored(rows.where(mostly_shared).select("digest", F.col(f"row.`{site}`").cast("string").alias("site"), "row.text"), "line_dedup")
+    cut = F.col("kept").isNotNull()
+    if suspects.select("site").distinct().count() >= min_sites:
+        copied = stored(_copied(suspects, min_sites), "line_dedup").withColumn("copied", F.lit(True))
+        rows = rows.join(copied, "digest", "left")
+        cut &= F.col("copied").isNull()
     return rows.select("row", F.when(cut, text).otherwise(F.col("row.text")).alias("cleaned"),
                        F.when(cut, F.size(F.split("row.text", "\n")) - F.size("kept")).otherwise(0).alias("removed"))
 

@@ -186,10 +186,20 @@ def test_lines_of_many_sites_go(spark):
     found = {x.doc_id: x for x in line_dedup.remove_boilerplate(docs).collect()}
     assert {x.row.doc_id: x.cleaned for x in line_dedup.clean_documents(docs, broadcast_lines=0).collect()} == {k: x.text for k, x in found.items()}
     for k, text in enumerate(texts):
-        expected = text if k >= 24 else f"own words of page {k} go here and on\nlast {k}"
+        expected = f"own words of page {k} go here and on\nlast {k}" if k < 24 else "" if text == notice else text
         assert found[k].text == expected and found[k].n_chars == (None if expected is None else len(expected))
 
 
+def test_pages_of_mostly_shared_lines_are_cleaned_and_copied_pages_stay(spark):
+    notice = "\n".join(f"Notice {k} : all rights are reserved by the owners of this site ." for k in range(4))
+    article = [" ".join(f"word{k}x{i}" for i in range(12)) for k in range(12)]
+    copies = ["\n".join([*article[:k], article[k] + " edited", *article[k + 1:]]) for k in range(12)] + ["\n".join(article)] * 12
+    pages = [f"page {k} has a longer text of its own , " * 12 + f"\n{notice}" for k in range(24)]
+    found = {x.row.doc_id: x for x in line_dedup.clean_documents(table(spark, enumerate([*pages, *copies, f"own\n{notice}"]))).collect()}
+    assert (found[48].cleaned, found[48].removed) == ("own", 4) and all(found[k].removed == 4 for k in range(24))
+    assert [found[24 + k].cleaned for k in range(24)] == copies
+
+
 def test_severity_on_held_out_documents(spark):
     draw = random.Random(4)
     plain, rude = [f"w{k}" for k in range(300)], ["nasty", "vile", "horrid"]
