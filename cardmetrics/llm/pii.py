@@ -37,6 +37,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGITS = re.compile(r"[^0-9]+")
+#: Country codes have one digit (1, 7), two or three.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})[ .-]*")
 
 
 class Span(NamedTuple):
@@ -230,15 +232,30 @@ def _true_spans(run: list[tuple[int, int]], found: list[Span]) -> list[tuple[int
     return spans + [(k, k + 1, 0) for k in range(covered, len(run))]
 
 
+def _without_country(words: list[str]) -> list[str]:
+    """The words of a phone number less its country code; none if only digits are left, as any number has them."""
+    rest = _COUNTRY.sub("", " ".join(words), count=1)
+    return [] if rest.isdigit() else rest.split()
+
+
+def _holds(words: list[str], truth: list[tuple[int, int, int]], forms: set[str]) -> bool:
+    """Whether neighbouring words outside all true spans have one of ``forms``."""
+    plain = {i for i, _, label in truth if not label}
+    return any(_form(" ".join(words[i:j])) in forms for i in plain for j in range(i + 1, min(len(words), i + MAX_WORDS) + 1)
+               if plain.issuperset(range(i, j)))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
-def fit_field(docs: DataFrame, forms: int = FIT_FORMS) -> SpanField:
-    """A random field fitted on the ``forms`` most frequent forms that marked runs take in all ``docs``.
+def fit_field(docs: DataFrame, most: int = FIT_FORMS) -> SpanField:
+    """A random field fitted on the ``most`` most frequent forms that marked runs take in all ``docs``.
 
     Its truth are the pattern matches. Phone numbers also count without their
-    country code, which the pattern requires.
+    country code, which the pattern requires. Runs in which such a number may
+    stand by itself are no examples of words without meaning and are left out,
+    however many there are.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,18 +272,19 @@ def fit_field(docs: DataFrame, forms: int = FIT_FORMS) -> SpanField:
 
     common = (_texts(docs).mapInArrow(run, "form string, example string, truth string").groupBy("form", "truth")
               .agg(F.count("*").alias("uses"), F.min("example").alias("example"))
-              .orderBy(F.desc("uses"), "form", "truth").limit(forms).collect())
-    examples = []
+              .orderBy(F.desc("uses"), "form", "truth").limit(most).collect())
+    examples, bare = [], []
     for row in common:
         words = row["example"].split("\t")
         truth = [tuple(map(int, span.split(":"))) for span in row["truth"].split(",")]
         weight = 1 + math.log(row["uses"])
         examples.append((words, truth, weight))
         for i, j, label in truth:
-            if label == KINDS.index("phone") + 1 and j - i > 1:
-                examples.append((words[i + 1:j], [(0, j - i - 1, label)], weight))
+            if label == KINDS.index("phone") + 1 and (rest := _without_country(words[i:j])):
+                bare.append((rest, [(0, len(rest), label)], weight))
+    forms = {_form(" ".join(words)) for words, _, _ in bare}
     field = SpanField()
-    field.fit(examples)
+    field.fit([x for x in examples if not _holds(x[0], x[1], forms)] + bare)
     return field
 
 

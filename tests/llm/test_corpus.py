@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cardmetrics.llm import (byte_bpe, chat_format, components, exact_dedup, line_dedup, ngram_join, packing, pii, quality_rules,
                              sharding, text_arrays, toxicity, vocabulary)
@@ -242,6 +243,22 @@ def test_personal_data_are_found_and_masked(spark):
     assert masked[0] == "call <phone> or write to <email> today" and masked[121] is None and masked[120] == "or <phone> at home"
 
 
+@pytest.mark.parametrize("times", [1, 10, 1000])
+@pytest.mark.parametrize("code", ["+1 ({}) 555-{}", "+1-{}-555-{}"])
+def test_phone_numbers_without_country_code_are_found_in_any_amount(spark, times, code):
+    # All numbers are made up.
+    number = F.format_string(code.replace("{}", "%d"), 200 + F.col("id") % 700, 1000 + F.col("id") % 9000)
+    bare = F.substring(number, 4, 20)
+    docs = spark.range(66 * times).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 11 == 0, F.concat(F.lit("or "), bare, F.lit(" at home")))
+                                          .otherwise(F.concat(F.lit("call "), number, F.lit(" today"))).alias("text"))
+    dated = F.format_string("release %d.0 of 20%d-%d-%d", F.col("id") % 9, 10 + F.col("id") % 15, 10 + F.col("id") % 3, 10 + F.col("id") % 19)
+    docs = docs.union(spark.range(66 * times).select("id", dated))
+    field = pii.fit_field(docs)
+    text = f"or {code.format(269, 1234)[3:]} at home"
+    assert [tuple(x) for x in pii.find_spans(text, field)[1]] == [(3, 3, len(text) - 8)]
+    assert pii.find_spans("release 4.0 of 2024-01-15", field)[1] == []
+
+
 def test_roles_come_back_from_transcripts(spark):
     draw, rows = random.Random(8), []
     for k in range(300):  # invented chat turns
