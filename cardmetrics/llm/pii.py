@@ -5,9 +5,9 @@ pattern are always found. The random field learns from those matches how such
 data look as whole spans (shape, number of digits, check digit, punctuation) and
 finds variants that the patterns are too strict for, such as phone numbers
 without a country code. It looks at runs of neighbouring words that have a digit
-or an ``@`` and chooses the best division of each run into words without meaning
-and spans of at most ``MAX_WORDS`` words with a kind, boundaries and kinds
-together.
+or an ``@`` and weighs all divisions of each run into words without meaning and
+spans of at most ``MAX_WORDS`` words with a kind, boundaries and kinds together.
+A span counts if it is likely over all divisions, whatever else the run holds.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_WORDS = 6
 #: The random field is fitted on this many of the most frequent forms of runs.
 FIT_FORMS = 400
-#: A run at most this likely to hold what the field found there is left alone.
+#: The least probability of a span that the field adds; over one half, so that no two of them overlap.
 LEAST_PROBABILITY = 0.6
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -193,29 +193,16 @@ class SpanField:
             self.steps += 0.1 * moves / max(1.0, np.abs(moves).max())
 
     def spans(self, words: list[str]) -> list[tuple[int, int, int]]:
-        """The most likely spans with a kind (first word, end, label), or none if they are not likely enough."""
+        """The spans with a kind (first word, end, label) that are likely enough, each by itself."""
         size, scores = len(words), self._scores(_candidates(words))
-        best = np.full((size + 1, len(self.labels)), -np.inf)
-        best[0, 0] = 0.0
-        back: dict[tuple[int, int], tuple[int, int]] = {}
-        for j in range(1, size + 1):
-            for i in range(max(0, j - MAX_WORDS), j):
-                ways = best[i][:, None] + self.steps + scores[i, j]
-                for label in self.labels:
-                    before = int(ways[:, label].argmax())
-                    if ways[before, label] > best[j, label]:
-                        best[j, label] = ways[before, label]
-                        back[j, label] = i, before
-        label = int(best[size].argmax())
-        if best[size, label] - np.logaddexp.reduce(self._forward(scores, size)[size]) < math.log(LEAST_PROBABILITY):
-            return []
-        found, end = [], size
-        while end:
-            start, before = back[end, label]
-            if label:
-                found.append((start, end, label))
-            end, label = start, before
-        return found[::-1]
+        ahead, behind = self._forward(scores, size), self._backward(scores, size)
+        whole, found = np.logaddexp.reduce(ahead[size]), []
+        for (i, j), score in scores.items():
+            likely = np.logaddexp.reduce(ahead[i][:, None] + self.steps, axis=0) + score + behind[j] - whole
+            label = int(likely[1:].argmax()) + 1
+            if likely[label] >= math.log(LEAST_PROBABILITY):
+                found.append((i, j, label))
+        return found
 
 
 def _true_spans(run: list[tuple[int, int]], found: list[Span]) -> list[tuple[int, int, int]] | None:

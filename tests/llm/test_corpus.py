@@ -257,6 +257,8 @@ def test_phone_numbers_without_country_code_are_found_in_any_amount(spark, times
     text = f"or {code.format(269, 1234)[3:]} at home"
     assert [tuple(x) for x in pii.find_spans(text, field)[1]] == [(3, 3, len(text) - 8)]
     assert pii.find_spans("release 4.0 of 2024-01-15", field)[1] == []
+    listed = [code.format(200 + 7 * k, 1000 + 37 * k)[3:] for k in range(40)]
+    assert [x.end - x.start for x in pii.find_spans("\n".join(listed), field)[1]] == [len(x) for x in listed]
 
 
 def test_roles_come_back_from_transcripts(spark):
