@@ -136,34 +136,43 @@ def _owner(set_id: bytes) -> int:
 
 
 def _per_document(make: Callable, schema: pa.Schema) -> Callable:
-    """A function over Arrow batches of ``doc_id`` and ``text``; ``make`` turns one of them and its set into rows."""
+    """A function over Arrow batches of ``_texts``; ``make`` turns a ``doc_id``, a ``digest`` and their set into rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for whole in batches:
             for batch, text in text_arrays.slices(whole, whole.column("text")):
-                rows = [row for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), _sets(text, SHINGLE_WORDS))
-                        for row in make(doc_id, shingles, seen)]
+                keys = zip(batch.column("doc_id").to_pylist(), batch.column("digest").to_pylist(), _sets(text, SHINGLE_WORDS))
+                rows = [row for doc_id, digest, shingles in keys for row in make(doc_id, digest, shingles, seen)]
                 yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind)
                                                   for k, kind in enumerate(schema.types)], schema=schema)
     return run
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``owner`` of every row.
+    """``doc_id``, ``digest`` (of the text), ``n_shingles``, ``set_id`` and ``owner`` of every row.
 
     Documents with equal sets have equal ``set_id``; ``owner`` is its first half.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("owner", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()), ("owner", pa.int64())])
 
-    def make(doc_id, shingles, seen):
+    def make(doc_id, digest, shingles, seen):
         set_id = _set_id(shingles)
-        yield doc_id, shingles.size, set_id, set_id and _owner(set_id)
+        yield doc_id, digest, shingles.size, set_id, set_id and _owner(set_id)
 
-    return _texts(docs).mapInArrow(_per_document(make, schema), "doc_id long, n_shingles long, set_id binary, owner long")
+    return _texts(docs).mapInArrow(_per_document(make, schema), "doc_id long, digest long, n_shingles long, set_id binary, owner long")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest"))
+
+
+def _first_row() -> F.Column:
+    """The smallest ``doc_id``, nulls last, with a ``digest`` that it has, as a doc_id may have several texts."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
+
+
+def _same_row(a: DataFrame, b: DataFrame) -> F.Column:
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["digest"] == b["digest"])
 
 
 def _signatures(docs: DataFrame, percent: int) -> DataFrame:
@@ -248,16 +257,17 @@ def _contents(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFra
     """``set_id``, ``shingles`` and ``bitmap`` of the sets in ``wanted``, computed again from one document each."""
     schema = pa.schema([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64()))])
 
-    def make(doc_id, shingles, seen):
+    def make(doc_id, digest, shingles, seen):
         set_id = _set_id(shingles)
         if set_id is not None and set_id not in seen:
             seen.add(set_id)
             yield set_id, shingles.view(np.int64), _bitmap(shingles)
 
     wanted = wanted.select("set_id").distinct()
-    ids = stored(members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-                 .select("doc_id").distinct(), "ngram_join")
-    texts = _texts(docs).join(ids, "doc_id", "left_semi")
+    ids = stored(members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(_first_row().alias("first"))
+                 .select("first.doc_id", "first.digest"), "ngram_join")
+    texts = _texts(docs)
+    texts = texts.join(ids, _same_row(texts, ids), "left_semi")
     sets = texts.mapInArrow(_per_document(make, schema), "set_id binary, shingles array<long>, bitmap array<long>")
     return stored(sets.dropDuplicates(["set_id"]), "ngram_join")
 
@@ -321,6 +331,14 @@ def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compared *= MORE_COMPARED
 
 
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``shingle_sets`` with their ``component``, null for those without words."""
+    members = stored(shingle_sets(docs), "ngram_join")
+    meetings = _meetings(docs, members, percent)
+    labels = _groups(meetings, _contents(docs, members, meetings), percent)
+    return members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def similar_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -331,10 +349,7 @@ def similar_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFra
     other equal texts. A null ``doc_id`` never names a group unless all its
     members have none.
     """
-    members = stored(shingle_sets(docs), "ngram_join")
-    meetings = _meetings(docs, members, percent)
-    labels = _groups(meetings, _contents(docs, members, meetings), percent)
-    grouped = (members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    grouped = _grouped(docs, percent)
     names = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(names, "component", "left")
             .select("doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id"))
@@ -342,8 +357,20 @@ def similar_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFra
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their group, unchanged; of repeated rows all stay or go together."""
-    others = similar_groups(docs, percent).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    dropped = stored(others.distinct(), "ngram_join")
-    packed = docs.select(F.struct("*").alias("row"))
-    return packed.join(dropped, F.col("row.doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    """One row of each group of similar documents, unchanged: one with the smallest ``doc_id``, nulls last.
+
+    Rows are told apart by ``doc_id`` and text, so a repeated or null ``doc_id``
+    neither saves a copy nor takes another text along. Rows without words all stay.
+    """
+    rows = stored(_grouped(docs, percent).where("component is not null").groupBy("component", "doc_id", "digest")
+                  .agg(F.count("*").alias("uses")), "ngram_join")
+    first = rows.groupBy("component").agg(_first_row().alias("first"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    # Only rows that go or are repeated are listed; most rows are neither.
+    listed = stored(rows.join(first, "component").withColumn("chosen", chosen).where("not chosen or uses > 1")
+                    .select("doc_id", "digest", "chosen"), "ngram_join")
+    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    single = packed.join(listed, _same_row(packed, listed), "left_anti")
+    repeated = listed.where("chosen")
+    once = packed.join(repeated, _same_row(packed, repeated), "left_semi").groupBy("doc_id", "digest").agg(F.first("row").alias("row"))
+    return single.select("row.*").union(once.select("row.*"))

@@ -79,6 +79,15 @@ def test_similar_groups_equal_all_pairs_compared(spark, rows):
     assert {x.doc_id for x in kept.collect()} == {i for (i, _), g in zip(rows, group) if name[g] == i}
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    text = {x: " ".join(f"{x}{k}" for k in range(60)) for x in "abcd"}
+    rows = [(1, text["b"]), (5, text["a"]), (5, text["b"]), (7, text["a"] + " more"), (8, text["c"]), (8, text["c"]),
+            (None, text["d"]), (None, text["d"] + " more"), (None, text["d"]), (None, text["b"]), (9, ""), (9, "")]
+    kept = sorted((x.text, x.doc_id) for x in ngram_join.keep_one_of_each_group(table(spark, rows)).collect())
+    assert [(i, x[:2]) for x, i in kept if x[:1] != "d"] == [(9, ""), (9, ""), (5, "a0"), (1, "b0"), (8, "c0")]
+    assert [i for x, i in kept if x[:1] == "d"] == [None]
+
+
 def test_similar_sets_always_share_a_signature():
     draw, allocated = np.random.default_rng(5), ngram_join.allocation(75)
     for _ in range(1500):
