@@ -8,6 +8,7 @@ padded and none mixes documents.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmetrics.llm import text_arrays
-from cardmetrics.llm.documents import stored
 from cardmetrics.llm.vocabulary import SPLIT_PATTERN
+from cardmetrics.sources import storage
 
 MAX_LENGTH = 2048
 END_ID = 1
@@ -63,11 +64,21 @@ def write_buckets(pieces: DataFrame, path: str) -> None:
     pieces.write.partitionBy("length").parquet(path)
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """One row per piece, which is a sequence of its own, with a checksum of its ids in place of them.
+def bucket_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The pieces of all ``docs``, written by length and read back, with ``sequence_id``.
 
-    ``sequence_id`` numbers the sequences uniquely; it counts in the order in which they were stored.
+    Each piece is a sequence of its own. The numbers rise within a bucket, and
+    those of longer sequences are above all those of shorter ones.
     """
-    pieces = cut_documents(docs, ranks).select(
-        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens")
-    return stored(pieces, "packing").withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    pieces = cut_documents(docs, ranks)
+    path = f"{storage.workspace(docs.sparkSession, 'packing')}/{uuid.uuid4().hex}"
+    write_buckets(pieces, path)
+    bucket = F.shiftleft(F.log2("length").cast("long"), 58)
+    return (docs.sparkSession.read.schema(pieces.schema).parquet(path).select(pieces.columns)
+            .withColumn("sequence_id", bucket + F.monotonically_increasing_id()))
+
+
+def pack_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """One row per sequence of ``bucket_documents``, with a checksum of its ids in place of them."""
+    return bucket_documents(docs, ranks).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))

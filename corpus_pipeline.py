@@ -30,7 +30,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.cut_documents(docs, jobs.vocabulary())
+    return packing.bucket_documents(docs, jobs.vocabulary())
 
 
 STAGES = [("quality rules", keep_good), ("line dedup", remove_shared_lines), ("near copies", drop_near_copies),

@@ -160,6 +160,7 @@ def test_pieces_are_powers_of_two_and_give_back_every_text(spark, rows, ranks):
             assert ids == [*known.encode(text or "", add_special_tokens=False).ids, 1] and own[0].doc_tokens == len(ids)
     packed = packing.pack_documents(table(spark, rows), ranks).collect()
     assert len({x.sequence_id for x in packed}) == len(packed) and {x.offset for x in packed} == {0}
+    assert [x.length for x in sorted(packed, key=lambda x: x.sequence_id)] == sorted(x.length for x in packed)
 
 
 def test_counts_of_words_and_repeats(spark, rows):
