@@ -128,8 +128,17 @@ def test_shards_are_whole_shuffled_and_grow_in_one_place(spark, rows, tmp_path):
     assert all(x.grown_shard in (x.shard, 8) for x in found)
     nine = {x.doc_id: x.shard for x in sharding.shard_documents(table(spark, rows), 9).collect()}
     assert all(nine[x.doc_id] == x.grown_shard for x in found)
-    sharding.write_shards(sharding.shuffle_into_shards(table(spark, rows), 3, bucket_rows=10), str(tmp_path / "shards"))
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(rows)
+    sharding.write_shards(sharding.shuffle_into_shards(table(spark, rows), 3, bucket_bytes=10_000), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(x.text or "" for x in written) == sorted(t or "" for _, t in rows)
+    assert all(sorted(x.slot for x in written if x.shard == k) == list(range(sum(x.shard == k for x in written))) for k in range(3))
+
+
+def test_sharding_writes_the_whole_documents(spark, rows, monkeypatch):
+    paths, write = [], sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda sharded, path: (paths.append(path), write(sharded, path)))
+    sharding.shard_documents(table(spark, rows))
+    assert sorted(x.text or "" for x in spark.read.parquet(*paths).collect()) == sorted(t or "" for _, t in rows)
 
 
 @settings(max_examples=300, deadline=None)
