@@ -56,30 +56,31 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)), ends
 
 
-def _chunks(data: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, int]]:
+def _chunks(data: np.ndarray, start: int, stop: int, inside: np.ndarray) -> Iterator[tuple[int, int]]:
     while start < stop:
         end = min(start + CHUNK_BYTES, stop)
-        while end < stop and IN_WORD[data[end]]:
-            blank = np.flatnonzero(~IN_WORD[data[end:min(end + 4096, stop)]])
+        while end < stop and inside[data[end]]:
+            blank = np.flatnonzero(~inside[data[end:min(end + 4096, stop)]])
             end = end + int(blank[0]) if blank.size else min(end + 4096, stop)
         yield start, end
         start = end
 
 
 def words(column: pa.Array, fold_case: bool = False, count: tuple[np.ndarray, ...] = (),
-          prefix: int | None = None) -> Words:
+          prefix: int | None = None, in_word: np.ndarray = IN_WORD) -> Words:
     """Hash every word of every text to 64 bits.
 
     ``fold_case`` treats A-Z as a-z; with ``prefix``, only so many first bytes of
     a word count. Each table in ``count`` flags byte values;
-    the result then holds, per word, how many of its bytes are flagged.
+    the result then holds, per word, how many of its bytes are flagged. Words are
+    runs of the byte values that ``in_word`` flags, no white space among them.
     """
     data, offsets = utf8(column)
-    table = _FOLDED if fold_case else _CODES
+    table = np.where(in_word, _FOLDED if fold_case else _CODES, np.uint64(0))
     hashes, starts, counts = [], [], [[] for _ in count]
-    for low, high in _chunks(data, int(offsets[0]), int(offsets[-1])):
+    for low, high in _chunks(data, int(offsets[0]), int(offsets[-1]), in_word):
         part = data[low:high]
-        inside = IN_WORD[part]
+        inside = in_word[part]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         edges = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high)] - low
@@ -97,7 +98,7 @@ def words(column: pa.Array, fold_case: bool = False, count: tuple[np.ndarray, ..
         hashes.append(mix(np.add.reduceat(codes, begin)))
         starts.append(at + low)
         for found, flags in zip(counts, count, strict=True):
-            found.append(np.add.reduceat((flags & IN_WORD)[part], begin, dtype=np.int64))
+            found.append(np.add.reduceat((flags & in_word)[part], begin, dtype=np.int64))
     joined = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
     return Words(joined(hashes, np.uint64), np.searchsorted(joined(starts, np.int64), offsets),
                  tuple(joined(x, np.int64) for x in counts))
