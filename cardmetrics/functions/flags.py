@@ -22,3 +22,11 @@ def exact_flag(col: Column, true_text: str = "TRUE") -> Column:
 def is_state(col: Column, state: str) -> Column:
     """Never-NULL test that the state text is exactly ``state``."""
     return col.eqNullSafe(F.lit(state))
+
+
+_LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def clean_text(col: Column) -> Column:
+    """The text without leading and trailing blanks, a-z in capitals; other letters stay as written."""
+    return F.translate(F.trim(col), _LOWER, _UPPER)

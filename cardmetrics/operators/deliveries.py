@@ -137,16 +137,6 @@ def merge_chargeback_updates(base: DataFrame, notices: DataFrame) -> dict[str, D
     return merge_latest(base, with_problem(notices, "chargeback"), CHARGEBACK_COLUMNS)
 
 
-def changed_keys(base: DataFrame, winners: DataFrame, columns) -> DataFrame:
-    """Keys whose rows a merge really changes: all but those whose only row in ``base`` equals the winning one."""
-    row = F.struct(*columns)
-    before = (base.join(winners.select("external_ref"), "external_ref", "left_semi").groupBy("external_ref")
-              .agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_before")))
-    after = winners.select("external_ref", row.alias("_after"))
-    same = (F.col("_rows") == 1) & F.col("_before").eqNullSafe(F.col("_after"))
-    return after.join(before, "external_ref", "left").where(~F.coalesce(same, F.lit(False))).select("external_ref")
-
-
 def restated_transactions(base: DataFrame, winners: DataFrame, winner_count: int | None = None) -> DataFrame:
     """Report keys whose usable winning state is not among the states their base rows carried."""
     touched = filter_by_keys(base.select("external_ref", "state"), winners.select("external_ref"), "external_ref",

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmetrics.operators import deliveries as D
+from cardmetrics.operators import history
+from cardmetrics.operators.common import keep_rows
 from cardmetrics.plans.inputs import Reports
 from cardmetrics.sources import storage
-from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS, CHARGEBACK_COLUMNS
+from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS, CHARGEBACK_COLUMNS, table_path
 
 # Default point in time for reconstructing the report: the end of the first quarter.
 DEFAULT_AS_OF = "2019-03-31 23:59:59"
@@ -33,7 +37,7 @@ def merge_acceptance_updates(spark: SparkSession, data_dir: str, target: str | N
     r = Reports(spark, data_dir)
     parts = D.merge_acceptance_updates(r.acceptance_raw, r.updates("acceptance_updates"))
     return write_merge(spark, r.acceptance_raw, parts, ACCEPTANCE_COLUMNS,
-                       target or storage.workspace(spark, "merge_acceptance_updates", data_dir))
+                       target or storage.run_folder(spark, "merge_acceptance_updates"))
 
 
 def merge_chargeback_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -41,7 +45,7 @@ def merge_chargeback_updates(spark: SparkSession, data_dir: str, target: str | N
     r = Reports(spark, data_dir)
     parts = D.merge_chargeback_updates(r.chargeback_raw, r.updates("chargeback_updates"))
     return write_merge(spark, r.chargeback_raw, parts, CHARGEBACK_COLUMNS,
-                       target or storage.workspace(spark, "merge_chargeback_updates", data_dir))
+                       target or storage.run_folder(spark, "merge_chargeback_updates"))
 
 
 def acceptance_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -54,8 +58,7 @@ def restated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose accepted or declined state a later delivery changed."""
     r = Reports(spark, data_dir)
     parts = D.merge_acceptance_updates(r.acceptance_raw, r.updates("acceptance_updates"))
-    winners = storage.materialize(parts["winners"], f"{storage.workspace(spark, 'restated_transactions', data_dir)}"
-                                                    "/winners")
+    winners = storage.stored(parts["winners"], "restated_transactions")
     return D.restated_transactions(r.acceptance_raw, winners, winners.count())
 
 
@@ -70,3 +73,22 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def chargeback_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose chargeback status was reported both ways."""
     return D.chargeback_reversals(Reports(spark, data_dir).updates("chargeback_updates"))
+
+
+def transaction_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of each transaction with the period in which it was current.
+
+    The history and the quarantined delivery rows are stored under ``target``. As
+    long as neither the report nor the deliveries change, a rerun returns what is stored.
+    """
+    r = Reports(spark, data_dir)
+    target = target or storage.workspace(spark, "transaction_history", data_dir)
+    inputs = storage.fingerprint(spark, *(table_path(data_dir, name) for name in ("acceptance_report", "acceptance_updates")))
+    finished = f"{target}/{hashlib.sha1(inputs.encode()).hexdigest()[:12]}"
+    if not storage.exists(spark, f"{finished}/history/_SUCCESS"):
+        checked = D.with_problem(r.updates("acceptance_updates"), "acceptance")
+        storage.publish(keep_rows(checked, F.col("problem").isNotNull()), f"{finished}/quarantine")
+        good = storage.stored(keep_rows(checked, F.col("problem").isNull()), "transaction_history")
+        changes = storage.stored(history.state_changes(r.acceptance_raw, good, ACCEPTANCE_COLUMNS, good.count()), "transaction_history")
+        storage.publish(history.transaction_history(r.acceptance_raw, changes, ACCEPTANCE_COLUMNS, changes.count()), f"{finished}/history")
+    return storage.read_table(spark, f"{finished}/history")

@@ -610,3 +610,130 @@ lat AS (
 SELECT country, count(*) AS charged_back_transactions, avg(days) AS avg_days_to_notice,
     CAST(min(days) AS INTEGER) AS min_days_to_notice, CAST(max(days) AS INTEGER) AS max_days_to_notice
 FROM lat GROUP BY country""")
+
+
+def _clean(column: str) -> str:
+    return f"translate(trim({column}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
+_CLEAN_PAYMENTS = f"""
+clean_versions AS (
+    SELECT DISTINCT {", ".join(f"{_clean(c)} AS {c}" for c in ("external_ref", "source", "state", "country", "currency"))},
+        date_time, amount, rates FROM acceptance_report WHERE external_ref IS NOT NULL),
+clean_typed AS (
+    SELECT external_ref, source, state, country, currency,
+        TRY_CAST(regexp_replace(date_time, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP) AS transaction_timestamp,
+        TRY_CAST(amount AS DECIMAL(18,2)) AS amount,
+        CAST(NULLIF(TRY_CAST(json_extract_string(rates, '$."' || currency || '"') AS DECIMAL(18,3)), 0) AS DOUBLE) AS own_rate
+    FROM clean_versions QUALIFY count(*) OVER (PARTITION BY external_ref) = 1),
+clean_status AS (
+    SELECT {_clean("external_ref")} AS external_ref, bool_or(coalesce({_clean("chargeback")} = 'TRUE', false)) AS is_chargeback
+    FROM chargeback_report GROUP BY 1),
+clean_rates AS (
+    SELECT currency, CAST(transaction_timestamp AS DATE) AS day, median(own_rate) AS usual_rate FROM clean_typed GROUP BY 1, 2),
+clean_priced AS (
+    SELECT p.*, s.is_chargeback, CASE WHEN p.currency = 'USD' THEN CAST(amount AS DOUBLE)
+        ELSE CAST(amount AS DOUBLE) / coalesce(own_rate, usual_rate) END AS amount_usd
+    FROM clean_typed p LEFT JOIN clean_status s ON p.external_ref = s.external_ref
+    LEFT JOIN clean_rates r ON p.currency = r.currency AND CAST(p.transaction_timestamp AS DATE) = r.day),
+clean_payments AS (
+    SELECT *, CASE WHEN state = 'ACCEPTED' AND is_chargeback IS NOT TRUE THEN amount_usd ELSE 0.0 END AS net_revenue_usd FROM clean_priced)"""
+
+CLEAN_TRANSACTIONS = "WITH " + _CLEAN_PAYMENTS.strip() + """
+SELECT external_ref, source, transaction_timestamp, state, country, currency, amount, amount_usd, is_chargeback, net_revenue_usd
+FROM clean_payments"""
+
+CURRENCY_EFFECT_ON_REVENUE = "WITH " + _CLEAN_PAYMENTS.strip() + """
+, months AS (
+    SELECT CAST(date_trunc('month', transaction_timestamp) AS DATE) AS month, currency,
+        CAST(coalesce(sum(amount) FILTER (WHERE state = 'ACCEPTED' AND is_chargeback IS NOT TRUE), 0) AS DOUBLE) AS l,
+        CASE WHEN currency = 'USD' THEN 1.0 ELSE median(own_rate) END AS r
+    FROM clean_payments WHERE transaction_timestamp IS NOT NULL AND currency IS NOT NULL GROUP BY 1, 2),
+pairs AS (
+    SELECT coalesce(b.month, CAST(a.month + INTERVAL 1 MONTH AS DATE)) AS month_start, coalesce(b.currency, a.currency) AS currency,
+        coalesce(a.l, 0) AS l0, coalesce(b.l, 0) AS l1, coalesce(a.r, b.r) AS r0, coalesce(b.r, a.r) AS r1
+    FROM months a FULL JOIN months b ON a.month + INTERVAL 1 MONTH = b.month AND a.currency = b.currency)
+SELECT month_start, currency, round(l0 / r0, 2) AS previous_usd, round(l1 / r1, 2) AS current_usd,
+    round((l1 - l0) / r0, 2) AS sales_effect_usd, round(l1 / r1 - l1 / r0, 2) AS rate_effect_usd
+FROM pairs WHERE r0 IS NOT NULL AND month_start IN (SELECT month FROM months)
+    AND CAST(month_start - INTERVAL 1 MONTH AS DATE) IN (SELECT month FROM months)"""
+
+
+def _net_by(acceptance: str, chargebacks: str, columns: str) -> str:
+    return (f"(WITH {_staged(acceptance, chargebacks)} SELECT {columns}, coalesce(sum(net_revenue_usd), 0) AS net "
+            "FROM payment_transactions GROUP BY ALL)")
+
+
+_LATE = "external_ref IS NOT NULL AND external_ref NOT IN (SELECT external_ref FROM acceptance_report WHERE external_ref IS NOT NULL)"
+RESTATEMENT_BRIDGE = f"""
+WITH {_acceptance_merge().strip()}, {_CHARGEBACK_MERGE.strip()},
+parts AS (
+    SELECT transaction_date, 1 AS part, net FROM {_net_by("acceptance_report", "chargeback_report", "transaction_date")}
+    UNION ALL SELECT transaction_date, 2, net FROM {_net_by("acceptance_report", "merged_chargebacks", "transaction_date")}
+    UNION ALL SELECT transaction_date, CASE WHEN late THEN 4 ELSE 3 END, net
+    FROM {_net_by("merged_acceptance", "merged_chargebacks", f"transaction_date, {_LATE} AS late")}),
+sums AS (
+    SELECT transaction_date, {", ".join(f"coalesce(sum(net) FILTER (WHERE part = {k}), 0) AS n{k}" for k in (1, 2, 3, 4))}
+    FROM parts GROUP BY transaction_date)
+SELECT transaction_date, round(n1, 2) AS reported_net_usd, round(n2 - n1, 2) AS chargeback_change_usd,
+    round(n3 - n2, 2) AS restated_change_usd, round(n4, 2) AS late_transactions_usd, round(n3 + n4, 2) AS current_net_usd
+FROM sums"""
+
+ACCEPTANCE_RATE_ANOMALIES = _with("""
+, days AS (
+    SELECT country, transaction_date, count(*) AS n, count(*) FILTER (WHERE state = 'ACCEPTED') AS a
+    FROM stage_acceptance WHERE transaction_date IS NOT NULL GROUP BY ALL),
+beside AS (
+    SELECT d.country, d.transaction_date, d.n, d.a, CAST(sum(b.n) AS BIGINT) AS bn, CAST(sum(b.a) AS BIGINT) AS ba
+    FROM days d JOIN days b ON d.country IS NOT DISTINCT FROM b.country
+        AND b.transaction_date BETWEEN d.transaction_date - INTERVAL 28 DAY AND d.transaction_date - INTERVAL 1 DAY GROUP BY ALL),
+scored AS (
+    SELECT *, (a + ba) / (n + bn) AS q, round(CASE WHEN q > 0 AND q < 1 THEN (a / n - ba / bn) / sqrt(q * (1 - q) * (1 / n + 1 / bn)) END, 6) AS z
+    FROM beside)
+SELECT country, transaction_date, n AS transactions, a AS accepted, bn AS baseline_transactions, ba AS baseline_accepted,
+    z AS z_score, coalesce(abs(z) >= 3, false) AS is_anomaly FROM scored""")
+
+ACCEPTANCE_CHANGE_DRIVERS = _with("""
+, pairs AS (
+    SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS m, country, currency, count(*) AS n, count(*) FILTER (WHERE is_accepted) AS a
+    FROM payment_transactions WHERE transaction_date IS NOT NULL GROUP BY ALL),
+rated AS (
+    SELECT m, country, currency, n / sum(n) OVER (PARTITION BY m) AS s, a / n * 100 AS r, sum(a) OVER (PARTITION BY m) / sum(n) OVER (PARTITION BY m) * 100 AS total
+    FROM pairs),
+compared AS (
+    SELECT coalesce(y.m, CAST(x.m + INTERVAL 1 MONTH AS DATE)) AS month_start, coalesce(y.country, x.country) AS country, coalesce(y.currency, x.currency) AS currency,
+        coalesce(x.s, 0) AS s0, coalesce(y.s, 0) AS s1, coalesce(x.r, y.r) AS r0, y.r AS r1
+    FROM rated x FULL JOIN rated y ON x.m + INTERVAL 1 MONTH = y.m AND x.country IS NOT DISTINCT FROM y.country AND x.currency IS NOT DISTINCT FROM y.currency),
+totals AS (SELECT DISTINCT m, total FROM rated)
+SELECT month_start, country, currency, round((s1 - s0) * (r0 - t.total), 6) AS mix_effect, round(coalesce(s1 * (r1 - r0), 0), 6) AS rate_effect
+FROM compared JOIN totals t ON t.m + INTERVAL 1 MONTH = month_start WHERE month_start IN (SELECT m FROM totals)""")
+
+MISSING_CHARGEBACK_CAUSES = _with(f"""
+, spelled AS (SELECT {_clean("external_ref")} AS k, min(external_ref) AS matched FROM chargeback_report WHERE external_ref IS NOT NULL GROUP BY 1),
+late AS (SELECT DISTINCT external_ref FROM chargeback_updates WHERE chargeback IN ('TRUE', 'FALSE'))
+SELECT t.external_ref, transaction_date, source, country, state,
+    CASE WHEN t.external_ref IS NULL THEN 'null_key' WHEN matched IS NOT NULL THEN 'respelled_key'
+         WHEN l.external_ref IS NOT NULL THEN 'late_notice' ELSE 'no_record' END AS cause, matched AS matched_ref
+FROM payment_transactions t LEFT JOIN spelled ON {_clean("t.external_ref")} = k LEFT JOIN late l ON t.external_ref = l.external_ref
+WHERE is_missing_chargeback_data""")
+
+OUTLIER_AMOUNTS = _with(f"""
+, logs AS (SELECT *, {_clean("currency")} AS g, ln(CAST(amount AS DOUBLE)) AS v FROM stage_acceptance WHERE amount > 0 AND currency IS NOT NULL),
+middles AS (SELECT g, median(v) AS m, count(*) AS n FROM logs GROUP BY g),
+spreads AS (SELECT g, any_value(m) AS m, 1.4826 * median(abs(v - m)) AS s FROM logs JOIN middles USING (g) WHERE n >= 30 GROUP BY g)
+SELECT external_ref, transaction_date, country, currency, state, amount, amount_usd, exp(m) AS usual_amount, round((v - m) / s, 6) AS deviation
+FROM logs JOIN spreads USING (g) WHERE s > 0 AND abs(v - m) > 4 * s""")
+
+STREAM_DISPUTE_CASES = _with("""
+, paid AS (
+    SELECT external_ref, transaction_date, country, currency, amount FROM stage_acceptance WHERE state = 'ACCEPTED' AND external_ref IS NOT NULL),
+opened AS (SELECT external_ref, min(received_at) AS opened_at FROM chargeback_updates WHERE chargeback = 'TRUE' GROUP BY external_ref),
+final AS (
+    SELECT external_ref, bool_and(chargeback = 'FALSE') AS closed FROM (
+        SELECT *, max(received_at) OVER (PARTITION BY external_ref) AS top_at FROM chargeback_updates WHERE chargeback IN ('TRUE', 'FALSE'))
+    WHERE received_at = top_at GROUP BY external_ref)
+SELECT p.external_ref, any_value(opened_at) AS opened_at,
+    """ + ", ".join(f"CASE WHEN min({c}) = max({c}) AND count({c}) = count(*) THEN min({c}) END AS {c}"
+                          for c in ("transaction_date", "country", "currency", "amount")) + """,
+    NOT any_value(closed) AS is_open
+FROM paid p JOIN opened o ON p.external_ref = o.external_ref JOIN final f ON p.external_ref = f.external_ref GROUP BY p.external_ref""")

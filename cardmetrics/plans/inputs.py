@@ -73,7 +73,7 @@ class Reports:
 
         Only chargebacks of their keys are counted, so neither report is shuffled.
         """
-        rows = storage.materialize(rows, f"{storage.workspace(self.spark, job, self.data_dir)}/rows")
+        rows = storage.stored(rows, job)
         keys = rows.select("external_ref").where("external_ref is not null").distinct()
         notices = filter_by_keys(self.staged_chargebacks, keys, "external_ref", "left_semi", rows.count())
         return transactions.payment_transactions(rows, notices)

@@ -17,10 +17,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_unique(r.overlap, r.daily)
 
 
-def _stored_marts(spark: SparkSession, r: Reports, job: str) -> dict[str, DataFrame]:
+def _stored_marts(r: Reports, job: str) -> dict[str, DataFrame]:
     """The three marts derived from one materialized (date, country, currency) table, for jobs checking several."""
-    target = storage.workspace(spark, job, r.data_dir)
-    partials = storage.materialize(marts.summary_partials(r.weighted), f"{target}/_partials")
+    partials = storage.stored(marts.summary_partials(r.weighted), job)
     return {"daily_metrics": marts.daily_metrics_from(partials),
             "country_metrics": marts.country_metrics_from(partials),
             "payment_summary": marts.payment_summary_from(partials)}
@@ -67,7 +66,7 @@ def _not_null_rows(r: Reports, stats: DataFrame, stored: dict[str, DataFrame]) -
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every declared not-null column (zero counts included)."""
     r = Reports(spark, data_dir)
-    return _not_null_rows(r, _acceptance_stats(r), _stored_marts(spark, r, "check_not_null"))
+    return _not_null_rows(r, _acceptance_stats(r), _stored_marts(r, "check_not_null"))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str, values=VALID_STATES) -> DataFrame:
@@ -90,7 +89,7 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     r = Reports(spark, data_dir)
     stats = _acceptance_stats(r)
-    stored = _stored_marts(spark, r, "run_data_tests")
+    stored = _stored_marts(r, "run_data_tests")
     ov = r.overlap.where(F.col("external_ref").isNotNull())
     tx_n = F.col("acc_n") * F.coalesce(F.col("cb_n"), F.lit(1))
     unique = ov.agg(
@@ -123,19 +122,17 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_acceptance_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split staged acceptance rows into a clean table and a quarantine with reasons; return the quarantine.
 
-    Both tables are written under ``target`` (default: the session's shared
-    folder); the flagged rows are computed once into a table and both outputs
-    are split from it, so the two tables always partition the same input.
+    The flagged rows are written once, as one table under ``target`` (default: a
+    new folder in the session's shared one) with a partition ``clean=true`` and
+    one ``clean=false``, so the two always make up the same input.
     """
-    target = target or storage.workspace(spark, "validate_acceptance_report", data_dir)
+    target = target or storage.run_folder(spark, "validate_acceptance_report")
     staged = Reports(spark, data_dir).staged_acceptance
     repeated = storage.materialize(quality.repeated_keys(staged), f"{target}/_repeated_keys")
-    flagged = storage.materialize(quality.validate_staged_acceptance(staged, repeated, repeated.count()),
-                                  f"{target}/_flagged")
-    storage.publish(flagged.where(F.size("reasons") == 0).drop("reasons"), f"{target}/clean")
-    storage.publish(flagged.where(F.size("reasons") > 0), f"{target}/quarantine")
-    quarantined = storage.read_table(spark, f"{target}/quarantine")
-    return quarantined.select("external_ref", "ref", "transaction_date", "reasons")
+    flagged = quality.validate_staged_acceptance(staged, repeated, repeated.count())
+    storage.publish(flagged.withColumn("clean", F.size("reasons") == 0), f"{target}/validated", ["clean"], one_task_each=False)
+    validated = storage.read_table(spark, f"{target}/validated")
+    return validated.where(~F.col("clean")).select("external_ref", "ref", "transaction_date", "reasons")
 
 
 def invalid_rates(spark: SparkSession, data_dir: str) -> DataFrame:

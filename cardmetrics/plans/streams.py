@@ -11,7 +11,7 @@ from cardmetrics.streaming import streams as S
 # Version of the streams' state and sink layout. It is part of every stream's folder, so a
 # change to a stream's stateful logic starts from fresh progress instead of resuming
 # from state written by an incompatible earlier version.
-STREAM_LAYOUT = "v4"
+STREAM_LAYOUT = "v5"
 
 
 def _target(spark: SparkSession, job: str, data_dir: str, name: str) -> str:
@@ -51,7 +51,7 @@ def stream_declined_alerts(spark: SparkSession, data_dir: str, threshold: float
 def stream_chargeback_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Latest chargeback status per transaction maintained from the stream of notices."""
     target = target or _target(spark, "stream_chargeback_status", data_dir, "chargeback_updates")
-    S.run_status_changelog(S.latest_status_changes(_source(spark, data_dir, "chargeback_updates")), target)
+    S.run_changelog(S.latest_status_changes(_source(spark, data_dir, "chargeback_updates")), target)
     return S.current_status(storage.read_table(spark, f"{target}/changes"))
 
 
@@ -60,3 +60,13 @@ def stream_dedupe_acceptance(spark: SparkSession, data_dir: str, target: str | N
     target = target or _target(spark, "stream_dedupe_acceptance", data_dir, "acceptance_report")
     S.dedupe_by_key(_source(spark, data_dir, "acceptance_report"), target)
     return storage.read_table(spark, f"{target}/deduped", reports.ACCEPTANCE_SCHEMA)
+
+
+def stream_dispute_cases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A dispute case for each accepted payment charged back, opened once the streams of payments and notices have both told of it."""
+    names = ("acceptance_report", "chargeback_updates")
+    if target is None:
+        base = f"{storage.workspace(spark, 'stream_dispute_cases', data_dir)}/{STREAM_LAYOUT}"
+        target = "/".join([base, *(storage.generation(spark, reports.table_path(data_dir, name), f"{base}/files_{name}") for name in names)])
+    S.run_changelog(S.dispute_changes(*(_source(spark, data_dir, name) for name in names)), target)
+    return S.dispute_cases(storage.read_table(spark, f"{target}/changes"))

@@ -43,6 +43,11 @@ def workspace(spark: SparkSession, job: str, source: str | None = None) -> str:
     return "/".join(parts)
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared folder, so that no later call of ``job`` replaces what this one returns."""
+    return f"{workspace(spark, job)}/{uuid.uuid4().hex}"
+
+
 def publish(df: DataFrame, path: str, partition_by=None, only_present_partitions: bool = False,
             one_task_each: bool = True) -> None:
     """Replace the Parquet table at ``path`` with ``df``, optionally partitioned by ``partition_by``.
@@ -72,10 +77,7 @@ def generation(spark: SparkSession, path: str, ledger: str) -> str:
     files = (spark.read.format("binaryFile").load(path)
              .select("path", F.col("modificationTime").cast("string").alias("modified"), "length"))
     now = {tuple(row) for row in files.collect()}
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
-    known = []
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        known = spark.read.parquet(ledger).collect()
+    known = spark.read.parquet(ledger).collect() if exists(spark, ledger) else []
     name = known[0]["generation"] if known and {tuple(row)[1:] for row in known} <= now else uuid.uuid4().hex
     publish(spark.createDataFrame([(name, *row) for row in sorted(now)],
                                   "generation string, path string, modified string, length long").coalesce(1), ledger)
@@ -89,6 +91,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a file of the tables at ``paths`` is added, removed or rewritten; only listings are read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    digest = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return "{}/{}".format(*files.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared storage and read back."""
+    return materialize(df, run_folder(df.sparkSession, job))
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` (in a shared folder) and return it read back.
 
@@ -97,3 +116,28 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     publish(df, path)
     return read_table(df.sparkSession, path, df.schema)
+
+
+def name_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Let SQL read the published table at ``path`` as ``name``, in every session that shares the catalog.
+
+    The name is a view of the catalog, so it outlasts this session as far as the
+    catalog does, and a new build replaces what it shows in one step. A table of
+    that name is never touched; it makes the call fail.
+    """
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+
+
+def store_in_buckets(df: DataFrame, name: str, path: str, key: str, buckets: int) -> None:
+    """Store ``df`` at ``path``, a new folder, as the catalog table ``name``, cut and sorted by ``key``.
+
+    Joins by ``key`` of tables with equally many buckets need no shuffle. An
+    earlier table made here is replaced; its files stay. One that Spark manages is never dropped.
+    """
+    catalog = df.sparkSession.catalog
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and was not made by this function")
+        df.sparkSession.sql(f"DROP TABLE {name}")
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +35,18 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, bytes_per_
     return reader.parquet(path)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB on local disk, with copies in their checkpoint, not on the heap."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything present at its start, then stop."""
     query.awaitTermination()
@@ -118,7 +133,7 @@ def latest_status_changes(notices: DataFrame) -> DataFrame:
     )
 
 
-def run_status_changelog(changes: DataFrame, target: str) -> None:
+def run_changelog(changes: DataFrame, target: str) -> None:
     """Write the keys each batch changed to ``target/changes``, partitioned by batch id.
 
     Update mode emits only the keys a batch touched; rewriting that batch's
@@ -128,10 +143,11 @@ def run_status_changelog(changes: DataFrame, target: str) -> None:
         storage.publish(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                         f"{target}/changes", ["batch_id"], only_present_partitions=True, one_task_each=False)
 
-    q = (changes.writeStream.outputMode("update")
-         .option("checkpointLocation", f"{target}/_checkpoints/changes")
-         .foreachBatch(write).trigger(availableNow=True)
-         .queryName(f"chargeback_status_{abs(hash(target))}").start())
+    with state_on_disk(changes.sparkSession):
+        q = (changes.writeStream.outputMode("update")
+             .option("checkpointLocation", f"{target}/_checkpoints/changes")
+             .foreachBatch(write).trigger(availableNow=True)
+             .queryName(f"changes_{abs(hash(target))}").start())
     run_until_caught_up(q)
 
 
@@ -147,8 +163,43 @@ def current_status(changes: DataFrame) -> DataFrame:
 def dedupe_by_key(stream: DataFrame, target: str) -> None:
     """Append one row per non-NULL transaction key to ``target/deduped``; state remembers every key emitted."""
     deduped = stream.where(F.col("external_ref").isNotNull()).dropDuplicates(["external_ref"])
-    q = (deduped.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{target}/_checkpoints/deduped")
-         .trigger(availableNow=True).queryName(f"dedupe_{abs(hash(target))}")
-         .start(f"{target}/deduped"))
+    with state_on_disk(stream.sparkSession):
+        q = (deduped.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{target}/_checkpoints/deduped")
+             .trigger(availableNow=True).queryName(f"dedupe_{abs(hash(target))}")
+             .start(f"{target}/deduped"))
     run_until_caught_up(q)
+
+
+_CASE_COLUMNS = ("transaction_date", "country", "currency", "amount")
+
+
+def dispute_changes(payments: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per key, what both streams have told so far: its accepted payments and its chargeback notices.
+
+    The two are one stream with one state per key, so it does not matter which
+    arrives first or how much later the other follows.
+    """
+    accepted = stage_acceptance(payments).where(is_state(F.col("state"), ACCEPTED)).select("external_ref", F.struct(*_CASE_COLUMNS).alias("paid"))
+    good = with_problem(notices, "chargeback").where(F.col("problem").isNull())
+    told = good.select("external_ref", F.struct("received_at", "chargeback").alias("notice"))
+    nothing = lambda stream, name: F.lit(None).cast(stream.schema[name].dataType).alias(name)
+    both = accepted.select("*", nothing(told, "notice")).union(told.select("external_ref", nothing(accepted, "paid"), "notice"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("notice.received_at"))
+    flag = F.col("notice.chargeback").alias("v")
+    heard = F.col("notice").isNotNull()
+    return both.where(F.col("external_ref").isNotNull()).groupBy("external_ref").agg(
+        F.count("paid").alias("payments"),
+        *(how(f"paid.{c}").alias(f"{name}_{c}") for c in _CASE_COLUMNS for name, how in (("low", F.min), ("high", F.max), ("known", F.count))),
+        F.min(F.when(F.col("notice.chargeback") == "TRUE", F.col("notice.received_at"))).alias("opened_at"),
+        F.max(F.when(heard, F.struct(F.col("notice.received_at").alias("t"), flag))).alias("_hi"),
+        F.min(F.when(heard, F.struct((-micros).alias("t"), flag))).alias("_lo"))
+
+
+def dispute_cases(changes: DataFrame) -> DataFrame:
+    """The cases as the changelog of :func:`dispute_changes` has them last; closed where the final notice takes the chargeback back."""
+    latest = changes.groupBy("external_ref").agg(F.max_by(F.struct(*(c for c in changes.columns if c not in ("external_ref", "batch_id"))), "batch_id").alias("s"))
+    rows = latest.select("external_ref", "s.*").where((F.col("payments") > 0) & F.col("opened_at").isNotNull())
+    agreed = lambda c: F.when((F.col(f"low_{c}") == F.col(f"high_{c}")) & (F.col(f"known_{c}") == F.col("payments")), F.col(f"low_{c}")).alias(c)
+    closed = (F.col("_hi.v") == "FALSE") & (F.col("_lo.v") == "FALSE")
+    return rows.select("external_ref", "opened_at", *map(agreed, _CASE_COLUMNS), (~closed).alias("is_open"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardmetrics.plans import analyst, deliveries, duckdb_sql, models, publish, quality, streams
+from cardmetrics.plans import analyst, deliveries, duckdb_sql, models, payments, publish, quality, streams
 from tests.frames import assert_same, duck, to_pandas
 
 CASES = {
@@ -67,6 +67,14 @@ CASES = {
     "processor_comparison": (analyst.processor_comparison, duckdb_sql.PROCESSOR_COMPARISON),
     "weekly_country_metrics": (analyst.weekly_country_metrics, duckdb_sql.WEEKLY_COUNTRY_METRICS),
     "chargeback_latency": (analyst.chargeback_latency, duckdb_sql.CHARGEBACK_LATENCY),
+    "clean_transactions": (payments.clean_transactions, duckdb_sql.CLEAN_TRANSACTIONS),
+    "currency_effect_on_revenue": (payments.currency_effect_on_revenue, duckdb_sql.CURRENCY_EFFECT_ON_REVENUE),
+    "restatement_bridge": (payments.restatement_bridge, duckdb_sql.RESTATEMENT_BRIDGE),
+    "acceptance_rate_anomalies": (payments.acceptance_rate_anomalies, duckdb_sql.ACCEPTANCE_RATE_ANOMALIES),
+    "acceptance_change_drivers": (payments.acceptance_change_drivers, duckdb_sql.ACCEPTANCE_CHANGE_DRIVERS),
+    "missing_chargeback_causes": (payments.missing_chargeback_causes, duckdb_sql.MISSING_CHARGEBACK_CAUSES),
+    "outlier_amounts": (payments.outlier_amounts, duckdb_sql.OUTLIER_AMOUNTS),
+    "stream_dispute_cases": (streams.stream_dispute_cases, duckdb_sql.STREAM_DISPUTE_CASES),
 }
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmetrics.operators.common import repeat_rows
-from cardmetrics.plans import analyst, learning, models, publish, streams
+from cardmetrics.plans import analyst, deliveries, learning, models, publish, streams
 from cardmetrics.sources import reports
 from tests.frames import assert_same, duck, to_pandas
 
@@ -106,8 +106,8 @@ def test_load_rejects_a_changed_header(spark, tiny):
 def test_incremental_summary_equals_full_rebuild(spark, odd):
     target = tempfile.mkdtemp(prefix="refresh-")
     refreshed_daily = publish.incremental_refresh(spark, odd, target)
-    merged_acc = spark.read.parquet(f"{target}/deliveries/acceptance_report/merged")
-    merged_cb = spark.read.parquet(f"{target}/deliveries/chargeback_report/merged")
+    merged_acc = deliveries.merge_acceptance_updates(spark, odd)
+    merged_cb = deliveries.merge_chargeback_updates(spark, odd)
     from cardmetrics.plans.inputs import Reports
     fresh = Reports(spark, odd, acceptance=merged_acc, chargebacks=merged_cb)
     stored_summary = spark.read.parquet(f"{target}/marts/payment_summary")

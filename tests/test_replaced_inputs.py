@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmetrics.functions import rates
-from cardmetrics.operators import deliveries, learning, reconcile, reports
+from cardmetrics.operators import history, learning, reconcile, reports
 from cardmetrics.plans import publish, streams
 from cardmetrics.sources.reports import ACCEPTANCE_COLUMNS, ACCEPTANCE_SCHEMA, ACCEPTANCE_UPDATES_SCHEMA, CHARGEBACK_SCHEMA
 from cardmetrics.streaming import streams as S
@@ -43,7 +43,7 @@ def test_exposure_counts_each_payment_in_the_week_of_its_first_notice(spark):
 def test_a_repeated_delivery_changes_no_key(spark):
     base = spark.createDataFrame([("a", "1"), ("b", "1"), ("c", "1"), ("c", "1"), ("d", None)], "external_ref string, v string")
     winners = spark.createDataFrame([("a", "1"), ("b", "2"), ("c", "1"), ("d", None), ("e", "1")], "external_ref string, v string")
-    found = deliveries.changed_keys(base, winners, ("external_ref", "v"))
+    found = history.changed_between(base, winners.limit(0), winners, ("external_ref", "v"))
     assert sorted(r.external_ref for r in found.collect()) == ["b", "c", "e"]
 
 
