@@ -19,7 +19,7 @@ def copy_tables(spark, source, target, received=None):
     for name in TABLES if received is None else TABLES[2:]:
         rows = spark.read.parquet(f"{source}/{name}.parquet")
         if name.endswith("updates") and received is not None:
-            rows = rows.where(F.col("received_at") <= received)
+            rows = rows.where(F.col("received_at") <= F.lit(str(received)).cast("timestamp_ntz"))
         rows.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
 
 

@@ -129,7 +129,8 @@ def test_hotspots_equal_comparing_every_segment(spark):
                     shown = [values[held.index(k)] if k in held else None for k in range(5)]
                     expected[(",".join(outliers.SEGMENT[k] for k in held), *shown)] = (n, d, round(min(scores), 6))
     found = {tuple(x)[:6]: (x.transactions, x.declined, x.lowest_z) for x in outliers.decline_hotspots(outliers.segment_counts(staged)).collect()}
-    assert found == pytest.approx(expected) and len(expected) >= 3
+    assert set(found) == set(expected) and len(expected) >= 3
+    assert all(found[x] == pytest.approx(expected[x]) for x in found)
 
 
 def test_an_earlier_result_survives_a_second_call(spark, tiny, tmp_path):
