@@ -19,21 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmetrics.llm.documents import stored
+
 ROLES = ("system", "user", "assistant")
 #: A state is a role's number, plus the number of roles if the line continues a turn.
 STATES = 2 * len(ROLES)
 FIT_TRANSCRIPTS = 20_000
 MAX_MARKERS = 500
+#: A marker names a speaker if it opens at least this share of all turns; others are part of what is said.
+SPEAKER_SHARE = 0.005
 
 _MARKER = re.compile(r"\s*([#>*\[]{0,3}\s*\w[\w ]{0,20}?[\]*]{0,2}\s*:)\s*")
 
 
 class ChatModel(NamedTuple):
-    """Logarithms of chances: of first states, of steps between states, and per state of each thing seen."""
+    """Logarithms of chances: of first states, of steps between states, and per state of each thing seen. ``speakers`` are the markers that name one."""
 
     first: np.ndarray
     steps: np.ndarray
     seen: dict[tuple[str, str], np.ndarray]
+    speakers: frozenset[str]
 
 
 def split_marker(line: str) -> tuple[str, str]:
@@ -69,15 +74,18 @@ def fit_model(examples: DataFrame, limit: int = FIT_TRANSCRIPTS) -> ChatModel:
     chosen = examples.select("text", "states")
     share = limit / max(1, chosen.count())
     chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    counts = (chosen.mapInArrow(run, "kind string, value string, state long, uses long").groupBy("kind", "value")
-              .agg(*(F.sum(F.when(F.col("state") == k, F.col("uses")).otherwise(0)).alias(f"s{k}") for k in range(STATES)), F.sum("uses").alias("uses"))
-              .orderBy(F.desc("uses"), "kind", "value").limit(MAX_MARKERS).collect())
+    counts = stored(chosen.mapInArrow(run, "kind string, value string, state long, uses long").groupBy("kind", "value")
+              .agg(*(F.sum(F.when(F.col("state") == k, F.col("uses")).otherwise(0)).alias(f"s{k}") for k in range(STATES)), F.sum("uses").alias("uses")), "chat_format")
+    marker = F.col("kind") == "marker"
+    counts = counts.where(~marker).collect() + counts.where(marker).orderBy(F.desc("uses"), "value").limit(MAX_MARKERS).collect()
     table = {(x["kind"], x["value"]): np.array([x[f"s{k}"] for k in range(STATES)], float) for x in counts}
     total = sum((n for (kind, _), n in table.items() if kind == "length"), np.ones(STATES))
     first = table.get(("step", "-1"), np.zeros(STATES)) + 0.1
     steps = np.array([table.get(("step", str(k)), np.zeros(STATES)) + 0.1 for k in range(STATES)])
     return ChatModel(np.log(first / first.sum()), np.log(steps / steps.sum(axis=1, keepdims=True)),
-                     {key: np.log((n + 0.1) / (total + 1)) for key, n in table.items() if key[0] != "step"})
+                     {key: np.log((n + 0.1) / (total + 1)) for key, n in table.items() if key[0] != "step"},
+                     frozenset(value for (kind, value), n in table.items() if kind == "marker" and value
+                               and n[:len(ROLES)].sum() >= SPEAKER_SHARE * total[:len(ROLES)].sum()))
 
 
 def likely_states(lines: list[str], model: ChatModel) -> list[int]:
@@ -98,13 +106,14 @@ def likely_states(lines: list[str], model: ChatModel) -> list[int]:
 
 
 def parse_turns(text: str, model: ChatModel) -> list[tuple[str, str]]:
-    """Roles and texts of the turns, without speaker markers."""
+    """Roles and texts of the turns, without the markers of known speakers."""
     turns: list[tuple[str, list[str]]] = []
     lines = text.split("\n")
     for line, state in zip(lines, likely_states(lines, model)):
         role = ROLES[state % len(ROLES)]
         if state < len(ROLES) or not turns or turns[-1][0] != role:
-            turns.append((role, [split_marker(line)[1]]))
+            marker, rest = split_marker(line)
+            turns.append((role, [rest if marker in model.speakers else line]))
         else:
             turns[-1][1].append(line)
     return [(role, "\n".join(part)) for role, part in turns]

@@ -22,6 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cardmetrics.llm import text_arrays
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_WORDS = 6
@@ -247,7 +250,7 @@ def fit_field(docs: DataFrame, most: int = FIT_FORMS) -> SpanField:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text").to_pylist():
+            for text in (x for _, texts in text_arrays.slices(batch, batch.column("text")) for x in texts.to_pylist()):
                 if text and _MARKED.search(text):
                     found = pattern_spans(text)
                     for words in marked_runs(text):
@@ -302,8 +305,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     field = fit_field(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [find_spans(text or "", field) for text in batch.column("text").to_pylist()]
+        for batch, texts in (part for whole in batches for part in text_arrays.slices(whole, whole.column("text"))):
+            found = [find_spans(text or "", field) for text in texts.to_pylist()]
             counts = [pa.array([sum(x.kind == kind for x in base) for base, _ in found], pa.int64()) for kind in range(len(KINDS))]
             digests = [hashlib.sha256(_listed(base).encode()).hexdigest() for base, _ in found]
             yield pa.RecordBatch.from_arrays(
@@ -329,10 +332,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     field = fit_field(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text and mask(text, find_spans(text, field)[1]) for text in batch.column("row").field("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "masked"])
+        for batch, texts in (part for whole in batches for part in text_arrays.slices(whole, whole.column("row").field("text"))):
+            masked = [text and mask(text, find_spans(text, field)[1]) for text in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(masked, pa.string())], ["row", "masked"])
 
     rows = docs.select(F.struct("*").alias("row"))
-    masked = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, masked string")
+    masked = rows.mapInArrow(run, StructType([*rows.schema]).add("masked", "string"))
     return masked.select(*(F.col("masked").alias(x) if x == "text" else F.col(f"row.`{x}`") for x in docs.columns))

@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cardmetrics.llm import text_arrays
 from cardmetrics.llm.documents import stored
@@ -84,9 +85,8 @@ def count_features(docs: DataFrame, keep: tuple[str, ...] | None = None) -> Data
     A null text has no words and no lines.
     """
     rows = docs.select(F.struct("*").alias("row"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, " + ", ".join(f"{x} bigint" for x in COUNTS)
-    counted = rows.mapInArrow(_count, schema)
-    return counted if keep is None else counted.select(F.struct(*(f"row.{x}" for x in keep)).alias("row"), *COUNTS)
+    counted = rows.mapInArrow(_count, StructType([*rows.schema, *(StructField(x, LongType()) for x in COUNTS)]))
+    return counted if keep is None else counted.select(F.struct(*(f"row.`{x}`" for x in keep)).alias("row"), *COUNTS)
 
 
 def _percent(part: str, whole: str) -> F.Column:

@@ -52,9 +52,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
             .select("row", "shard", (F.col("start") + F.col("place")).alias("slot")))
 
 
+def own_names(columns: list[str]) -> tuple[str, str]:
+    """What the shard and slot are called beside ``columns``: ``shard`` and ``slot``, with underscores behind them if these are taken."""
+    taken, names = {x.lower() for x in columns}, []
+    for name in ("shard", "slot"):
+        while name in taken:
+            name += "_"
+        names.append(name)
+    return names[0], names[1]
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write what ``shuffle_into_shards`` gives as Parquet, one folder per shard whose files follow each other in slot order."""
-    sharded.select("row.*", "shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write what ``shuffle_into_shards`` gives as Parquet, one folder per shard whose files follow each other in slot order.
+
+    The files have the columns of the rows and the two of ``own_names``.
+    """
+    shard, slot = own_names(sharded.schema["row"].dataType.names)
+    (sharded.select("row.*", F.col("shard").alias(shard), F.col("slot").alias(slot))
+     .sortWithinPartitions(shard, slot).write.partitionBy(shard).parquet(path))
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
@@ -66,9 +81,10 @@ def shard_documents(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFram
     """
     path = f"{storage.workspace(docs.sparkSession, 'sharding')}/{uuid.uuid4().hex}"
     write_shards(shuffle_into_shards(docs, shards, seed), path)
-    written = docs.sparkSession.read.schema(StructType([*docs.schema]).add("slot", "long").add("shard", "integer")).parquet(path)
+    shard, slot = own_names(docs.columns)
+    written = docs.sparkSession.read.schema(StructType([*docs.schema]).add(slot, "long").add(shard, "integer")).parquet(path)
     text = F.coalesce("text", F.lit(""))
     key = F.col("doc_id")
     return written.select(
         key.cast("long").alias("doc_id"), (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot", shard_of(key, shards + 1, seed).alias("grown_shard"))
+        F.lit("key").alias("law"), F.col(shard).alias("shard"), F.col(slot).alias("slot"), shard_of(key, shards + 1, seed).alias("grown_shard"))

@@ -8,6 +8,7 @@ arrays stay small however long a text is.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -121,10 +122,17 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The rows of ``batch`` with their texts, in runs of about ``max_bytes`` of text or one longer text."""
+    """The rows of ``batch`` with their texts, in runs of about ``max_bytes`` of text or one longer text.
+
+    Afterwards freed memory goes back to the system: Python workers outlive their
+    tasks, and what idle ones keep is missing to those at work.
+    """
     _, offsets = utf8(column)
     start = 0
     while start < len(column):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
         yield batch.slice(start, stop - start), column.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
