@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmetrics.operators import reports as Q
 from cardmetrics.operators.deliveries import with_problem
+from cardmetrics.operators.marts import transaction_partials
 from cardmetrics.operators.transactions import payment_transactions
 from cardmetrics.plans.inputs import Reports
 
@@ -91,7 +92,10 @@ def rolling_acceptance_rate(spark: SparkSession, data_dir: str, window_days: int
 def mart_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the daily mart beside the summary mart rolled up by date, with a match flag."""
     r = Reports(spark, data_dir)
-    return Q.mart_rollup_consistency(r.daily, r.summary)
+    # The daily figures are added up from the transactions themselves, so that an error in the pairs' sums shows.
+    daily = transaction_partials(r.weighted, ["transaction_date"]).select(
+        "transaction_date", F.col("total").alias("total_transactions"), F.col("net").alias("daily_net_revenue_usd"))
+    return Q.mart_rollup_consistency(daily, r.summary)
 
 
 def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
