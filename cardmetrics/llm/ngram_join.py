@@ -41,8 +41,9 @@ from cardmetrics.llm.documents import stored
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 SMALLEST_BAND = 5
-#: Length of the parity bitmap, a power of two.
+#: Lengths of the parity bitmaps, powers of two: one for all sets that meet, one for the few pairs left.
 BITMAP_BITS = 512
+WIDE_BITMAP_BITS = 4096
 #: Factor by which the number of sets compared with all others grows each time.
 MORE_COMPARED = 8
 #: Standard deviations between the expected number of non-empty segments and the least one needed.
@@ -125,10 +126,10 @@ def _set_id(shingles: np.ndarray) -> bytes | None:
     return np.array([shingles.sum(dtype=np.uint64), (shingles * shingles).sum(dtype=np.uint64)]).tobytes()
 
 
-def _bitmap(shingles: np.ndarray) -> np.ndarray:
+def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     """For each value of the hashes' low bits, whether an odd number of them has it."""
-    places = (shingles & np.uint64(BITMAP_BITS - 1)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=BITMAP_BITS) & 1).astype(np.uint8)).view(np.int64)
+    places = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _owner(set_id: bytes) -> int:
@@ -247,33 +248,44 @@ def _meetings(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     shared = (_signatures(docs, percent).repartition("signature").sortWithinPartitions("signature", "owner", "spare")
               .mapInArrow(_shared, "signature long, owner long, spare long, owners long"))
     by_use = Window.partitionBy("owner", "spare").orderBy(F.desc("owners"), "signature")
-    kept = (shared.withColumn("use", F.row_number().over(by_use)).where("use > shiftright(spare, 1)")
-            .select("signature", "owner").distinct())
+    kept = stored(shared.withColumn("use", F.row_number().over(by_use)).where("use > shiftright(spare, 1)")
+                  .select("signature", "owner").distinct(), "ngram_join")
+    # Similar sets mostly meet many times over; of the signatures with the same owners one is enough.
+    owned = kept.groupBy("signature").agg(F.count("*").alias("owners"), F.bit_xor("owner").alias("all"),
+                                          F.bit_xor(F.xxhash64("owner")).alias("mixed"))
+    telling = owned.where("owners > 1").groupBy("owners", "all", "mixed").agg(F.min("signature").alias("signature"))
+    kept = kept.join(telling, "signature", "left_semi")
     owners = members.where("set_id is not null").select("set_id", "owner", "n_shingles").distinct()
     return stored(kept.join(owners, "owner").select("signature", "set_id", "n_shingles"), "ngram_join")
 
 
 def _contents(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id``, ``shingles`` and ``bitmap`` of the sets in ``wanted``, computed again from one document each."""
-    schema = pa.schema([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64()))])
+    """``set_id``, ``shingles`` and the bitmaps ``bitmap`` and ``wide`` of the sets in ``wanted``, computed again from one document each."""
+    schema = pa.schema([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64())),
+                        ("wide", pa.list_(pa.int64()))])
 
     def make(doc_id, digest, shingles, seen):
         set_id = _set_id(shingles)
         if set_id is not None and set_id not in seen:
             seen.add(set_id)
-            yield set_id, shingles.view(np.int64), _bitmap(shingles)
+            yield set_id, shingles.view(np.int64), _bitmap(shingles, BITMAP_BITS), _bitmap(shingles, WIDE_BITMAP_BITS)
 
     wanted = wanted.select("set_id").distinct()
     ids = stored(members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(_first_row().alias("first"))
                  .select("first.doc_id", "first.digest"), "ngram_join")
     texts = _texts(docs)
     texts = texts.join(ids, _same_row(texts, ids), "left_semi")
-    sets = texts.mapInArrow(_per_document(make, schema), "set_id binary, shingles array<long>, bitmap array<long>")
+    sets = texts.mapInArrow(_per_document(make, schema), "set_id binary, shingles array<long>, bitmap array<long>, wide array<long>")
     return stored(sets.dropDuplicates(["set_id"]), "ngram_join")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the similarity, compared in full."""
+    """The pairs (``a``, ``b``) whose sets reach the similarity, compared in full unless their wide bitmaps differ too much."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(end), F.size("shingles").alias(f"size_{end}"), F.col("wide").alias(f"wide_{end}")), end)
+    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    pairs = stored(pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+                   .select("a", "b", "from", "to"), "ngram_join")
     ends = pairs.withColumn("set_id", F.explode(F.array("a", "b")))
     both = ends.join(sets.select("set_id", "shingles"), "set_id").groupBy(pairs.columns).agg(F.collect_list("shingles").alias("of"))
     common, total = F.size(F.array_intersect(F.col("of")[0], F.col("of")[1])), F.size(F.col("of")[0]) + F.size(F.col("of")[1])
@@ -294,6 +306,20 @@ def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
                   .select("set_id", F.coalesce("into", "component").alias("component")), "ngram_join")
 
 
+def _merge_likeliest_first(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Like ``_merge``, but of the pairs between two components the one least ``apart`` is compared first.
+
+    The others are compared only if their components are still separate then.
+    """
+    pairs = stored(pairs, "ngram_join")
+    likeliest = (pairs.groupBy(F.least("from", "to").alias("low"), F.greatest("from", "to").alias("high"))
+                 .agg(F.min(F.struct("apart", "a", "b", "from", "to")).alias("pair")).select("pair.*"))
+    merged = _merge(labels, likeliest.drop("apart"), sets, percent)
+    ends = [merged.select(F.col("set_id").alias(end), F.col("component").alias(name)) for end, name in (("a", "from"), ("b", "to"))]
+    rest = pairs.join(likeliest, ["a", "b"], "left_anti").select("a", "b").join(ends[0], "a").join(ends[1], "b")
+    return _merge(merged, rest.where(F.col("from") != F.col("to")), sets, percent)
+
+
 def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``component`` of all ``sets``, joined by links between sets that meet.
 
@@ -325,8 +351,8 @@ def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         alike = ((100 * F.least("n_shingles", "of_first") >= percent * F.greatest("n_shingles", "of_first"))
                  & ((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("of_first"))))
         pairs = (marked.join(first, "signature").where(alike & F.expr("place > before and component != from"))
-                 .select("a", F.col("set_id").alias("b"), "from", F.col("component").alias("to")).distinct())
-        labels = _merge(labels, pairs, sets, percent)
+                 .select("a", F.col("set_id").alias("b"), "from", F.col("component").alias("to"), apart.alias("apart")).distinct())
+        labels = _merge_likeliest_first(labels, pairs, sets, percent)
         meetings = meetings.where(F.col("place") > compared).select("signature", "set_id", "n_shingles")
         compared *= MORE_COMPARED
 
