@@ -5,9 +5,12 @@ merge by aggregation, so memory per line stays small however many sites there
 are; only lines whose estimate is close to the threshold get an exact distinct
 count. Lines with fewer occurrences than the threshold need neither.
 
-Where a whole document stands on that many sites, all its lines are shared, and
-removing them would leave no copy of it. Such documents are recognised by their
-similarity to each other and stay as they are, for the removal of near copies.
+Where a whole document stands on many sites, all its lines do, though none is
+boilerplate. Documents that consist mostly of widespread lines are therefore
+compared with each other, and the sites are counted again with one document for
+each group of similar ones. A notice then still has many sites and goes
+everywhere, also from pages that hold nothing else; the lines of a copied
+article have few and stay, for the removal of near copies.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from cardmetrics.llm.text_arrays import WHITE_SPACE
 MIN_SITES = 10
 #: Estimates within this share of the threshold are counted exactly: over six standard errors of a sketch.
 DOUBT = 0.1
-#: Documents of which more than this share would go are compared with each other, as they may be copies.
+#: Documents with more than this share of widespread lines are compared with each other, as they may be copies.
 MOSTLY_SHARED = 0.8
 #: A million hashes take 8 MB in every task.
 BROADCAST_LINES = 1_000_000
@@ -36,71 +39,88 @@ def _hashes(text: str) -> F.Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
 
 
-def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``line``, the hash of every line that at least ``min_sites`` distinct sites have. Null sites do not count."""
-    lines = (docs.where(F.col(site).isNotNull()).select(F.col(site).cast("string").alias("site"), F.explode(_hashes("text")).alias("line"))
-             .where("line is not null"))
+def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
+    """Every ``line`` that stands beside at least ``min_sites`` distinct values of ``site``."""
     frequent = stored(lines.groupBy("line").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_sites).select("line"), "line_dedup")
-    spread = lines.join(frequent, "line", "left_semi").groupBy("line", "site").agg(F.count("*").alias("uses"))
-    spread = stored(spread.select("line", "site"), "line_dedup")
-    sites = stored(spread.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites")), "line_dedup")
+    lines = lines.join(frequent, "line", "left_semi")
+    sites = stored(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites")), "line_dedup")
     unsure = F.abs(F.col("sites") - min_sites) <= F.ceil(F.lit(DOUBT * min_sites))
-    exact = spread.join(sites.where(unsure), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    return sites.where(~unsure).union(exact).where(F.col("sites") >= min_sites).select("line")
+    exact = lines.join(sites.where(unsure), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    return stored(sites.where(~unsure).union(exact).where(F.col("sites") >= min_sites).select("line"), "line_dedup")
 
 
-def _with_shared(docs: DataFrame, shared: DataFrame, broadcast_lines: int) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with ``shared``, those of its lines that are in ``shared``, or null."""
-    own = F.array_distinct(_hashes("text"))
-    if shared.count() <= broadcast_lines:
-        known = docs.sparkSession.sparkContext.broadcast(np.sort(shared.toPandas()["line"].to_numpy(np.int64)))
+def _among(lines: np.ndarray, known: np.ndarray) -> np.ndarray | None:
+    """Which of ``lines`` are in the ascending ``known``; None if none is."""
+    if not len(known):
+        return None
+    found = known[np.minimum(np.searchsorted(known, lines), len(known) - 1)] == lines
+    return found if found.any() else None
 
-        def among_known(lines: pd.Series) -> pd.Series:
-            return pd.Series([x[np.isin(x, known.value)] for x in lines])
 
-        lines = F.coalesce(F.array_compact(own), F.array().cast("array<long>"))
-        found = F.pandas_udf(among_known, "array<long>")(lines)
-        return docs.select(F.struct("*").alias("row"), found.alias("shared")).withColumn(
-            "shared", F.when(F.size("shared") > 0, F.col("shared")))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    lines = docs.select(key.alias("key"), F.explode(own).alias("line"))
-    found = stored(lines.join(shared, "line").groupBy("key").agg(F.collect_set("line").alias("shared")), "line_dedup")
-    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(found, "key", "left")
+def _marked(docs: DataFrame, lines: DataFrame, broadcast_lines: int) -> DataFrame:
+    """Every row of ``docs`` as ``row``, with ``hit``: for each line of its text whether it is in ``lines``; null if none is."""
+    hashes = F.coalesce(F.transform(_hashes("text"), lambda line: F.coalesce(line, F.lit(0))), F.array().cast("array<long>"))
+    if lines.count() <= broadcast_lines:
+        known = docs.sparkSession.sparkContext.broadcast(np.sort(lines.toPandas()["line"].to_numpy(np.int64)))
 
+        def among_known(own: pd.Series) -> pd.Series:
+            return pd.Series([_among(x, known.value) for x in own], dtype=object)
 
-def _copied(suspects: DataFrame, min_sites: int) -> DataFrame:
-    """``digest`` of those texts that have similar ones, themselves included, on at least ``min_sites`` sites."""
-    texts = suspects.groupBy("digest").agg(F.min("text").alias("text"))
-    groups = ngram_join.similar_groups(texts.withColumnRenamed("digest", "doc_id")).select(F.col("doc_id").alias("digest"), "component_id")
-    groups = stored(groups, "line_dedup")
-    sites = suspects.select("digest", "site").distinct().join(groups, "digest").groupBy("component_id").agg(F.count_distinct("site").alias("sites"))
-    return groups.join(sites.where(F.col("sites") >= min_sites), "component_id", "left_semi").select("digest")
+        return docs.select(F.struct("*").alias("row"), F.pandas_udf(among_known, "array<boolean>")(hashes).alias("hit"))
+
+    def among_found(own: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([_among(x, y) for x, y in zip(own, found)], dtype=object)
+
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("digest"), hashes.alias("hashes"))
+    found = stored(docs.select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(_hashes("text"))).alias("line"))
+                   .distinct().join(lines, "line").groupBy("digest").agg(F.sort_array(F.collect_list("line")).alias("found")), "line_dedup")
+    rows = rows.join(found, "digest", "left").withColumn("found", F.coalesce("found", F.array().cast("array<long>")))
+    return rows.select("row", F.pandas_udf(among_found, "array<boolean>")("hashes", "found").alias("hit"))
+
+
+def _kept_lines() -> F.Column:
+    return F.filter(F.split("row.text", "\n"), lambda line, place: ~F.get("hit", place))
+
+
+def shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
+    """``line``, the hash of every line that at least ``min_sites`` distinct sites have, similar documents counted once.
+
+    Null sites do not count.
+    """
+    placed = docs.where(F.col(f"`{site}`").isNotNull())
+    spread = _widespread(placed.select(F.col(f"`{site}`").cast("string").alias("site"), F.explode(_hashes("text")).alias("line"))
+                         .where("line is not null"), min_sites)
+    own = F.array_distinct(F.filter(_hashes("row.text"), lambda line, place: F.get("hit", place)))
+    mostly = F.length(F.array_join(_kept_lines(), "\n")) < (1 - MOSTLY_SHARED) * F.length("row.text")
+    holders = stored(_marked(placed, spread, broadcast_lines).where("hit is not null")
+                     .select(F.col(f"row.`{site}`").cast("string").alias("site"), own.alias("lines"), F.when(mostly, F.col("row.text")).alias("text"))
+                     .withColumn("digest", F.xxhash64("text")), "line_dedup")
+    suspects = holders.where("text is not null")
+    if suspects.isEmpty():
+        return spread
+    texts = suspects.groupBy(F.col("digest").alias("doc_id")).agg(F.min("text").alias("text"))
+    groups = stored(ngram_join.similar_groups(texts).select(F.col("doc_id").alias("digest"), "component_id"), "line_dedup")
+    grouped = suspects.select("digest", "site", "lines").join(groups, "digest")
+    # The document of a group that counts is one on its first site; all lines of the group count there.
+    first = grouped.groupBy("component_id").agg(F.min("site").alias("site"))
+    once = grouped.drop("site").join(first, "component_id").select("site", F.explode("lines").alias("line"))
+    others = holders.where("text is null").select("site", F.explode("lines").alias("line"))
+    return _widespread(others.union(once), min_sites)
 
 
 def clean_documents(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
                     broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``cleaned``, its text without shared lines, and ``removed``, their number.
 
-    A null text stays null. The texts of documents that hold no shared line are
-    not touched, nor are those that ``min_sites`` sites have as a whole, alike
-    or nearly so. Up to ``broadcast_lines`` shared lines are sent to all tasks,
-    so that the texts stay where they are; more are joined by a shuffle.
+    A null text stays null, and texts without a shared line are not touched.
+    Repeated rows are cleaned alike and count as one document. Up to
+    ``broadcast_lines`` shared lines are sent to all tasks, so that the texts
+    stay where they are; more are joined by a shuffle.
     """
-    shared = stored(shared_lines(docs, site, min_sites), "line_dedup")
-    rows = _with_shared(docs, shared, broadcast_lines)
-    parts = F.arrays_zip(F.split("row.text", "\n").alias("text"), _hashes("row.text").alias("hash"))
-    kept = F.filter(parts, lambda x: ~F.coalesce(F.array_contains("shared", x["hash"]), F.lit(False)))
-    rows = rows.withColumn("kept", F.when(F.col("shared").isNotNull(), kept["text"])).withColumn("digest", F.xxhash64("row.text"))
-    text = F.array_join("kept", "\n")
-    mostly_shared = F.col("kept").isNotNull() & (F.length(text) < (1 - MOSTLY_SHARED) * F.length("row.text"))
-    suspects = stored(rows.where(mostly_shared).select("digest", F.col(f"row.`{site}`").cast("string").alias("site"), "row.text"), "line_dedup")
-    cut = F.col("kept").isNotNull()
-    if suspects.select("site").distinct().count() >= min_sites:
-        copied = stored(_copied(suspects, min_sites), "line_dedup").withColumn("copied", F.lit(True))
-        rows = rows.join(copied, "digest", "left")
-        cut &= F.col("copied").isNull()
-    return rows.select("row", F.when(cut, text).otherwise(F.col("row.text")).alias("cleaned"),
-                       F.when(cut, F.size(F.split("row.text", "\n")) - F.size("kept")).otherwise(0).alias("removed"))
+    rows = _marked(docs, shared_lines(docs, site, min_sites, broadcast_lines), broadcast_lines)
+    cut = F.col("hit").isNotNull()
+    return rows.select("row", F.when(cut, F.array_join(_kept_lines(), "\n")).otherwise(F.col("row.text")).alias("cleaned"),
+                       F.when(cut, F.size(F.filter("hit", lambda x: x))).otherwise(0).alias("removed"))
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
