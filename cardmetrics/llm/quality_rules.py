@@ -1,18 +1,22 @@
 """Quality rules whose cutoffs provably reject few good documents.
 
-Every document gets a few measures of poor text, in percent. For each stratum
-(language by default) and measure, labelled documents decide how low a cutoff
-may go: cutoffs are tested from the most lenient down, and testing stops at the
-first whose exact binomial test no longer shows that it rejects at most the
-allowed share of good documents. Testing in this fixed order needs no
-correction within one measure; across measures and strata the error level is
-divided by their number. With probability ``confidence``, no stratum loses more
-than ``risk`` of its good documents to the cutoffs.
-
-Of the proven cutoffs, the one is used that removes the most poor documents
-after charging for the good ones it loses, so a measure that does not tell poor
-from good removes nothing. A stratum with too few labels keeps everything but
-what the fixed base rules reject.
+Every document gets a few measures of poor text, in percent, and is rejected if
+any of them is above its cutoff. For each stratum (language by default) the
+cutoffs move together along one path, from rejecting nothing to rejecting every
+trace. Halfway they equal the highest values of good documents in the other
+strata, so the path does not depend on the labels that test it.
+
+Labelled documents decide how far down the path a stratum may go: testing stops
+at the first step whose exact binomial test no longer shows that it rejects at
+most the allowed share of good documents. Testing in this fixed order needs no
+correction within a stratum; across strata the error level is divided by their
+number. With probability ``confidence``, no stratum loses more than ``risk`` of
+the good documents that pass the base rules. With four strata, 217 good labels in
+one are enough to prove a step that loses none of them.
+
+Of the proven steps, the one is used that removes the most poor documents after
+charging for the good ones it loses. A stratum with too few labels keeps
+everything but what the fixed base rules reject.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -40,6 +44,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: Measure of poor text: the count in the numerator and the one it is a share of.
 MEASURES = {"symbols": ("n_symbols", "word_chars"), "repeated_words": ("n_repeat_words", "n_words"),
             "repeated_lines": ("n_dup_lines", "n_lines"), "shouting": ("n_shouting", "word_chars")}
+#: Steps on the path of cutoffs.
+STEPS = 100
 #: How many poor documents, as a share of all poor ones, must go for each share of good ones lost.
 PRICE_OF_GOOD = 5.0
 
@@ -106,7 +112,7 @@ def binomial_tail(failures: int, trials: int, rate: float) -> float:
 
 
 def best_cutoff(values: np.ndarray, good: np.ndarray, poor: np.ndarray, risk: float, level: float) -> int:
-    """The cutoff for one measure in one stratum: documents above it are rejected; 100 rejects none.
+    """The cutoff for the values of one stratum: documents above it are rejected; 100 rejects none.
 
     ``good`` and ``poor`` count the labelled documents with each of ``values``.
     """
@@ -121,37 +127,59 @@ def best_cutoff(values: np.ndarray, good: np.ndarray, poor: np.ndarray, risk: fl
     return best
 
 
+def _path(usual: F.Column) -> F.Column:
+    """Falling cutoffs for one measure: 100 first, ``usual`` halfway, 0 last."""
+    half = STEPS // 2
+    return F.transform(F.sequence(F.lit(0), F.lit(STEPS)), lambda step: F.floor(
+        F.when(step <= half, 100 - (100 - usual) * step / half).otherwise(usual * (STEPS - step) / half)).cast("int"))
+
+
+def _paths(labelled: DataFrame) -> dict[str, F.Column]:
+    """For each measure the path of a row's ``stratum``, from the good documents of all others."""
+    highest = labelled.where("quality = 1").groupBy("stratum").agg(*(F.max(name).alias(name) for name in MEASURES))
+    highest = highest.unpivot("stratum", list(MEASURES), "measure", "highest")
+    order = Window.partitionBy("measure").orderBy(F.desc("highest"), "stratum")
+    # Two rows for each measure: the second highest serves the stratum that has the highest.
+    top = highest.withColumn("place", F.row_number().over(order)).where("place <= 2").orderBy("place").collect()
+    paths = {}
+    for name in MEASURES:
+        (first, most), (_, next_most) = ([(x["stratum"], x["highest"]) for x in top if x["measure"] == name] + [(None, 0)] * 2)[:2]
+        paths[name] = _path(F.when(F.col("stratum") == F.lit(first), F.lit(next_most)).otherwise(F.lit(most)))
+    return paths
+
+
 def select_cutoffs(features: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02,
                    confidence: float = 0.95) -> DataFrame:
-    """One row per stratum with its cutoff for every measure, from all labelled documents.
+    """One row per stratum with its cutoff for every measure, from all labelled documents that pass the base rules.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor). A document that
     is labelled both ways counts as good; null labels are left out.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
              .groupBy(F.col("doc_id").cast("long").alias("labelled_id")).agg(F.max("quality").alias("quality")))
-    measured = features.select(F.col("row.doc_id").cast("long").alias("labelled_id"),
-                               F.coalesce(F.col(f"row.{stratum}").cast("string"), F.lit("")).alias("stratum"),
-                               F.explode(F.create_map(*(x for name, pair in MEASURES.items()
-                                                        for x in (F.lit(name), _percent(*pair))))).alias("measure", "value"))
-    spread = stored(measured.join(known, "labelled_id").groupBy("stratum", "measure", "value")
-                    .agg(F.sum(F.expr("int(quality = 1)")).alias("good"), F.sum(F.expr("int(quality = 0)")).alias("poor")),
-                    "quality_rules")
-    tests = spread.select("stratum", "measure").distinct().count()
-    share, level = risk / len(MEASURES), (1 - confidence) / max(1, tests)
+    measured = features.where(~base_failed()).select(
+        F.col("row.doc_id").cast("long").alias("labelled_id"), F.coalesce(F.col(f"row.`{stratum}`").cast("string"), F.lit("")).alias("stratum"),
+        *(_percent(*pair).alias(name) for name, pair in MEASURES.items()))
+    labelled = stored(measured.join(known, "labelled_id"), "quality_rules")
+    paths = _paths(labelled)
+    # The earlier on the path a document is rejected, the higher its value.
+    value = F.greatest(*(STEPS + 1 - F.size(F.filter(path, lambda cutoff: F.col(name) <= cutoff)) for name, path in paths.items()))
+    spread = stored(labelled.groupBy("stratum", value.alias("value"))
+                    .agg(F.sum(F.expr("int(quality = 1)")).alias("good"), F.sum(F.expr("int(quality = 0)")).alias("poor")), "quality_rules")
+    level = (1 - confidence) / max(1, spread.select("stratum").distinct().count())
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        cutoff = best_cutoff(*(group[x].to_numpy() for x in ("value", "good", "poor")), share, level)
-        return pd.DataFrame({"stratum": [group["stratum"].iloc[0]], "measure": [group["measure"].iloc[0]], "cutoff": [cutoff]})
+        cutoff = best_cutoff(*(group[x].to_numpy() for x in ("value", "good", "poor")), risk, level)
+        return pd.DataFrame({"stratum": [group["stratum"].iloc[0]], "step": [STEPS - cutoff]})
 
-    chosen = spread.groupBy("stratum", "measure").applyInPandas(choose, "stratum string, measure string, cutoff int")
-    return stored(chosen.groupBy("stratum").pivot("measure", list(MEASURES)).agg(F.first("cutoff")), "quality_rules")
+    chosen = spread.groupBy("stratum").applyInPandas(choose, "stratum string, step int")
+    return stored(chosen.select("stratum", *(F.get(path, F.col("step")).alias(name) for name, path in paths.items())), "quality_rules")
 
 
 def judge(features: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """``features`` with ``base_failed``, ``failed_measures`` and ``kept`` for every row."""
     limits = cutoffs.select(F.col("stratum"), F.struct(*MEASURES).alias("limits"))
-    joined = features.join(limits, F.coalesce(F.col(f"row.{stratum}").cast("string"), F.lit("")) == F.col("stratum"), "left")
+    joined = features.join(limits, F.coalesce(F.col(f"row.`{stratum}`").cast("string"), F.lit("")) == F.col("stratum"), "left")
     failed = F.array_compact(F.array(*(F.when(_percent(*pair) > F.col(f"limits.{name}"), F.lit(name))
                                        for name, pair in MEASURES.items())))
     judged = joined.withColumns({"base_failed": base_failed(), "failed_measures": failed})

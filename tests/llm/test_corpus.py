@@ -220,6 +220,32 @@ def test_pages_of_mostly_shared_lines_are_cleaned_and_copied_pages_stay(spark):
     assert [found[24 + k].cleaned for k in range(24)] == copies
 
 
+@pytest.mark.parametrize("broadcast_lines", [0, 1000])
+def test_lines_go_from_ten_sites_on_also_where_a_page_holds_nothing_else(spark, broadcast_lines):
+    # Invented pages: line k stands on k sites, three times on each, and half of the pages hold no other line.
+    rows = [(100 * k + 10 * s + r, f"notice number {k} of the owners" + (f"\nown text {k} {s} {r} which is longer than the notice" if r else ""), f"site {s}")
+            for k in (8, 9, 10, 11, 12) for s in range(k) for r in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sites = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, set()).add(site)
+    expected = [(i, "\n".join(x for x in text.split("\n") if len(sites[x]) < 10)) for i, text, _ in rows]
+    found = line_dedup.clean_documents(docs, broadcast_lines=broadcast_lines).select("row.doc_id", "cleaned").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_every_language_with_enough_labels_gets_cutoffs(spark):
+    draw, rows = random.Random(9), []
+    for lang, good in (("en", 900), ("de", 230), ("fr", 230), ("es", 60)):  # invented words, some drowned in symbols
+        for k in range(good + 40):
+            words = [f"{lang}{draw.randrange(5000)}" for _ in range(60)]
+            rows.append((len(rows), " ".join(words if k < good else [w + "##$%" for w in words]), lang, int(k < good)))
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality long")
+    found = {x.doc_id: x.kept for x in quality_rules.rate_documents(made.drop("quality"), made.select("doc_id", "quality")).collect()}
+    assert all(found[i] == (quality == 1 or lang == "es") for i, _, lang, quality in rows)
+
+
 def test_severity_on_held_out_documents(spark):
     draw = random.Random(4)
     plain, rude = [f"w{k}" for k in range(300)], ["nasty", "vile", "horrid"]
