@@ -42,7 +42,8 @@ def _hashes(text: str) -> F.Column:
 def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
     """Every ``line`` that stands beside at least ``min_sites`` distinct values of ``site``."""
     frequent = stored(lines.groupBy("line").agg(F.count("*").alias("uses")).where(F.col("uses") >= min_sites).select("line"), "line_dedup")
-    lines = lines.join(frequent, "line", "left_semi")
+    # Written once, so that texts are not cut into lines again for the exact counts.
+    lines = stored(lines.join(frequent, "line", "left_semi").select("line", "site"), "line_dedup")
     sites = stored(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites")), "line_dedup")
     unsure = F.abs(F.col("sites") - min_sites) <= F.ceil(F.lit(DOUBT * min_sites))
     exact = lines.join(sites.where(unsure), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
