@@ -8,15 +8,18 @@ set is therefore indexed by the subsets it has in its segments. How many
 segments there are is settled per band of set sizes, by cost: few segments give
 few and telling signatures, but there must be more non-empty ones than H. The
 smallest sets, which may differ in a single shingle, are indexed whole together
-with their one-deletion neighbourhood instead.
+with their one-deletion neighbourhood instead. All large sets form one band, in
+which each shingle is a segment of its own. Of their signatures, those with the
+smallest hashes are enough: that two similar sets have none of them in common is
+less likely than that two given shingles have the same 64-bit hash.
 
-Of its signatures each set may ignore as many as it has beyond H + 1, and
-ignores those that most sets have. Passages that many documents share thus drop
-out without loss. Sets that still meet are compared in full.
+Of its signatures each set may ignore as many as it does not need to meet every
+similar set, and ignores those that most sets have. Passages that many documents
+share thus drop out without loss. Sets that still meet are compared in full.
 
 Sets that share a signature are not all compared with each other: what a set
 links to needs no further comparison among itself. Only where sets stay
-unconnected are more of them compared with the rest, more each time. Every set
+unconnected are more of them compared with the rest. Every set
 has a bitmap that holds the parity of its hashes per bit. Where two bitmaps differ
 the sets do too, so pairs with too many such bits are out before they are formed.
 
@@ -25,6 +28,8 @@ Shingles are told apart by 64-bit hashes and sets by 128-bit hashes.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -41,10 +46,16 @@ from cardmetrics.llm.documents import stored
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 SMALLEST_BAND = 5
-#: Lengths of the parity bitmaps, powers of two: one for all sets that meet, one for the few pairs left.
-BITMAP_BITS = 512
-WIDE_BITMAP_BITS = 4096
-#: Factor by which the number of sets compared with all others grows each time.
+#: The band of all sets of more than 95 shingles.
+OPEN_BAND = 5
+#: The most signatures of a set in the open band, unless dissimilar sets would count as similar.
+SAMPLED = 64
+#: The chance that two shingles have the same hash.
+NEGLIGIBLE = 2.0 ** -64
+#: Least length of the parity bitmaps, as a power of two.
+SHORTEST_BITMAP = 9
+#: Pairs of bitmaps looked at in one go for each set and signature, and the factor by which they grow each time.
+PAIRS_AT_ONCE = 64
 MORE_COMPARED = 8
 #: Standard deviations between the expected number of non-empty segments and the least one needed.
 MARGIN = 8.0
@@ -74,9 +85,23 @@ def segments(band: int, percent: int) -> int:
     return 0
 
 
-def allocation(percent: int, bands: int = 40) -> tuple[int, ...]:
-    """Segments per size band; the last band holds sets of over a trillion shingles."""
-    return (1, *(segments(band, percent) for band in range(1, bands)))
+def allocation(percent: int) -> tuple[int, ...]:
+    """Segments per size band."""
+    return (1, *(segments(band, percent) for band in range(1, OPEN_BAND)), 0)
+
+
+@functools.cache
+def sampling(percent: int) -> tuple[int, int]:
+    """How many signatures a set in the open band has, and how many of them it may ignore.
+
+    A similar set has each with a chance of at least ``percent``; that it has no
+    more than the ignored ones is negligible.
+    """
+    count, share = SAMPLED, percent / 100
+    while (1 - share) ** count > NEGLIGIBLE:
+        count += SAMPLED
+    chances = itertools.accumulate(math.comb(count, k) * share ** k * (1 - share) ** (count - k) for k in range(count))
+    return count, sum(1 for _ in itertools.takewhile(lambda x: x <= NEGLIGIBLE, chances)) - 1
 
 
 class Signatures(NamedTuple):
@@ -90,12 +115,13 @@ def signatures(shingles: np.ndarray, percent: int, allocated: tuple[int, ...]) -
     ``spare`` is how many of them may be ignored.
     """
     size, found = shingles.size, []
-    home = max(0, math.ceil(math.log2((size + 1) / (SMALLEST_BAND + 1))))
+    home = min(OPEN_BAND, max(0, math.ceil(math.log2((size + 1) / (SMALLEST_BAND + 1)))))
     for band in range(max(0, home - 1), home + 1):
         top = _top(band)
         if band < home and 100 * top < percent * size:
             continue
-        most = differences(size, top if band < home else min(top, 100 * size // percent), percent)
+        largest = 100 * size // percent
+        most = differences(size, top if band < home else largest if band == OPEN_BAND else min(top, largest), percent)
         if band == 0:
             whole = shingles.sum(dtype=np.uint64)
             near = whole - shingles if most else shingles[:0]
@@ -107,7 +133,11 @@ def signatures(shingles: np.ndarray, percent: int, allocated: tuple[int, ...]) -
             segment = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
             start = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
             subsets = np.add.reduceat(shingles, start) + segment[start]
-        found.append(Signatures(text_arrays.mix(subsets + np.uint64(band)), max(0, subsets.size - most - 1)))
+        values, spare = text_arrays.mix(subsets + np.uint64(band)), max(0, subsets.size - most - 1)
+        count, ignored = sampling(percent)
+        if band == OPEN_BAND and values.size > count:
+            values, spare = np.partition(values, count)[:count], ignored
+        found.append(Signatures(values, spare))
     return found
 
 
@@ -126,10 +156,10 @@ def _set_id(shingles: np.ndarray) -> bytes | None:
     return np.array([shingles.sum(dtype=np.uint64), (shingles * shingles).sum(dtype=np.uint64)]).tobytes()
 
 
-def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
-    """For each value of the hashes' low bits, whether an odd number of them has it."""
-    places = (shingles & np.uint64(bits - 1)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+def _bitmap(shingles: np.ndarray, length: int) -> np.ndarray:
+    """For each value of the hashes' lowest ``length`` bits, whether an odd number of them has it."""
+    places = (shingles & np.uint64((1 << length) - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=1 << length) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _owner(set_id: bytes) -> int:
@@ -244,7 +274,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meetings(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """``signature``, ``set_id`` and ``n_shingles`` of the sets that meet others there."""
+    """``signature``, ``set_id`` and ``n_shingles`` of the sets that meet others there, and how many each has ``met`` in all."""
     shared = (_signatures(docs, percent).repartition("signature").sortWithinPartitions("signature", "owner", "spare")
               .mapInArrow(_shared, "signature long, owner long, spare long, owners long"))
     by_use = Window.partitionBy("owner", "spare").orderBy(F.desc("owners"), "signature")
@@ -254,42 +284,54 @@ def _meetings(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     owned = kept.groupBy("signature").agg(F.count("*").alias("owners"), F.bit_xor("owner").alias("all"),
                                           F.bit_xor(F.xxhash64("owner")).alias("mixed"))
     telling = owned.where("owners > 1").groupBy("owners", "all", "mixed").agg(F.min("signature").alias("signature"))
-    kept = kept.join(telling, "signature", "left_semi")
-    owners = members.where("set_id is not null").select("set_id", "owner", "n_shingles").distinct()
-    return stored(kept.join(owners, "owner").select("signature", "set_id", "n_shingles"), "ngram_join")
+    kept = stored(kept.join(telling.select("signature", "owners"), "signature"), "ngram_join")
+    met = kept.groupBy("owner").agg(F.sum("owners").alias("met"))
+    owners = members.select("set_id", "owner", "n_shingles").join(met, "owner").distinct()
+    return stored(kept.join(owners, "owner").select("signature", "set_id", "n_shingles", "met"), "ngram_join")
 
 
 def _contents(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id``, ``shingles`` and the bitmaps ``bitmap`` and ``wide`` of the sets in ``wanted``, computed again from one document each."""
-    schema = pa.schema([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64())), ("bitmap", pa.list_(pa.int64())),
-                        ("wide", pa.list_(pa.int64()))])
+    """``set_id``, ``text`` and bitmaps of the sets in ``wanted``, from one document each.
 
-    def make(doc_id, digest, shingles, seen):
-        set_id = _set_id(shingles)
-        if set_id is not None and set_id not in seen:
-            seen.add(set_id)
-            yield set_id, shingles.view(np.int64), _bitmap(shingles, BITMAP_BITS), _bitmap(shingles, WIDE_BITMAP_BITS)
+    Texts take a fraction of the room of their shingles' hashes. ``bitmap`` has at
+    least two bits per shingle, 2 ** ``length`` in all, and ``half`` has half as
+    many, for comparison with smaller sets.
+    """
+    schema = pa.schema([("set_id", pa.binary()), ("text", pa.string()), ("length", pa.int64()),
+                        ("bitmap", pa.list_(pa.int64())), ("half", pa.list_(pa.int64()))])
 
-    wanted = wanted.select("set_id").distinct()
-    ids = stored(members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(_first_row().alias("first"))
-                 .select("first.doc_id", "first.digest"), "ngram_join")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch, text in text_arrays.slices(whole, whole.column("text")):
+                rows = []
+                for shingles in _sets(text, SHINGLE_WORDS):
+                    length = max(SHORTEST_BITMAP, int(2 * shingles.size - 1).bit_length())
+                    rows.append((length, _bitmap(shingles, length), _bitmap(shingles, length - 1)))
+                yield pa.RecordBatch.from_arrays([batch.column("set_id"), text, *map(pa.array, zip(*rows))], schema=schema)
+
+    ids = stored(members.join(wanted.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
+                 .agg(_first_row().alias("first")).select("set_id", "first.doc_id", "first.digest"), "ngram_join")
     texts = _texts(docs)
-    texts = texts.join(ids, _same_row(texts, ids), "left_semi")
-    sets = texts.mapInArrow(_per_document(make, schema), "set_id binary, shingles array<long>, bitmap array<long>, wide array<long>")
-    return stored(sets.dropDuplicates(["set_id"]), "ngram_join")
+    one_each = texts.join(ids, _same_row(texts, ids)).groupBy("set_id").agg(F.first("text").alias("text"))
+    return stored(one_each.mapInArrow(run, "set_id binary, text string, length long, bitmap array<long>, half array<long>"), "ngram_join")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the similarity, compared in full unless their wide bitmaps differ too much."""
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(end), F.size("shingles").alias(f"size_{end}"), F.col("wide").alias(f"wide_{end}")), end)
-    apart = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-    pairs = stored(pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
-                   .select("a", "b", "from", "to"), "ngram_join")
+    """The ends ``from`` and ``to`` of the ``pairs`` (``a``, ``b``) whose sets reach the similarity, compared in full."""
+    schema = pa.schema([("from", pa.binary()), ("to", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch, first in text_arrays.slices(whole, whole.column("first")):
+                alike = []
+                for a, b in zip(_sets(first, SHINGLE_WORDS), _sets(batch.column("second"), SHINGLE_WORDS)):
+                    common = np.intersect1d(a, b, assume_unique=True).size
+                    alike.append(100 * common >= percent * (a.size + b.size - common))
+                yield batch.select(schema.names).filter(pa.array(alike, pa.bool_()))
+
     ends = pairs.withColumn("set_id", F.explode(F.array("a", "b")))
-    both = ends.join(sets.select("set_id", "shingles"), "set_id").groupBy(pairs.columns).agg(F.collect_list("shingles").alias("of"))
-    common, total = F.size(F.array_intersect(F.col("of")[0], F.col("of")[1])), F.size(F.col("of")[0]) + F.size(F.col("of")[1])
-    return both.where(100 * common >= percent * (total - common))
+    both = ends.join(sets.select("set_id", "text"), "set_id").groupBy("a", "b", "from", "to").agg(F.collect_list("text").alias("of"))
+    return both.select("from", "to", F.col("of")[0].alias("first"), F.col("of")[1].alias("second")).mapInArrow(run, "from binary, to binary")
 
 
 def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -312,6 +354,8 @@ def _merge_likeliest_first(labels: DataFrame, pairs: DataFrame, sets: DataFrame,
     The others are compared only if their components are still separate then.
     """
     pairs = stored(pairs, "ngram_join")
+    if pairs.isEmpty():
+        return labels
     likeliest = (pairs.groupBy(F.least("from", "to").alias("low"), F.greatest("from", "to").alias("high"))
                  .agg(F.min(F.struct("apart", "a", "b", "from", "to")).alias("pair")).select("pair.*"))
     merged = _merge(labels, likeliest.drop("apart"), sets, percent)
@@ -323,38 +367,57 @@ def _merge_likeliest_first(labels: DataFrame, pairs: DataFrame, sets: DataFrame,
 def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``component`` of all ``sets``, joined by links between sets that meet.
 
-    First every set is compared with the smallest one that it can reach over a
-    signature, which joins most groups. Signatures whose sets are then still
+    First every set is compared with that one of those it meets which meets most
+    others. Copies are more like their original than each other, so this joins
+    most groups. Signatures whose sets are then still
     apart are settled by comparing their first sets with all others, those of
     small components first.
     """
     labels = sets.select("set_id", F.col("set_id").alias("component"))
-    first = meetings.groupBy("signature").agg(F.min("set_id").alias("a"))
-    nearest = meetings.join(first, "signature").groupBy(F.col("set_id").alias("b")).agg(F.min("a").alias("a")).where("a != b")
+    first = meetings.groupBy("signature").agg(F.max(F.struct("met", "set_id")).alias("first"))
+    nearest = (meetings.join(first, "signature").groupBy(F.col("set_id").alias("b")).agg(F.max("first").alias("first"))
+               .select("b", F.col("first.set_id").alias("a")).where("a != b"))
     labels = _merge(labels, nearest.withColumns({"from": F.col("a"), "to": F.col("b")}), sets, percent)
-    compared = 1
-    same = Window.partitionBy("signature")
+    meetings = meetings.select("signature", "set_id", "n_shingles")
+    same, at_once = Window.partitionBy("signature"), PAIRS_AT_ONCE
     while True:
         sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+        by_size = F.struct("size", "component", "set_id")
         meetings = stored(
             meetings.join(labels.join(sizes, "component"), "set_id")
-            .withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same),
-                          "place": F.row_number().over(same.orderBy("size", "set_id"))})
-            .where("low < high").select("signature", "set_id", "n_shingles", "component", "place"), "ngram_join")
-        if meetings.isEmpty():
+            .withColumns({"last": F.max(by_size).over(same)["component"], "place": F.row_number().over(same.orderBy(by_size)),
+                          "others": F.count("*").over(same)})
+            .withColumn("apart", F.max(F.col("component") != F.col("last")).over(same)).where("apart").drop("apart"), "ngram_join")
+        # Sets of the largest component need no comparison of their own: all others are compared with them.
+        first = meetings.where("component != last")
+        found = first.agg(F.sum("others").alias("pairs"), F.max("place").alias("places")).first()
+        if not found["places"]:
             return labels
-        marked = meetings.join(sets.select("set_id", "bitmap"), "set_id")
-        first = marked.where(F.col("place") <= compared).select(
-            "signature", F.col("set_id").alias("a"), F.col("n_shingles").alias("of_first"), F.col("component").alias("from"),
-            F.col("place").alias("before"), F.col("bitmap").alias("bits"))
-        apart = sum(F.bit_count(F.col("bitmap")[k].bitwiseXOR(F.col("bits")[k])) for k in range(BITMAP_BITS // 64))
-        alike = ((100 * F.least("n_shingles", "of_first") >= percent * F.greatest("n_shingles", "of_first"))
-                 & ((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("of_first"))))
-        pairs = (marked.join(first, "signature").where(alike & F.expr("place > before and component != from"))
-                 .select("a", F.col("set_id").alias("b"), "from", F.col("component").alias("to"), apart.alias("apart")).distinct())
+        compared = found["places"]
+        if found["pairs"] > at_once * meetings.count():
+            compared = min(compared, at_once)
+        pairs = _candidates(meetings, first.where(F.col("place") <= compared), sets, percent)
         labels = _merge_likeliest_first(labels, pairs, sets, percent)
+        if compared == found["places"]:
+            return labels
         meetings = meetings.where(F.col("place") > compared).select("signature", "set_id", "n_shingles")
-        compared *= MORE_COMPARED
+        at_once *= MORE_COMPARED
+
+
+def _candidates(meetings: DataFrame, first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set in ``first`` and a later one under the same signature that sizes and bitmaps do not rule out."""
+    marks = sets.select("set_id", "length", "bitmap", "half")
+    others = first.join(marks, "set_id").select("signature", *(F.col(x).alias(f"first_{x}") for x in (
+        "set_id", "n_shingles", "component", "place", "length", "bitmap", "half")))
+    bits = F.when(F.col("length") > F.col("first_length"), F.col("half")).otherwise(F.col("bitmap"))
+    first_bits = F.when(F.col("first_length") > F.col("length"), F.col("first_half")).otherwise(F.col("first_bitmap"))
+    apart = F.aggregate(F.zip_with(bits, first_bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    near = ((100 * F.least("n_shingles", "first_n_shingles") >= percent * F.greatest("n_shingles", "first_n_shingles"))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("first_n_shingles"))))
+    return (meetings.join(marks, "set_id").join(others, "signature")
+            .where(F.expr("place > first_place and component != first_component") & near)
+            .select(F.col("first_set_id").alias("a"), F.col("set_id").alias("b"), F.col("first_component").alias("from"),
+                    F.col("component").alias("to"), apart.alias("apart")).distinct())
 
 
 def _grouped(docs: DataFrame, percent: int) -> DataFrame:

@@ -101,6 +101,13 @@ def test_similar_sets_always_share_a_signature():
             assert np.intersect1d(a, b).size
 
 
+def test_signatures_do_not_grow_with_large_sets():
+    draw, allocated = np.random.default_rng(6), ngram_join.allocation(75)
+    for size in (200, 3_000, 50_000):
+        found = ngram_join.signatures(np.unique(draw.integers(0, 2 ** 64, size, np.uint64)), 75, allocated)
+        assert sum(x.values.size for x in found) <= 64 and all(x.spare < 16 for x in found)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     digest = lambda k: hashlib.md5(str(k).encode()).hexdigest()
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 120)] + [(200, 200), (7, 3)]
