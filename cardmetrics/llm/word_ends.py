@@ -42,6 +42,9 @@ def _kinds() -> np.ndarray:
     for pattern, kind in ((r"\p{L}+", _LETTER), (r"\p{N}+", _DIGIT), (r"[\p{Cn}\p{Cs}]+", _UNSURE), (r"\s+", _SPACE)):
         for run in regex.finditer(pattern, every):
             kinds[run.start():run.end()] = kind
+    # Libraries know different versions of Unicode, so a code point is only sure if both known here have it.
+    newest = [x for x in np.flatnonzero(kinds != _UNSURE).tolist() if unicodedata.category(chr(x)) == "Cn"]
+    kinds[newest] = _UNSURE
     return kinds
 
 

@@ -33,6 +33,12 @@ def test_ids_are_those_of_the_tokenizers_library(both, text):
     assert coder.encode(text) == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_characters_of_the_newest_unicode_version(both):
+    coder, plain = both
+    for text in (":\U0003d000", "a:\U0003d000 b", "\U0003d000a"):
+        assert coder.encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_special_strings_and_long_texts_are_plain_text(both):
     coder, plain = both
     for text in ("<|endoftext|> a <|startoftext|>", "we'll they're ''s x's't", "Wörter und ΑΣ " * 5000, "x" * 3000, "a\0b"):
