@@ -17,11 +17,14 @@ Of its signatures each set may ignore as many as it does not need to meet every
 similar set, and ignores those that most sets have. Passages that many documents
 share thus drop out without loss. Sets that still meet are compared in full.
 
-Sets that share a signature are not all compared with each other: what a set
-links to needs no further comparison among itself. Only where sets stay
-unconnected are more of them compared with the rest. Every set
-has a bitmap that holds the parity of its hashes per bit. Where two bitmaps differ
-the sets do too, so pairs with too many such bits are out before they are formed.
+Sets that share a signature form a neighbourhood around the one among them that
+meets most others; neighbourhoods with the same centre are one. A task gets the
+texts of a neighbourhood, or of two parts of a large one, and returns only as many
+links as it takes to connect what is linked there. Most sets are linked to the
+centre, which settles them. The others are compared with all sets that they are not
+yet connected to, first by bitmaps that hold the parity of their hashes per bit:
+where two bitmaps differ the sets do too. Pairs that these do not rule out are
+compared in full.
 
 Shingles are told apart by 64-bit hashes and sets by 128-bit hashes.
 """
@@ -42,6 +45,7 @@ from pyspark.sql import functions as F
 from cardmetrics.llm import text_arrays
 from cardmetrics.llm.components import connected_components
 from cardmetrics.llm.documents import stored
+from cardmetrics.llm.key_filter import key_filter
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -52,11 +56,12 @@ OPEN_BAND = 5
 SAMPLED = 64
 #: The chance that two shingles have the same hash.
 NEGLIGIBLE = 2.0 ** -64
-#: Least length of the parity bitmaps, as a power of two.
-SHORTEST_BITMAP = 9
-#: Pairs of bitmaps looked at in one go for each set and signature, and the factor by which they grow each time.
-PAIRS_AT_ONCE = 64
-MORE_COMPARED = 8
+#: Shingles that a part of a neighbourhood has on average, at most.
+PART_SHINGLES = 1 << 20
+#: Bits per shingle of the parity bitmaps, on average and at least.
+BITMAP_BITS = 8
+#: Links returned in one go.
+LINKS_AT_ONCE = 10_000
 #: Standard deviations between the expected number of non-empty segments and the least one needed.
 MARGIN = 8.0
 
@@ -156,12 +161,6 @@ def _set_id(shingles: np.ndarray) -> bytes | None:
     return np.array([shingles.sum(dtype=np.uint64), (shingles * shingles).sum(dtype=np.uint64)]).tobytes()
 
 
-def _bitmap(shingles: np.ndarray, length: int) -> np.ndarray:
-    """For each value of the hashes' lowest ``length`` bits, whether an odd number of them has it."""
-    places = (shingles & np.uint64((1 << length) - 1)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=1 << length) & 1).astype(np.uint8)).view(np.int64)
-
-
 def _owner(set_id: bytes) -> int:
     return int.from_bytes(set_id[:8], "little", signed=True)
 
@@ -202,6 +201,10 @@ def _first_row() -> F.Column:
     return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
 
 
+def _row_hash() -> F.Column:
+    return F.xxhash64("doc_id", "digest")
+
+
 def _same_row(a: DataFrame, b: DataFrame) -> F.Column:
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["digest"] == b["digest"])
 
@@ -290,145 +293,113 @@ def _meetings(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return stored(kept.join(owners, "owner").select("signature", "set_id", "n_shingles", "met"), "ngram_join")
 
 
-def _contents(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id``, ``text`` and bitmaps of the sets in ``wanted``, from one document each.
+def _with_texts(sets: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``sets`` with the ``text`` of one document that has the set ``set_id``.
 
-    Texts take a fraction of the room of their shingles' hashes. ``bitmap`` has at
-    least two bits per shingle, 2 ** ``length`` in all, and ``half`` has half as
-    many, for comparison with smaller sets.
+    Texts take a fraction of the room of their shingles' hashes.
     """
-    schema = pa.schema([("set_id", pa.binary()), ("text", pa.string()), ("length", pa.int64()),
-                        ("bitmap", pa.list_(pa.int64())), ("half", pa.list_(pa.int64()))])
+    ids = stored(members.join(sets.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
+                 .agg(_first_row().alias("first")).select("set_id", "first.doc_id", "first.digest"), "ngram_join")
+    row = {"id": F.coalesce("doc_id", F.lit(0)), "unnamed": F.col("doc_id").isNull()}
+    texts = (_texts(docs).where(key_filter(ids.select(_row_hash()))(_row_hash())).withColumns(row)
+             .groupBy(*row, "digest").agg(F.first("text").alias("text")))
+    return sets.join(ids.withColumns(row), "set_id").join(texts, [*row, "digest"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _neighbourhoods(meetings: DataFrame, part_shingles: int) -> DataFrame:
+    """``centre``, ``low``, ``high``, ``set_id`` and ``part`` of the sets to be compared with each other.
+
+    A neighbourhood of more than ``part_shingles`` is cut into parts, and any two
+    of them, ``low`` and ``high``, meet once. The centre is with all of them.
+    """
+    first = meetings.groupBy("signature").agg(F.max(F.struct("met", "set_id")).alias("first"))
+    near = stored(meetings.join(first, "signature").select(F.col("first.set_id").alias("centre"), "set_id", "n_shingles").distinct(), "ngram_join")
+    large = near.groupBy("centre").agg(F.ceil(F.sum("n_shingles") / part_shingles).alias("parts")).where("parts > 1")
+    return (near.join(large, "centre", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("part", F.expr("pmod(xxhash64(set_id), parts)"))
+            .withColumn("pair", F.explode(F.expr("""
+                if(set_id = centre,
+                   flatten(transform(sequence(0L, parts - 1), x -> transform(sequence(x, parts - 1), y -> struct(x as low, y as high)))),
+                   transform(sequence(0L, parts - 1), x -> struct(least(x, part) as low, greatest(x, part) as high)))""")))
+            .select("centre", "pair.low", "pair.high", "set_id", "part"))
+
+
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits per set: for each value of its hashes' lowest bits, whether an odd number of them has it."""
+    length = 1 << max(6, (BITMAP_BITS * sum(x.size for x in sets) // len(sets)).bit_length())
+    found = np.empty((len(sets), length // 64), np.uint64)
+    for row, shingles in zip(found, sets):
+        places = (shingles & np.uint64(length - 1)).astype(np.int64)
+        row[:] = np.packbits((np.bincount(places, minlength=length) & 1).astype(np.uint8)).view(np.uint64)
+    return found
+
+
+def connecting_links(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar ``sets``, given by place, that connect all those which similar pairs connect.
+
+    The first set is compared with all others. If there are two ``parts``, of the
+    others only those of different parts are compared.
+    """
+    label, links = np.arange(len(sets)), []
+
+    def compare(one: int, others: np.ndarray) -> None:
+        for other in others.tolist():
+            if label[one] != label[other]:
+                a, b = sets[one], sets[other]
+                common = np.intersect1d(a, b, assume_unique=True).size
+                if 100 * common >= percent * (a.size + b.size - common):
+                    links.append((one, other))
+                    label[label == label[other]] = label[one]
+
+    compare(0, np.arange(1, len(sets)))
+    if len(sets) < 3 or (label == label[0]).all():
+        return links
+    sizes, bitmaps, one_part = np.array([x.size for x in sets]), _bitmaps(sets), (parts[1:] == parts[1]).all()
+    waiting = np.arange(len(sets)) > 0
+    for one in np.flatnonzero(label != np.bincount(label).argmax()).tolist():
+        waiting[one] = False
+        others = np.flatnonzero(waiting & (label != label[one]) & (one_part | (parts != parts[one]))
+                                & (100 * np.minimum(sizes, sizes[one]) >= percent * np.maximum(sizes, sizes[one])))
+        apart = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+        near = (100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[one])
+        compare(one, others[near][np.argsort(apart[near])])
+    return links
+
+
+def _links(docs: DataFrame, members: DataFrame, meetings: DataFrame, percent: int, part_shingles: int) -> DataFrame:
+    """Links ``a`` and ``b`` between similar sets that connect all those which similar pairs connect."""
+    schema, key = pa.schema([("a", pa.binary()), ("b", pa.binary())]), ["centre", "low", "high"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for whole in batches:
             for batch, text in text_arrays.slices(whole, whole.column("text")):
-                rows = []
-                for shingles in _sets(text, SHINGLE_WORDS):
-                    length = max(SHORTEST_BITMAP, int(2 * shingles.size - 1).bit_length())
-                    rows.append((length, _bitmap(shingles, length), _bitmap(shingles, length - 1)))
-                yield pa.RecordBatch.from_arrays([batch.column("set_id"), text, *map(pa.array, zip(*rows))], schema=schema)
+                yield from zip(zip(*(batch.column(x).to_pylist() for x in key)), batch.column("set_id").to_pylist(),
+                               batch.column("part").to_pylist(), _sets(text, SHINGLE_WORDS))
 
-    ids = stored(members.join(wanted.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
-                 .agg(_first_row().alias("first")).select("set_id", "first.doc_id", "first.digest"), "ngram_join")
-    texts = _texts(docs)
-    one_each = texts.join(ids, _same_row(texts, ids)).groupBy("set_id").agg(F.first("text").alias("text"))
-    return stored(one_each.mapInArrow(run, "set_id binary, text string, length long, bitmap array<long>, half array<long>"), "ngram_join")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for _, group in itertools.groupby(rows(batches), key=lambda row: row[0]):
+            _, ids, parts, sets = zip(*group)
+            found += [(ids[a], ids[b]) for a, b in connecting_links(sets, np.array(parts), percent)]
+            if len(found) >= LINKS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], schema=schema)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], schema=schema)
 
+    return (_with_texts(_neighbourhoods(meetings, part_shingles), docs, members).select(*key, "set_id", "part", "text").repartition(*key)
+            .sortWithinPartitions(*key, F.col("set_id") != F.col("centre")).mapInArrow(run, "a binary, b binary"))
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ends ``from`` and ``to`` of the ``pairs`` (``a``, ``b``) whose sets reach the similarity, compared in full."""
-    schema = pa.schema([("from", pa.binary()), ("to", pa.binary())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch, first in text_arrays.slices(whole, whole.column("first")):
-                alike = []
-                for a, b in zip(_sets(first, SHINGLE_WORDS), _sets(batch.column("second"), SHINGLE_WORDS)):
-                    common = np.intersect1d(a, b, assume_unique=True).size
-                    alike.append(100 * common >= percent * (a.size + b.size - common))
-                yield batch.select(schema.names).filter(pa.array(alike, pa.bool_()))
-
-    ends = pairs.withColumn("set_id", F.explode(F.array("a", "b")))
-    both = ends.join(sets.select("set_id", "text"), "set_id").groupBy("a", "b", "from", "to").agg(F.collect_list("text").alias("of"))
-    return both.select("from", "to", F.col("of")[0].alias("first"), F.col("of")[1].alias("second")).mapInArrow(run, "from binary, to binary")
-
-
-def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``labels`` after joining the components ``from`` and ``to`` of all ``pairs`` that are similar."""
-    # Written first, so that few pairs can be sent to the sets instead of shuffling all sets.
-    pairs = stored(pairs, "ngram_join")
-    if pairs.isEmpty():
-        return labels
-    links = stored(_similar(pairs, sets, percent).select(F.col("from").alias("a"), F.col("to").alias("b")).distinct(), "ngram_join")
-    if links.isEmpty():
-        return labels
-    joined = connected_components(links, "ngram_join").select(F.col("node").alias("component"), F.col("component").alias("into"))
-    return stored(labels.join(joined, "component", "left")
-                  .select("set_id", F.coalesce("into", "component").alias("component")), "ngram_join")
-
-
-def _merge_likeliest_first(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Like ``_merge``, but of the pairs between two components the one least ``apart`` is compared first.
-
-    The others are compared only if their components are still separate then.
-    """
-    pairs = stored(pairs, "ngram_join")
-    if pairs.isEmpty():
-        return labels
-    likeliest = (pairs.groupBy(F.least("from", "to").alias("low"), F.greatest("from", "to").alias("high"))
-                 .agg(F.min(F.struct("apart", "a", "b", "from", "to")).alias("pair")).select("pair.*"))
-    merged = _merge(labels, likeliest.drop("apart"), sets, percent)
-    ends = [merged.select(F.col("set_id").alias(end), F.col("component").alias(name)) for end, name in (("a", "from"), ("b", "to"))]
-    rest = pairs.join(likeliest, ["a", "b"], "left_anti").select("a", "b").join(ends[0], "a").join(ends[1], "b")
-    return _merge(merged, rest.where(F.col("from") != F.col("to")), sets, percent)
-
-
-def _groups(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``component`` of all ``sets``, joined by links between sets that meet.
-
-    First every set is compared with that one of those it meets which meets most
-    others. Copies are more like their original than each other, so this joins
-    most groups. Signatures whose sets are then still
-    apart are settled by comparing their first sets with all others, those of
-    small components first.
-    """
-    labels = sets.select("set_id", F.col("set_id").alias("component"))
-    first = meetings.groupBy("signature").agg(F.max(F.struct("met", "set_id")).alias("first"))
-    nearest = (meetings.join(first, "signature").groupBy(F.col("set_id").alias("b")).agg(F.max("first").alias("first"))
-               .select("b", F.col("first.set_id").alias("a")).where("a != b"))
-    labels = _merge(labels, nearest.withColumns({"from": F.col("a"), "to": F.col("b")}), sets, percent)
-    meetings = meetings.select("signature", "set_id", "n_shingles")
-    same, at_once = Window.partitionBy("signature"), PAIRS_AT_ONCE
-    while True:
-        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-        by_size = F.struct("size", "component", "set_id")
-        meetings = stored(
-            meetings.join(labels.join(sizes, "component"), "set_id")
-            .withColumns({"last": F.max(by_size).over(same)["component"], "place": F.row_number().over(same.orderBy(by_size)),
-                          "others": F.count("*").over(same)})
-            .withColumn("apart", F.max(F.col("component") != F.col("last")).over(same)).where("apart").drop("apart"), "ngram_join")
-        # Sets of the largest component need no comparison of their own: all others are compared with them.
-        first = meetings.where("component != last")
-        found = first.agg(F.sum("others").alias("pairs"), F.max("place").alias("places")).first()
-        if not found["places"]:
-            return labels
-        compared = found["places"]
-        if found["pairs"] > at_once * meetings.count():
-            compared = min(compared, at_once)
-        pairs = _candidates(meetings, first.where(F.col("place") <= compared), sets, percent)
-        labels = _merge_likeliest_first(labels, pairs, sets, percent)
-        if compared == found["places"]:
-            return labels
-        meetings = meetings.where(F.col("place") > compared).select("signature", "set_id", "n_shingles")
-        at_once *= MORE_COMPARED
-
-
-def _candidates(meetings: DataFrame, first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a set in ``first`` and a later one under the same signature that sizes and bitmaps do not rule out."""
-    marks = sets.select("set_id", "length", "bitmap", "half")
-    others = first.join(marks, "set_id").select("signature", *(F.col(x).alias(f"first_{x}") for x in (
-        "set_id", "n_shingles", "component", "place", "length", "bitmap", "half")))
-    bits = F.when(F.col("length") > F.col("first_length"), F.col("half")).otherwise(F.col("bitmap"))
-    first_bits = F.when(F.col("first_length") > F.col("length"), F.col("first_half")).otherwise(F.col("first_bitmap"))
-    apart = F.aggregate(F.zip_with(bits, first_bits, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-    near = ((100 * F.least("n_shingles", "first_n_shingles") >= percent * F.greatest("n_shingles", "first_n_shingles"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("first_n_shingles"))))
-    return (meetings.join(marks, "set_id").join(others, "signature")
-            .where(F.expr("place > first_place and component != first_component") & near)
-            .select(F.col("first_set_id").alias("a"), F.col("set_id").alias("b"), F.col("first_component").alias("from"),
-                    F.col("component").alias("to"), apart.alias("apart")).distinct())
-
-
-def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+def _grouped(docs: DataFrame, percent: int, part_shingles: int = PART_SHINGLES) -> DataFrame:
     """The rows of ``shingle_sets`` with their ``component``, null for those without words."""
     members = stored(shingle_sets(docs), "ngram_join")
-    meetings = _meetings(docs, members, percent)
-    labels = _groups(meetings, _contents(docs, members, meetings), percent)
+    links = stored(_links(docs, members, _meetings(docs, members, percent), percent, part_shingles), "ngram_join")
+    labels = connected_components(links, "ngram_join").withColumnRenamed("node", "set_id")
     return members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def similar_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT, part_shingles: int = PART_SHINGLES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links
@@ -436,9 +407,9 @@ def similar_groups(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFra
     five words has its whole sequence as its only shingle; one without words, or
     with a null text, has none and stands alone. Repeated rows are linked like
     other equal texts. A null ``doc_id`` never names a group unless all its
-    members have none.
+    members have none. ``part_shingles`` is how much a task compares at once.
     """
-    grouped = _grouped(docs, percent)
+    grouped = _grouped(docs, percent, part_shingles)
     names = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(names, "component", "left")
             .select("doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id"))

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardmetrics.llm import (byte_bpe, chat_format, components, exact_dedup, line_dedup, ngram_join, packing, pii, quality_rules,
+from cardmetrics.llm import (byte_bpe, chat_format, components, exact_dedup, key_filter, line_dedup, ngram_join, packing, pii, quality_rules,
                              sharding, text_arrays, toxicity, vocabulary)
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -108,6 +108,57 @@ def test_signatures_do_not_grow_with_large_sets():
         assert sum(x.values.size for x in found) <= 64 and all(x.spare < 16 for x in found)
 
 
+def near_copies(count):
+    """Made-up texts: one of 80 words, and copies of it in which up to nine words differ."""
+    draw = random.Random(11)
+    original = [f"w{k}" for k in range(80)]
+    copies = [original]
+    for k in range(1, count):
+        copies.append(list(original))
+        for place in draw.sample(range(80), k % 10):
+            copies[-1][place] = f"new{k}x{place}"
+    return [" ".join(x) for x in copies]
+
+
+def linked(sets):
+    """The first set that each is connected to, all pairs compared."""
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if x == high else x for x in group]
+    return group
+
+
+def test_a_large_group_of_near_copies_gives_fewer_links_than_sets():
+    texts = near_copies(300)
+    sets = list(ngram_join._sets(pa.array(texts), 5))
+    expected = linked([shingles(x) for x in texts])
+    assert 1 < len(set(expected)) < len(sets)
+    group = list(range(len(sets)))
+    links = ngram_join.connecting_links(sets, np.zeros(len(sets)), 75)
+    for pair in links:
+        low, high = sorted(group[x] for x in pair)
+        group = [low if x == high else x for x in group]
+    assert group == expected and len(links) == len(sets) - len(set(expected))
+
+
+def test_groups_stay_the_same_when_large_ones_are_compared_in_parts(spark):
+    texts = near_copies(120)
+    found = ngram_join.similar_groups(table(spark, enumerate(texts)), part_shingles=2_000).collect()
+    assert [x.component_id for x in sorted(found, key=lambda x: x.doc_id)] == linked([shingles(x) for x in texts])
+
+
+@pytest.mark.parametrize("most_bits", [12, 27])
+def test_a_key_filter_lets_all_keys_pass_and_few_others(spark, most_bits):
+    hashes = spark.range(3_000).select("id", F.xxhash64("id").alias("hash"))
+    listed = key_filter.key_filter(hashes.where("id < 1000").select("hash"), most_bits)
+    found = {x.id for x in hashes.where(listed("hash")).collect()}
+    assert found >= set(range(1000)) and len(found) < 1000 + (1000 if most_bits == 12 else 200)
+    assert not hashes.where(key_filter.key_filter(hashes.where("false").select("hash"))("hash")).count()
+
+
 def test_components_of_chains_stars_and_loops(spark):
     digest = lambda k: hashlib.md5(str(k).encode()).hexdigest()
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 120)] + [(200, 200), (7, 3)]
