@@ -426,11 +426,13 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = THRESHOLD_PERCENT) ->
                   .agg(F.count("*").alias("uses")), "ngram_join")
     first = rows.groupBy("component").agg(_first_row().alias("first"))
     chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
-    # Only rows that go or are repeated are listed; most rows are neither.
+    # Only rows that go or are repeated are listed; most rows are neither and need no join.
     listed = stored(rows.join(first, "component").withColumn("chosen", chosen).where("not chosen or uses > 1")
                     .select("doc_id", "digest", "chosen"), "ngram_join")
     packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
-    single = packed.join(listed, _same_row(packed, listed), "left_anti")
-    repeated = listed.where("chosen")
-    once = packed.join(repeated, _same_row(packed, repeated), "left_semi").groupBy("doc_id", "digest").agg(F.first("row").alias("row"))
-    return single.select("row.*").union(once.select("row.*"))
+    packed = packed.withColumn("maybe", key_filter(listed.select(_row_hash()))(_row_hash()))
+    others, maybe = packed.where("not maybe"), packed.where("maybe")
+    single = maybe.join(listed, _same_row(maybe, listed), "left_anti")
+    repeated = stored(listed.where("chosen"), "ngram_join")
+    once = maybe.join(repeated, _same_row(maybe, repeated), "left_semi").groupBy("doc_id", "digest").agg(F.first("row").alias("row"))
+    return others.select("row.*").union(single.select("row.*")).union(once.select("row.*"))

@@ -88,6 +88,14 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     assert [i for x, i in kept if x[:1] == "d"] == [None]
 
 
+def test_only_copies_are_joined_when_one_of_each_group_is_kept(spark, monkeypatch):
+    joined, make = [], key_filter.key_filter
+    monkeypatch.setattr(ngram_join, "key_filter", lambda keys: (joined.append(keys.count()), make(keys))[1])
+    rows = [(k, " ".join(f"own{k}x{i}" for i in range(30))) for k in range(20)]
+    kept = ngram_join.keep_one_of_each_group(table(spark, [*rows, (20, rows[3][1]), (21, rows[3][1].upper())]))
+    assert {x.doc_id for x in kept.collect()} == set(range(20)) and joined[-1] == 2
+
+
 def test_similar_sets_always_share_a_signature():
     draw, allocated = np.random.default_rng(5), ngram_join.allocation(75)
     for _ in range(1500):
